@@ -206,3 +206,65 @@ def load_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
 def rejected_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rating rows that fail validation, with the reason."""
     return classify_ratings(ratings, runs).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) for the preparation steps, over the raw tables
+# registered as views under their own names.  Tests compare the operators with
+# it; the delivery reports build on the three common table expressions below.
+
+CLEAN_ORDER_LINES_SQL = """SELECT order_id, customer_id, pizza_id,
+  CASE WHEN exclusions IS NULL OR lower(exclusions) = 'null' THEN ' ' ELSE exclusions END AS exclusions,
+  CASE WHEN extras IS NULL OR lower(extras) = 'null' THEN ' ' ELSE extras END AS extras,
+  order_time
+FROM customer_orders"""
+
+CLEAN_DELIVERY_TEXT_SQL = """SELECT order_id, runner_id, p AS pickup_time,
+  CASE WHEN lower(d) LIKE '%km' THEN trim(lower(d), 'km') ELSE d END AS distance,
+  CASE WHEN lower(u) LIKE '%mins' THEN trim(lower(u), 'mins')
+       WHEN lower(u) LIKE '%minute' THEN trim(lower(u), 'minute')
+       WHEN lower(u) LIKE '%minutes' THEN trim(lower(u), 'minutes')
+       ELSE u END AS duration,
+  c AS cancellation
+FROM (SELECT order_id, runner_id,
+        CASE WHEN lower(pickup_time) = 'null' THEN ' ' ELSE pickup_time END AS p,
+        CASE WHEN lower(distance) = 'null' THEN ' ' ELSE distance END AS d,
+        CASE WHEN lower(duration) = 'null' THEN ' ' ELSE duration END AS u,
+        CASE WHEN cancellation IS NULL OR lower(cancellation) = 'null' THEN ' ' ELSE cancellation END AS c
+      FROM runner_orders) marked"""
+
+TYPE_DELIVERIES_SQL = f"""SELECT order_id, runner_id,
+  CASE WHEN trim(pickup_time) = '' THEN TIMESTAMP '1900-01-01 00:00:00'
+       WHEN regexp_full_match(trim(pickup_time), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN try_strptime(trim(pickup_time), '%Y-%m-%d %H:%M:%S') END AS pickup_time,
+  CASE WHEN trim(distance) = '' THEN CAST(0 AS DOUBLE)
+       WHEN regexp_full_match(trim(distance), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+       THEN TRY_CAST(trim(distance) AS DOUBLE) END AS distance,
+  CASE WHEN trim(duration) = '' THEN CAST(0 AS INTEGER)
+       WHEN regexp_full_match(trim(duration), '[+-]?[0-9]+') THEN TRY_CAST(trim(duration) AS INTEGER) END AS duration,
+  cancellation
+FROM ({CLEAN_DELIVERY_TEXT_SQL}) cleaned"""
+
+NORMALIZE_RECIPES_SQL = """SELECT DISTINCT pizza_id, CAST(trim(piece) AS BIGINT) AS topping_id
+FROM (SELECT pizza_id, unnest(string_split(toppings, ',')) AS piece FROM pizza_recipes WHERE toppings IS NOT NULL) pieces
+WHERE regexp_full_match(trim(piece), '[+-]?[0-9]+')"""
+
+# The latest valid rating of each delivered order; reads the ``runs`` CTE.
+LATEST_VALID_RATING_SQL = """SELECT order_id, rating FROM (
+  SELECT r.order_id, r.rating,
+         row_number() OVER (PARTITION BY r.order_id ORDER BY r.rated_at DESC, r.rating DESC) AS pick
+  FROM ratings r JOIN runs d ON r.order_id = d.order_id
+  WHERE r.rating BETWEEN 1 AND 5 AND d.distance IS NOT NULL AND d.distance <> 0) ranked
+WHERE pick = 1"""
+
+DELIVERY_TABLES_SQL = f"""lines AS ({CLEAN_ORDER_LINES_SQL}),
+runs AS ({TYPE_DELIVERIES_SQL}),
+rated AS ({LATEST_VALID_RATING_SQL}),
+delivered AS (SELECT * FROM runs WHERE distance IS NOT NULL AND distance <> 0),
+recipes AS ({NORMALIZE_RECIPES_SQL})"""
+
+LOAD_RATINGS_SQL = f"WITH {DELIVERY_TABLES_SQL} SELECT order_id, rating FROM rated"
+
+EXTEND_RECIPES_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT pizza_id, topping_id FROM recipes
+UNION ALL
+SELECT DISTINCT (SELECT max(pizza_id) + 1 FROM pizza_names) AS pizza_id, topping_id FROM pizza_toppings"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import WHOLE_PATTERN, has_value, id_list
+from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL
 from kitchenledger.operators.orders import delivered_lines
 
 
@@ -90,3 +91,42 @@ def topping_usage(lines: DataFrame, runs: DataFrame, recipes: DataFrame, pizza_t
     extra = combos.select(F.explode(id_list("extras")).alias("topping_id"), "_lines")
     uses = kept.unionByName(extra).groupBy("topping_id").agg(F.sum("_lines").alias("quantity"))
     return uses.join(pizza_toppings, "topping_id", "inner").select("topping_id", "topping_name", "quantity")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+STANDARD_INGREDIENTS_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT r.pizza_id, string_agg(substring(t.topping_name, 1, 20), ' , ' ORDER BY r.topping_id) AS toppings
+FROM recipes r JOIN pizza_toppings t ON r.topping_id = t.topping_id GROUP BY r.pizza_id"""
+
+_TOP_CELL = """WITH {tables},
+winner AS (SELECT rtrim({c}) AS cell, count(*) AS n FROM lines WHERE {c} IS NOT NULL AND rtrim({c}) <> ''
+           GROUP BY 1 ORDER BY n DESC, cell LIMIT 1)
+SELECT w.cell AS {c}, t.topping_name FROM winner w JOIN pizza_toppings t
+  ON regexp_full_match(trim(w.cell), '[+-]?[0-9]+') AND TRY_CAST(trim(w.cell) AS BIGINT) = t.topping_id"""
+
+TOP_EXTRA_SQL = _TOP_CELL.format(tables=DELIVERY_TABLES_SQL, c="extras")
+TOP_EXCLUSION_SQL = _TOP_CELL.format(tables=DELIVERY_TABLES_SQL, c="exclusions")
+
+_TOP_LISTED = """WITH {tables},
+pieces AS (SELECT trim(unnest(string_split({c}, ','))) AS piece FROM lines WHERE {c} IS NOT NULL),
+ids AS (SELECT CAST(piece AS BIGINT) AS topping_id FROM pieces WHERE regexp_full_match(piece, '[+-]?[0-9]+'))
+SELECT CAST(t.topping_id AS VARCHAR) AS {c}, t.topping_name FROM ids JOIN pizza_toppings t ON ids.topping_id = t.topping_id
+GROUP BY t.topping_id, t.topping_name ORDER BY count(*) DESC, t.topping_id LIMIT 1"""
+
+TOP_EXTRA_AS_ASKED_SQL = _TOP_LISTED.format(tables=DELIVERY_TABLES_SQL, c="extras")
+TOP_EXCLUSION_AS_ASKED_SQL = _TOP_LISTED.format(tables=DELIVERY_TABLES_SQL, c="exclusions")
+
+TOPPING_USAGE_SQL = f"""WITH {DELIVERY_TABLES_SQL},
+dl AS (SELECT row_number() OVER () AS line_no, l.* FROM lines l WHERE l.order_id IN (SELECT order_id FROM delivered)),
+excluded AS (SELECT DISTINCT line_no, CAST(trim(p) AS BIGINT) AS topping_id
+             FROM (SELECT line_no, unnest(string_split(exclusions, ',')) AS p FROM dl) x
+             WHERE regexp_full_match(trim(p), '[+-]?[0-9]+')),
+standard AS (SELECT dl.line_no, r.topping_id FROM dl JOIN recipes r ON dl.pizza_id = r.pizza_id
+             WHERE NOT EXISTS (SELECT 1 FROM excluded e WHERE e.line_no = dl.line_no AND e.topping_id = r.topping_id)),
+added AS (SELECT line_no, CAST(trim(p) AS BIGINT) AS topping_id
+          FROM (SELECT line_no, unnest(string_split(extras, ',')) AS p FROM dl) x
+          WHERE regexp_full_match(trim(p), '[+-]?[0-9]+')),
+uses AS (SELECT topping_id FROM standard UNION ALL SELECT topping_id FROM added)
+SELECT t.topping_id, t.topping_name, count(*) AS quantity FROM uses u JOIN pizza_toppings t ON u.topping_id = t.topping_id
+GROUP BY t.topping_id, t.topping_name"""

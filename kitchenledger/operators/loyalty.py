@@ -308,3 +308,84 @@ def monthly_points_statement(
         "points",
         F.when(is_member, F.lit("Y")).otherwise(F.lit("N")).alias("member"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_JOINED = "purchases p JOIN menu m ON p.product_id = m.product_id"
+_MEMBER_JOINED = f"{_JOINED} JOIN members j ON p.customer_id = j.customer_id"
+
+CUSTOMER_SPEND_SQL = f"SELECT p.customer_id, CAST(sum(m.price) AS BIGINT) AS total_spend FROM {_JOINED} GROUP BY p.customer_id"
+
+VISIT_DAYS_SQL = f"SELECT p.customer_id, count(DISTINCT p.order_date) AS visit_days FROM {_JOINED} GROUP BY p.customer_id"
+
+FIRST_PURCHASE_SQL = f"""SELECT customer_id, product_name FROM (
+  SELECT p.customer_id, m.product_name,
+         row_number() OVER (PARTITION BY p.customer_id ORDER BY p.order_date NULLS LAST, m.product_name NULLS LAST) AS pick
+  FROM {_JOINED}) t WHERE pick = 1"""
+
+BEST_SELLER_SQL = f"""SELECT m.product_name, count(*) AS purchases FROM {_JOINED}
+GROUP BY m.product_name ORDER BY purchases DESC, m.product_name LIMIT 1"""
+
+FAVOURITE_ITEMS_SQL = f"""SELECT customer_id, product_name, purchases FROM (
+  SELECT p.customer_id, m.product_name, count(*) AS purchases,
+         max(count(*)) OVER (PARTITION BY p.customer_id) AS top
+  FROM {_JOINED} GROUP BY p.customer_id, m.product_name) t WHERE purchases = top"""
+
+FIRST_AFTER_JOINING_SQL = f"""SELECT customer_id, product_name, order_date, join_date FROM (
+  SELECT p.customer_id, m.product_name, p.order_date, j.join_date,
+         min(p.order_date) OVER (PARTITION BY p.customer_id) AS edge
+  FROM {_MEMBER_JOINED} WHERE p.order_date >= j.join_date) t WHERE order_date = edge"""
+
+LAST_BEFORE_JOINING_SQL = f"""SELECT customer_id, product_name, order_date, join_date FROM (
+  SELECT p.customer_id, m.product_name, p.order_date, j.join_date,
+         max(p.order_date) OVER (PARTITION BY p.customer_id) AS edge
+  FROM {_MEMBER_JOINED} WHERE p.order_date < j.join_date) t WHERE order_date = edge"""
+
+PRE_MEMBERSHIP_BASKET_SQL = f"""SELECT p.customer_id, string_agg(m.product_name, ' , ' ORDER BY m.product_name) AS items,
+  count(*) AS item_count, CAST(sum(m.price) AS BIGINT) AS amount
+FROM {_MEMBER_JOINED} WHERE p.order_date < j.join_date GROUP BY p.customer_id"""
+
+LOYALTY_POINTS_SQL = f"""SELECT p.customer_id,
+  CAST(sum(CASE WHEN p.product_id = 1 THEN m.price * 20 ELSE m.price * 10 END) AS BIGINT) AS points
+FROM {_JOINED} GROUP BY p.customer_id"""
+
+PROMOTION_POINTS_SQL = f"""SELECT p.customer_id,
+  CAST(sum(CASE WHEN p.order_date - j.join_date BETWEEN 0 AND 7 THEN m.price * 20 ELSE 0 END) AS BIGINT) AS points
+FROM {_MEMBER_JOINED} GROUP BY p.customer_id"""
+
+PROMOTION_POINTS_AS_ASKED_SQL = f"""SELECT p.customer_id,
+  CAST(sum(CASE WHEN p.order_date - j.join_date BETWEEN 0 AND 6 THEN m.price * 20
+                WHEN p.product_id = 1 THEN m.price * 20 ELSE m.price * 10 END) AS BIGINT) AS points
+FROM {_MEMBER_JOINED} WHERE p.order_date <= DATE '2021-01-31' GROUP BY p.customer_id"""
+
+PURCHASE_LEDGER_SQL = f"""SELECT p.customer_id, p.order_date, m.product_name, m.price,
+  CASE WHEN j.join_date IS NOT NULL AND p.order_date >= j.join_date THEN 'Y' ELSE 'N' END AS member
+FROM {_JOINED} LEFT JOIN members j ON p.customer_id = j.customer_id"""
+
+RANKED_LEDGER_SQL = f"""SELECT *, CASE WHEN member = 'Y' THEN CAST(dense_rank() OVER (PARTITION BY customer_id, member ORDER BY order_date) AS INTEGER) END AS ranking
+FROM ({PURCHASE_LEDGER_SQL}) ledger"""
+
+PROMOTION_WEEK_OFFSETS_SQL = f"""SELECT p.customer_id, m.product_name, p.order_date, j.join_date,
+  CAST(floor((p.order_date - DATE '1899-12-31') / 7) - floor((j.join_date - DATE '1899-12-31') / 7) AS INTEGER) AS week_offset
+FROM {_MEMBER_JOINED} WHERE p.order_date IS NOT NULL AND j.join_date IS NOT NULL"""
+
+CUSTOMER_SUMMARY_SQL = f"""WITH activity AS (
+  SELECT p.customer_id, CAST(sum(m.price) AS BIGINT) AS total_spend, count(DISTINCT p.order_date) AS visit_days,
+         CAST(sum(CASE WHEN p.product_id = 1 THEN m.price * 20 ELSE m.price * 10 END) AS BIGINT) AS points
+  FROM {_JOINED} WHERE p.customer_id IS NOT NULL GROUP BY p.customer_id)
+SELECT coalesce(a.customer_id, j.customer_id) AS customer_id,
+  CASE WHEN a.customer_id IS NULL THEN 0 ELSE a.total_spend END AS total_spend,
+  CASE WHEN a.customer_id IS NULL THEN 0 ELSE a.visit_days END AS visit_days,
+  CASE WHEN a.customer_id IS NULL THEN 0 ELSE a.points END AS points,
+  j.join_date, CASE WHEN j.join_date IS NOT NULL THEN 'Y' ELSE 'N' END AS member
+FROM activity a FULL JOIN (SELECT * FROM members WHERE customer_id IS NOT NULL) j ON a.customer_id = j.customer_id"""
+
+MONTHLY_POINTS_STATEMENT_SQL = f"""SELECT p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE) AS month_start, count(*) AS purchases,
+  CAST(sum(CASE WHEN j.join_date IS NOT NULL AND p.order_date - j.join_date BETWEEN 0 AND 6 THEN m.price * 20
+                WHEN p.product_id = 1 THEN m.price * 20 ELSE m.price * 10 END) AS BIGINT) AS points,
+  CASE WHEN max(j.join_date) IS NOT NULL
+        AND max(j.join_date) <= last_day(CAST(date_trunc('month', p.order_date) AS DATE)) THEN 'Y' ELSE 'N' END AS member
+FROM {_JOINED} LEFT JOIN members j ON p.customer_id = j.customer_id
+WHERE p.customer_id IS NOT NULL AND p.order_date IS NOT NULL
+GROUP BY p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE)"""

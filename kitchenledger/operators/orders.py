@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import has_value
 from kitchenledger.functions.timecalc import weekday_name
-from kitchenledger.operators.cleaning import delivered_runs
+from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL, delivered_runs
 
 
 def delivered_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -103,3 +103,51 @@ def weekday_hour_volume(lines: DataFrame) -> DataFrame:
         .groupBy(weekday_name("order_time").alias("day_of_week"), F.hour("order_time").alias("hour_of_day"))
         .agg(F.count("order_id").alias("item_count"), F.count_distinct("order_id").alias("orders"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_HAS_VALUE = "({c} IS NOT NULL AND rtrim({c}) <> '')"
+_CHANGED = f"({_HAS_VALUE.format(c='l.exclusions')} OR {_HAS_VALUE.format(c='l.extras')})"
+
+ITEMS_ORDERED_SQL = "SELECT count(pizza_id) AS item_count FROM customer_orders"
+
+UNIQUE_ORDERS_SQL = "SELECT count(DISTINCT order_id) AS order_count FROM customer_orders"
+
+DELIVERIES_PER_RUNNER_SQL = f"WITH {DELIVERY_TABLES_SQL} SELECT runner_id, count(*) AS deliveries FROM delivered GROUP BY runner_id"
+
+DELIVERED_BY_PRODUCT_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT pizza_id, count(*) AS item_count FROM customer_orders
+WHERE order_id IN (SELECT order_id FROM delivered) GROUP BY pizza_id"""
+
+CUSTOMER_PRODUCT_COUNTS_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT CAST(l.customer_id AS VARCHAR) AS customer_id, substring(n.pizza_name, 1, 100) AS pizza_name, count(*) AS item_count
+FROM lines l JOIN pizza_names n ON l.pizza_id = n.pizza_id
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2"""
+
+LARGEST_DELIVERY_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT order_id, count(pizza_id) AS item_count FROM lines
+WHERE order_id IN (SELECT order_id FROM delivered) GROUP BY order_id ORDER BY item_count DESC, order_id LIMIT 1"""
+
+CUSTOMISATION_COUNTS_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT l.customer_id, count(*) FILTER (WHERE {_CHANGED}) AS changed, count(*) FILTER (WHERE NOT {_CHANGED}) AS unchanged
+FROM lines l WHERE l.order_id IN (SELECT order_id FROM delivered) GROUP BY l.customer_id ORDER BY l.customer_id NULLS LAST"""
+
+FULLY_CUSTOMISED_COUNT_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT count(*) AS item_count FROM lines l
+WHERE l.order_id IN (SELECT order_id FROM delivered) AND l.pizza_id IS NOT NULL
+  AND {_HAS_VALUE.format(c='l.exclusions')} AND {_HAS_VALUE.format(c='l.extras')}"""
+
+HOURLY_VOLUME_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT CAST(hour(order_time) AS INTEGER) AS hour_of_day, count(order_id) AS item_count FROM lines GROUP BY 1"""
+
+WEEKDAY_VOLUME_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT dayname(CAST(order_time AS DATE) + 2) AS day_of_week, count(order_id) AS volume FROM lines GROUP BY 1"""
+
+WEEKDAY_VOLUME_AS_ASKED_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT dayname(order_time) AS day_of_week, count(DISTINCT order_id) AS volume FROM lines GROUP BY 1"""
+
+WEEKDAY_HOUR_VOLUME_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT dayname(order_time) AS day_of_week, CAST(hour(order_time) AS INTEGER) AS hour_of_day,
+  count(order_id) AS item_count, count(DISTINCT order_id) AS orders
+FROM lines WHERE order_time IS NOT NULL GROUP BY 1, 2"""

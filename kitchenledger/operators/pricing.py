@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.numeric import DISTANCE_DECIMAL, speed_kmh
 from kitchenledger.functions.timecalc import minutes_between
-from kitchenledger.operators.cleaning import delivered_runs, is_delivered
+from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL, delivered_runs, is_delivered
+from kitchenledger.operators.delivery import SPEED_SQL, WAIT_SQL
 from kitchenledger.operators.orders import delivered_lines
 
 PRICES = {1: 12, 2: 10}
@@ -107,3 +108,37 @@ def daily_delivery_summary(
         (rate * F.col("_km")).cast("double").alias("courier_cost"),
         (F.col("revenue").cast("decimal(20,0)") - rate * F.col("_km")).cast("double").alias("net_amount"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_PRICE = "CASE WHEN {p} = 1 THEN 12 WHEN {p} = 2 THEN 10 END"
+
+GROSS_REVENUE_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT CAST(sum({_PRICE.format(p='pizza_id')}) AS BIGINT) AS revenue FROM lines WHERE order_id IN (SELECT order_id FROM delivered)"""
+
+NET_REVENUE_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT CAST(CAST(g.revenue AS DECIMAL(20,0)) - 0.30 * c.km AS DOUBLE) AS net_amount
+FROM (SELECT sum({_PRICE.format(p='pizza_id')}) AS revenue FROM lines WHERE order_id IN (SELECT order_id FROM delivered)) g,
+     (SELECT sum(CAST(distance AS DECIMAL(18,6))) AS km FROM delivered) c"""
+
+DELIVERY_REPORT_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT l.customer_id, l.order_id, d.runner_id, r.rating, l.order_time, d.pickup_time,
+  {WAIT_SQL.format(a='l.order_time', b='d.pickup_time')} AS wait_minutes, d.duration,
+  CAST({SPEED_SQL.format(d='d.distance', u='d.duration')} AS DOUBLE) AS speed_kmh,
+  count(l.pizza_id) AS item_count
+FROM lines l JOIN runs d ON l.order_id = d.order_id JOIN rated r ON l.order_id = r.order_id
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9 ORDER BY l.customer_id NULLS LAST"""
+
+DAILY_DELIVERY_SUMMARY_SQL = f"""WITH {DELIVERY_TABLES_SQL},
+per_order AS (SELECT order_id, CAST(min(order_time) AS DATE) AS order_date, count(*) AS item_count,
+                     sum({_PRICE.format(p='pizza_id')}) AS priced FROM lines GROUP BY order_id),
+joined AS (SELECT o.*, coalesce(d.distance IS NOT NULL AND d.distance <> 0, false) AS is_delivered, d.distance
+           FROM per_order o LEFT JOIN runs d ON o.order_id = d.order_id)
+SELECT order_date, count(*) AS orders, CAST(sum(item_count) AS BIGINT) AS item_count,
+  count(*) FILTER (WHERE is_delivered) AS delivered_orders,
+  CAST(coalesce(sum(priced) FILTER (WHERE is_delivered), 0) AS BIGINT) AS revenue,
+  CAST(0.30 * coalesce(sum(CAST(distance AS DECIMAL(18,6))) FILTER (WHERE is_delivered), 0) AS DOUBLE) AS courier_cost,
+  CAST(CAST(coalesce(sum(priced) FILTER (WHERE is_delivered), 0) AS DECIMAL(20,0))
+       - 0.30 * coalesce(sum(CAST(distance AS DECIMAL(18,6))) FILTER (WHERE is_delivered), 0) AS DOUBLE) AS net_amount
+FROM joined GROUP BY order_date"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.numeric import DISTANCE_DECIMAL, share_pct
 from kitchenledger.functions.text import has_value
-from kitchenledger.operators.cleaning import is_delivered
-from kitchenledger.operators.delivery import order_waits
+from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL, is_delivered
+from kitchenledger.operators.delivery import SHARE_SQL, WAIT_SQL, order_waits
 
 
 def customer_order_history(lines: DataFrame, runs: DataFrame, rated: DataFrame) -> DataFrame:
@@ -81,3 +81,43 @@ def runner_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame, rate
         "avg_rating",
         F.coalesce("rated_orders", F.lit(0)).cast("bigint").alias("rated_orders"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""WITH {DELIVERY_TABLES_SQL},
+per_order AS (
+  SELECT customer_id, order_id, count(*) AS pizzas,
+         count(*) FILTER (WHERE (exclusions IS NOT NULL AND rtrim(exclusions) <> '')
+                             OR (extras IS NOT NULL AND rtrim(extras) <> '')) AS changed,
+         min(order_time) AS first_order, max(order_time) AS last_order
+  FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id, order_id),
+enriched AS (
+  SELECT p.*, CASE WHEN d.order_id IS NULL THEN NULL ELSE d.distance IS NOT NULL AND d.distance <> 0 END AS delivered, r.rating
+  FROM per_order p LEFT JOIN runs d ON p.order_id = d.order_id LEFT JOIN rated r ON p.order_id = r.order_id)
+SELECT customer_id, count(*) AS orders, CAST(sum(pizzas) AS BIGINT) AS pizzas,
+  count(*) FILTER (WHERE delivered) AS delivered_orders,
+  count(*) FILTER (WHERE NOT delivered) AS undelivered_orders,
+  CAST(coalesce(sum(changed) FILTER (WHERE delivered), 0) AS BIGINT) AS changed_pizzas,
+  avg(rating) AS avg_rating, min(first_order) AS first_order, max(last_order) AS last_order
+FROM enriched GROUP BY customer_id"""
+
+RUNNER_SCORECARD_SQL = f"""WITH {DELIVERY_TABLES_SQL},
+work AS (SELECT runner_id, count(*) AS assigned,
+                count(*) FILTER (WHERE distance IS NOT NULL AND distance <> 0) AS delivered,
+                sum(CAST(distance AS DECIMAL(18,6))) FILTER (WHERE distance IS NOT NULL AND distance <> 0) AS km
+         FROM runs WHERE runner_id IS NOT NULL GROUP BY runner_id),
+waits AS (SELECT d.runner_id, avg({WAIT_SQL.format(a='f.first_time', b='d.pickup_time')}) AS w
+          FROM (SELECT order_id, min(order_time) AS first_time FROM lines GROUP BY order_id) f
+          JOIN delivered d ON f.order_id = d.order_id WHERE d.runner_id IS NOT NULL GROUP BY d.runner_id),
+scores AS (SELECT d.runner_id, avg(r.rating) AS avg_rating, count(*) AS rated_orders
+           FROM rated r JOIN runs d ON r.order_id = d.order_id WHERE d.runner_id IS NOT NULL GROUP BY d.runner_id),
+roster AS (SELECT runner_id, registration_date FROM runners WHERE runner_id IS NOT NULL)
+SELECT coalesce(ro.runner_id, w.runner_id) AS runner_id, ro.registration_date,
+  coalesce(w.assigned, 0) AS assigned, coalesce(w.delivered, 0) AS delivered,
+  CASE WHEN w.assigned > 0 THEN {SHARE_SQL.format(p='w.delivered', w='w.assigned')} END AS success_pct,
+  coalesce(CAST(w.km AS DOUBLE), 0.0) AS total_km, wt.w AS avg_wait_minutes,
+  s.avg_rating, coalesce(s.rated_orders, 0) AS rated_orders
+FROM roster ro FULL JOIN work w ON ro.runner_id = w.runner_id
+LEFT JOIN waits wt ON wt.runner_id = coalesce(ro.runner_id, w.runner_id)
+LEFT JOIN scores s ON s.runner_id = coalesce(ro.runner_id, w.runner_id)"""

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import is_blank, is_null_text
-from kitchenledger.operators.cleaning import is_delivered, typed_measure_columns
+from kitchenledger.operators.cleaning import (
+    CLEAN_DELIVERY_TEXT_SQL,
+    DELIVERY_TABLES_SQL,
+    is_delivered,
+    typed_measure_columns,
+)
 
 MEASURES = ["pickup_time", "distance", "duration"]
 
@@ -95,3 +100,42 @@ def cancellation_reasons(runs: DataFrame) -> DataFrame:
             F.count_if(is_delivered()).alias("delivered_runs"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+# Raw courier records beside their typed measures (typed_*).
+_RAW_AND_TYPED = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT o.*, d.pickup_time AS typed_pickup_time, d.distance AS typed_distance, d.duration AS typed_duration
+FROM runner_orders o JOIN runs d ON o.order_id = d.order_id"""
+
+_FORM = """CASE WHEN {c} IS NULL THEN 'missing' WHEN lower({c}) = 'null' THEN 'null_text'
+  WHEN trim({c}) = '' THEN 'blank' WHEN {readable} THEN 'readable' ELSE 'unreadable' END"""
+
+DELIVERY_QUALITY_REPORT_SQL = f"""WITH typed AS ({_RAW_AND_TYPED}),
+forms AS (
+  SELECT 'pickup_time' AS column_name, {_FORM.format(c='pickup_time', readable='typed_pickup_time IS NOT NULL')} AS form FROM typed
+  UNION ALL SELECT 'distance', {_FORM.format(c='distance', readable='typed_distance IS NOT NULL')} FROM typed
+  UNION ALL SELECT 'duration', {_FORM.format(c='duration', readable='typed_duration IS NOT NULL')} FROM typed
+  UNION ALL SELECT 'cancellation', {_FORM.format(c='cancellation', readable='true')} FROM typed)
+SELECT column_name, form, count(*) AS row_count FROM forms GROUP BY 1, 2"""
+
+_BAD = "({c} IS NOT NULL AND lower({c}) <> 'null' AND trim({c}) <> '' AND typed_{c} IS NULL)"
+
+UNPARSEABLE_DELIVERIES_SQL = f"""WITH typed AS ({_RAW_AND_TYPED})
+SELECT order_id, runner_id, pickup_time, distance, duration, cancellation,
+  concat_ws(',', CASE WHEN {_BAD.format(c='pickup_time')} THEN 'pickup_time' END,
+                 CASE WHEN {_BAD.format(c='distance')} THEN 'distance' END,
+                 CASE WHEN {_BAD.format(c='duration')} THEN 'duration' END) AS reason
+FROM typed WHERE {_BAD.format(c='pickup_time')} OR {_BAD.format(c='distance')} OR {_BAD.format(c='duration')}"""
+
+ORPHAN_ORDER_AUDIT_SQL = """WITH lc AS (SELECT order_id, count(*) AS n FROM customer_orders WHERE order_id IS NOT NULL GROUP BY order_id),
+rc AS (SELECT DISTINCT order_id FROM runner_orders WHERE order_id IS NOT NULL)
+SELECT order_id, 'no_delivery_record' AS issue, n AS line_count FROM lc WHERE order_id NOT IN (SELECT order_id FROM rc)
+UNION ALL
+SELECT order_id, 'no_lines', 0 FROM rc WHERE order_id NOT IN (SELECT order_id FROM lc)"""
+
+CANCELLATION_REASONS_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT rtrim(cancellation) AS reason, count(*) AS runs, count(DISTINCT runner_id) AS couriers,
+  count(*) FILTER (WHERE distance IS NOT NULL AND distance <> 0) AS delivered_runs
+FROM runs WHERE rtrim(cancellation) <> '' GROUP BY 1"""
