@@ -149,3 +149,33 @@ class TableStore:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- partition-batched tables: many batches committed by one write
+    def committed_partitions(self, name: str, column: str) -> dict[str, str]:
+        """Committed batch value -> folder, over all committed attempts of ``name``."""
+        found: dict[str, str] = {}
+        for attempt in self._children(self.path(name)):
+            folder = f"{self.path(name)}/{attempt}"
+            if not attempt.startswith("p-") or not self._committed(folder):
+                continue
+            for part in self._children(folder):
+                if part.startswith(f"{column}="):
+                    found.setdefault(part[len(column) + 1 :], f"{folder}/{part}")
+        return found
+
+    def append_partitions(self, name: str, df: DataFrame, column: str) -> str:
+        """Append ``df`` as one batch per value of ``column`` in a single atomic write.
+
+        Callers pass only values not yet committed (see ``committed_partitions``).
+        """
+        attempt = f"p-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path(name)}/{attempt}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(target)
+        return target
+
+    def read_partitions(self, name: str, column: str, schema: StructType) -> DataFrame:
+        """Every committed batch of ``name`` (without the batch column)."""
+        folders = [folder for _, folder in sorted(self.committed_partitions(name, column).items())]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
