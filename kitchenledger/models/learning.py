@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,15 +110,24 @@ def _assembled(columns: list[str]) -> VectorAssembler:
 def rating_model(lines: DataFrame, runs: DataFrame, rated: DataFrame, seed: int = 7) -> DataFrame:
     """Predict a delivered order's rating from wait, distance, duration, speed, size and hour.
 
-    Gradient-boosted trees trained on the train split; returns every rated
-    order with its split, true rating and prediction.
+    A regularised linear regression (one pass of summary statistics, so it
+    trains in a single distributed aggregation) over standardised features
+    with the hour one-hot encoded; returns every rated order with its split,
+    true rating and prediction.
     """
-    features = delivery_features(lines, runs).join(rated, "order_id", "inner").select(
-        "*", split_column("order_id").alias("split"), F.col("rating").cast("double").alias("label")
-    ).fillna(0.0, ["duration"])
-    columns = ["wait_minutes", "distance", "duration", "speed_kmh", "item_count", "hour"]
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[_assembled(columns), gbt]).fit(features.where(F.col("split") == "train"))
+    features = (
+        delivery_features(lines, runs)
+        .join(rated, "order_id", "inner")
+        .select("*", split_column("order_id").alias("split"), F.col("rating").cast("double").alias("label"))
+        .fillna(0.0, ["duration"])
+        .persist()
+    )
+    stages = [
+        OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], handleInvalid="keep"),
+        _assembled(["wait_minutes", "distance", "duration", "speed_kmh", "item_count", "hour_vec"]),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal"),
+    ]
+    model = Pipeline(stages=stages).fit(features.where(F.col("split") == "train"))
     return model.transform(features).select("order_id", "split", "rating", F.col("prediction").alias("predicted_rating"))
 
 
@@ -149,8 +158,9 @@ def cancellation_model(lines: DataFrame, runs: DataFrame, seed: int = 7) -> Data
     stages = [
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"),
         _assembled(["hour_vec", "weekday_vec", "item_count", "changed_count", "customer_orders", "customer_avg_items"]),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
+    data = data.persist()
     model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
     return model.transform(data).select(
         "order_id",
@@ -166,8 +176,10 @@ def duration_model(lines: DataFrame, runs: DataFrame, seed: int = 7) -> DataFram
     Courier history is the courier's mean duration and delivery count over
     the train split only, so test rows never see their own label.
     """
-    features = delivery_features(lines, runs.where(is_delivered() & (F.col("duration") > 0))).select(
-        "*", split_column("order_id").alias("split")
+    features = (
+        delivery_features(lines, runs.where(is_delivered() & (F.col("duration") > 0)))
+        .select("*", split_column("order_id").alias("split"))
+        .persist()
     )
     history = (
         features.where(F.col("split") == "train")
@@ -186,9 +198,13 @@ def duration_model(lines: DataFrame, runs: DataFrame, seed: int = 7) -> DataFram
         F.coalesce("runner_avg_minutes", overall).alias("runner_avg_minutes"),
         F.coalesce(F.col("runner_deliveries").cast("double"), F.lit(0.0)).alias("runner_deliveries"),
     )
-    columns = ["distance", "hour", "weekday", "runner_avg_minutes", "runner_deliveries"]
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[_assembled(columns), gbt]).fit(data.where(F.col("split") == "train"))
+    stages = [
+        OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"),
+        _assembled(["distance", "hour_vec", "weekday_vec", "runner_avg_minutes", "runner_deliveries"]),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal"),
+    ]
+    data = data.persist()
+    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
     return model.transform(data).select(
         "order_id", "runner_id", "split", F.col("label").cast("int").alias("duration"), F.col("prediction").alias("predicted_minutes")
     )

@@ -8,6 +8,7 @@ version is never read) and returns the stored table read back.
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,17 @@ def unparseable_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(store, "unparseable_deliveries", quality.unparseable_deliveries(inputs.raw(spark, data_dir, "runner_orders")))
 
 
+def store_all(store: TableStore, tables: dict[str, DataFrame], parallel_writes: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables, a few Spark jobs at a time; return them read back.
+
+    The writes share nothing, so submitting them from a small thread pool
+    lets the scheduler overlap their stages instead of idling between jobs.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = {name: pool.submit(_stored, store, name, df) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _row_counts(spark: SparkSession, stored: dict[str, DataFrame], label: str) -> DataFrame:
     """One (name, row_count) row per stored table, counted from the stored files."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count") for name, df in stored.items()]
@@ -119,7 +131,7 @@ BATCH_COLUMN = "rated_date"
 
 
 def append_rating_batches(
-    spark: SparkSession, data_dir: str, days_per_write: int = 31, store: TableStore | None = None
+    spark: SparkSession, data_dir: str, days_per_write: int = 92, store: TableStore | None = None
 ) -> DataFrame:
     """Create the typed ratings table and append the feed one calendar date at a time.
 

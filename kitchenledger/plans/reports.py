@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import delivery, ingredients, loyalty, orders, pricing
 from kitchenledger.plans import inputs
-from kitchenledger.plans.preparation import _row_counts, _stored, prepare_tables
+from kitchenledger.plans.preparation import _row_counts, prepare_tables, store_all
 from kitchenledger.sources.store import job_store
 
 
@@ -37,8 +37,7 @@ def run_loyalty_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the loyalty questions over the raw tables and store each answer."""
     store = job_store(spark, "run_loyalty_questions", data_dir)
     answers = loyalty_answers(*inputs.loyalty_tables(spark, data_dir))
-    stored = {name: _stored(store, name, df) for name, df in answers.items()}
-    return _row_counts(spark, stored, "question")
+    return _row_counts(spark, store_all(store, answers), "question")
 
 
 def delivery_answers(
@@ -93,5 +92,5 @@ def run_delivery_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.raw(spark, data_dir, "pizza_names"),
         inputs.raw(spark, data_dir, "pizza_toppings"),
     )
-    stored = {name: _stored(store, f"answers/{name}", df) for name, df in answers.items()}
-    return _row_counts(spark, stored, "question")
+    stored = store_all(store, {f"answers/{name}": df for name, df in answers.items()})
+    return _row_counts(spark, {name.split("/", 1)[1]: df for name, df in stored.items()}, "question")

@@ -27,6 +27,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
@@ -170,12 +171,21 @@ class TableStore:
         """
         attempt = f"p-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(name)}/{attempt}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(target)
+        # One writer task per batch value keeps each batch in few files.
+        df.repartition(F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(target)
         return target
 
     def read_partitions(self, name: str, column: str, schema: StructType) -> DataFrame:
-        """Every committed batch of ``name`` (without the batch column)."""
-        folders = [folder for _, folder in sorted(self.committed_partitions(name, column).items())]
-        if not folders:
+        """Every committed batch of ``name`` (without the batch column).
+
+        Each committed attempt folder is read as one partitioned table, so the
+        file listing covers a few roots rather than one path per batch.
+        """
+        attempts = sorted({folder.rsplit("/", 1)[0] for folder in self.committed_partitions(name, column).values()})
+        if not attempts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        parts = [self.spark.read.schema(schema).parquet(attempt).select(*schema.fieldNames()) for attempt in attempts]
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
