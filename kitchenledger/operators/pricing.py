@@ -68,7 +68,8 @@ def delivery_report(lines: DataFrame, runs: DataFrame, rated: DataFrame) -> Data
     return (
         joined.groupBy(*keys)
         .agg(F.count("pizza_id").alias("item_count"))
-        .orderBy(F.asc_nulls_last("customer_id"))
+        # order_id as a second key lets the range partitioner split a customer with many orders
+        .orderBy(F.asc_nulls_last("customer_id"), F.asc("order_id"))
     )
 
 
