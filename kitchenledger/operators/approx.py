@@ -20,7 +20,7 @@ def approx_daily_customers(customer_orders: DataFrame, relative_sd: float = 0.01
     )
 
 
-def approx_duration_percentiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_duration_percentiles(runs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile duration per courier over delivered runs.
 
     ``percentile_approx`` returns one of the observed durations, at a rank

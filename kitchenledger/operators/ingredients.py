@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.text import WHOLE_PATTERN, has_value, id_list
 from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL
 from kitchenledger.operators.orders import delivered_lines
+from kitchenledger.operators.ranking import top_k
 
 
 def standard_ingredients(
@@ -28,7 +29,7 @@ def top_cell(lines: DataFrame, pizza_toppings: DataFrame, column: str, k: int =
     """
     text = F.rtrim(F.col(column))
     counts = lines.where(has_value(column)).groupBy(text.alias(column)).agg(F.count(F.lit(1)).alias("_lines"))
-    winners = counts.orderBy(F.desc("_lines"), F.asc(column)).limit(k)
+    winners = top_k(counts, k, F.desc("_lines"), F.asc(column))
     trimmed = F.trim(F.col(column))
     ids = winners.withColumn("topping_id", F.when(trimmed.rlike(WHOLE_PATTERN), trimmed.try_cast("bigint")))
     return ids.join(pizza_toppings, "topping_id", "inner").select(column, "topping_name")
@@ -48,7 +49,7 @@ def top_listed_topping(lines: DataFrame, pizza_toppings: DataFrame, column: str)
         .groupBy("topping_id", "topping_name")
         .agg(F.sum("_lines").alias("_mentions"))
     )
-    top = counts.orderBy(F.desc("_mentions"), F.asc("topping_id")).limit(1)
+    top = top_k(counts, 1, F.desc("_mentions"), F.asc("topping_id"))
     return top.select(F.col("topping_id").cast("string").alias(column), "topping_name")
 
 

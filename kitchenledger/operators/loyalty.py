@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.timecalc import weeks_between
+from kitchenledger.operators.ranking import nearest_events, top_k
 
 
 def menu_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def best_seller(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
         .groupBy("product_name")
         .agg(F.count(F.lit(1)).alias("purchases"))
     )
-    return counts.orderBy(F.desc("purchases"), F.asc_nulls_last("product_name")).limit(k)
+    return top_k(counts, k, F.desc("purchases"), F.asc_nulls_last("product_name"))
 
 
 def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -80,40 +81,28 @@ def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return counts.withColumn("_top", top).where(F.col("purchases") == F.col("_top")).drop("_top")
 
 
-def _expand(counted: DataFrame, count_col: str, columns: list[str]) -> DataFrame:
-    """Turn compacted (row, count) pairs back into ``count`` identical rows."""
-    return counted.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int"))).alias("_n")).drop(
-        "_n"
-    )
-
-
 def _member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     return menu_purchases(purchases, menu).join(members, "customer_id", "inner")
 
 
-def _rows_on_extreme_date(kept: DataFrame, latest: bool) -> DataFrame:
-    columns = ["customer_id", "product_name", "order_date", "join_date"]
-    compact = kept.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
-    pick = F.max if latest else F.min
-    edge = pick("order_date").over(Window.partitionBy("customer_id"))
-    on_edge = compact.withColumn("_edge", edge).where(F.col("order_date") == F.col("_edge"))
-    return _expand(on_edge, "_rows", columns)
+AROUND_JOINING = ["customer_id", "product_name", "order_date", "join_date"]
 
 
 def first_after_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase on a member's earliest date on or after joining (a forward as-of match).
 
-    Repeated rows stay repeated.  Rows are compacted to counts per
-    (customer, item, date) before the per-customer pick, then re-expanded.
+    Repeated rows stay repeated; see :func:`kitchenledger.operators.ranking.nearest_events`.
     """
-    kept = _member_purchases(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    return _rows_on_extreme_date(kept, latest=False)
+    return nearest_events(
+        menu_purchases(purchases, menu), members, "customer_id", "order_date", "join_date", AROUND_JOINING, forward=True
+    )
 
 
 def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase on a member's latest date strictly before joining (a backward as-of match)."""
-    kept = _member_purchases(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return _rows_on_extreme_date(kept, latest=True)
+    return nearest_events(
+        menu_purchases(purchases, menu), members, "customer_id", "order_date", "join_date", AROUND_JOINING, forward=False
+    )
 
 
 def pre_membership_basket(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.text import has_value
 from kitchenledger.functions.timecalc import weekday_name
 from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL, delivered_runs
+from kitchenledger.operators.ranking import top_k
 
 
 def delivered_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def customer_product_counts(lines: DataFrame, pizza_names: DataFrame, name_lengt
 def largest_delivery(lines: DataFrame, runs: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` delivered orders with the most lines, ties to the lower id."""
     sizes = delivered_lines(lines, runs).groupBy("order_id").agg(F.count("pizza_id").alias("item_count"))
-    return sizes.orderBy(F.desc("item_count"), F.asc("order_id")).limit(k)
+    return top_k(sizes, k, F.desc("item_count"), F.asc("order_id"))
 
 
 def customisation_counts(lines: DataFrame, runs: DataFrame) -> DataFrame:
