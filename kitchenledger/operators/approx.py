@@ -1,7 +1,7 @@
 """Approximate dashboards: distinct customers, duration percentiles, frequent items.
 
-Each is a single mergeable aggregate (HyperLogLog++, quantile summaries,
-partial counts), so the work splits across tasks however skewed the keys.
+Each is a mergeable aggregate (quantile summaries, partial counts, map-side
+distinct), so the work splits across tasks however skewed the keys.
 """
 
 from __future__ import annotations
@@ -13,11 +13,23 @@ from kitchenledger.operators.cleaning import delivered_runs
 from kitchenledger.operators.loyalty import menu_purchases
 
 
-def approx_daily_customers(customer_orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per order date (HyperLogLog++)."""
-    return customer_orders.groupBy(F.to_date("order_time").alias("order_date")).agg(
-        F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("customers_estimate")
-    )
+def approx_daily_customers(customer_orders: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Distinct customers per order date, as a double for dashboards.
+
+    By default the count is exact and still cheap: (date, customer) pairs
+    are deduplicated map-side before the shuffle, so the shuffled volume is
+    one row per customer-day, far less than the lines, and a hot customer
+    adds one row per day.  A sketch cannot promise a bound for every single
+    day, only with high probability, so it is opt-in: pass ``relative_sd``
+    to use HyperLogLog++ (``approx_count_distinct``) instead.
+    """
+    day = F.to_date("order_time").alias("order_date")
+    if relative_sd is not None:
+        return customer_orders.groupBy(day).agg(
+            F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("customers_estimate")
+        )
+    pairs = customer_orders.select(day, "customer_id").distinct()
+    return pairs.groupBy("order_date").agg(F.count("customer_id").cast("double").alias("customers_estimate"))
 
 
 def approx_duration_percentiles(runs: DataFrame, accuracy: int = 1000) -> DataFrame:
