@@ -102,6 +102,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def tables(self, prefix: str) -> list[str]:
+        """Names of the tables under the root that start with ``prefix``, sorted."""
+        return [child for child in self._children(self.root) if child.startswith(prefix)]
+
     def current(self, name: str) -> str | None:
         """Folder of the newest committed version of ``name``, if any."""
         for version in reversed(self._children(self.path(name))):
@@ -144,9 +148,13 @@ class TableStore:
         names = [child[len("batch="):] for child in self._children(self.path(name)) if child.startswith("batch=")]
         return [batch for batch in names if self.committed_batch(name, batch) is not None]
 
-    def read_batches(self, name: str, schema: StructType) -> DataFrame:
-        """All committed batches of ``name`` read as one table (empty if none)."""
-        paths = [self.committed_batch(name, batch) for batch in self.batches(name)]
+    def read_batches(self, name: str, schema: StructType, after: str | None = None) -> DataFrame:
+        """All committed batches of ``name`` read as one table (empty if none).
+
+        With ``after``, only batches whose name sorts after it are read.
+        """
+        names = [batch for batch in self.batches(name) if after is None or batch > after]
+        paths = [self.committed_batch(name, batch) for batch in names]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -6,6 +6,13 @@ resolve the log into the current table: either the rows of the latest batch
 per key (for aggregates emitted in update mode, where each row is the new
 full value of its key) or a caller-given merge aggregate per key (for
 order-independent merges such as "latest rating wins").
+
+So that reads do not grow with the life of the stream, every
+``compact_every`` batches the log is folded into a base table: the current
+rows (with the batch id that wrote them) up to a covered batch id, written
+as a new committed table named after that id.  Readers take the newest
+committed base plus the batches after it; a compaction that dies half way
+is never read, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,11 +27,21 @@ BATCH_COLUMN = "_batch_id"
 
 
 class ChangelogTable:
-    def __init__(self, store: TableStore, name: str, schema: StructType, keys: list[str]):
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        schema: StructType,
+        keys: list[str],
+        resolve: str = "latest",
+        compact_every: int = 50,
+    ):
         self.store = store
         self.name = name
         self.schema = schema
         self.keys = keys
+        self.resolve = resolve
+        self.compact_every = compact_every
 
     @property
     def _log_schema(self) -> StructType:
@@ -35,24 +52,55 @@ class ChangelogTable:
         rows = df.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         return self.store.append_batch(self.name, f"{batch_id:012d}", rows)
 
+    def _base_prefix(self) -> str:
+        return f"{self.name}__base_"
+
+    def _newest_base(self) -> tuple[str | None, str | None]:
+        """(base table name, covered batch name) of the newest committed base."""
+        for table in reversed(self.store.tables(self._base_prefix())):
+            if self.store.current(table) is not None:
+                return table, table[len(self._base_prefix()) :]
+        return None, None
+
     def log(self) -> DataFrame:
-        """Every appended row with its batch id."""
-        return self.store.read_batches(self.name, self._log_schema)
+        """Every live row with the batch id that wrote it: the newest base plus later batches."""
+        base, covered = self._newest_base()
+        newer = self.store.read_batches(self.name, self._log_schema, after=covered)
+        if base is None:
+            return newer
+        return self.store.read(base, self._log_schema).unionByName(newer)
+
+    def _resolve_latest(self, log: DataFrame) -> DataFrame:
+        newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.keys))
+        return log.withColumn("_newest", newest).where(F.col(BATCH_COLUMN) == F.col("_newest")).drop("_newest")
 
     def latest(self) -> DataFrame:
         """Current table: for each key, the rows written by the newest batch that wrote it."""
-        newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.keys))
-        return (
-            self.log()
-            .withColumn("_newest", newest)
-            .where(F.col(BATCH_COLUMN) == F.col("_newest"))
-            .select(*self.schema.fieldNames())
-        )
+        return self._resolve_latest(self.log()).select(*self.schema.fieldNames())
+
+    def compact(self, through_batch: int) -> None:
+        """Fold every batch up to ``through_batch`` into a new base table.
+
+        For ``resolve="latest"`` the base keeps only the live rows per key;
+        for ``resolve="all"`` (merge on read) it keeps the log rows as they are.
+        """
+        covered = f"{through_batch:012d}"
+        base, _ = self._newest_base()
+        log = self.log().where(F.col(BATCH_COLUMN) <= through_batch)
+        folded = self._resolve_latest(log) if self.resolve == "latest" else log
+        if base is None or base < f"{self._base_prefix()}{covered}":
+            self.store.replace(f"{self._base_prefix()}{covered}", folded)
+
+    def maybe_compact(self, batch_id: int) -> None:
+        """Compact after every ``compact_every``-th batch."""
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
     def foreach_batch(self):
         """A ``foreachBatch`` function that appends each micro-batch."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.append(batch, batch_id)
+            self.maybe_compact(batch_id)
 
         return write

@@ -191,8 +191,8 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def _rating_tables(store: TableStore) -> tuple[ChangelogTable, ChangelogTable]:
-    ratings = ChangelogTable(store, "ratings_log", RATING_LOG, ["order_id"])
-    rejected = ChangelogTable(store, "rejected_ratings", REJECTED, ["order_id"])
+    ratings = ChangelogTable(store, "ratings_log", RATING_LOG, ["order_id"], resolve="all")
+    rejected = ChangelogTable(store, "rejected_ratings", REJECTED, ["order_id"], resolve="all")
     return ratings, rejected
 
 
@@ -206,6 +206,7 @@ def ratings_upsert_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         rejected.append(batch.where(F.col("reason").isNotNull()), batch_id)
         ratings.append(_batch_best(batch.where(F.col("reason").isNull())), batch_id)
+        ratings.maybe_compact(batch_id)
 
     run_available(feed.writeStream.foreachBatch(merge), store.path("_checkpoints/ratings"))
     return current_ratings(ratings.log())
@@ -251,6 +252,8 @@ def delivery_report_stream(
         touched = best.select("order_id")
         resolved = current_ratings(ratings.log().join(touched, "order_id", "left_semi"))
         report.append(pricing.delivery_report(lines, runs, resolved), batch_id)
+        ratings.maybe_compact(batch_id)
+        report.maybe_compact(batch_id)
 
     run_available(feed.writeStream.foreachBatch(upsert), store.path("_checkpoints/report"))
     return report.latest()
@@ -289,7 +292,7 @@ def order_sessions_stream(
     lines = read_stream(spark, source, schemas.CUSTOMER_ORDERS, max_files_per_trigger).where(
         F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
     )
-    events = ChangelogTable(store, "events", EVENTS, ["customer_id"])
+    events = ChangelogTable(store, "events", EVENTS, ["customer_id"], resolve="all")
     sessions = ChangelogTable(store, "sessions", SESSIONS, ["customer_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -297,6 +300,8 @@ def order_sessions_stream(
         touched = batch.select("customer_id").distinct()
         history = events.log().join(touched, "customer_id", "left_semi")
         sessions.append(order_sessions(history, gap_minutes), batch_id)
+        events.maybe_compact(batch_id)
+        sessions.maybe_compact(batch_id)
 
     run_available(lines.writeStream.foreachBatch(update), store.path("_checkpoints/sessions"))
     return sessions.latest()

@@ -79,3 +79,23 @@ def test_extend_recipes_adds_one_product(spark, sf_tiny):
     toppings = spark.read.parquet(f"{sf_tiny}/pizza_toppings.parquet").select("topping_id").distinct().count()
     new_id = spark.read.parquet(f"{sf_tiny}/pizza_names.parquet").agg(F.max("pizza_id")).first()[0] + 1
     assert extended.where(F.col("pizza_id") == new_id).count() == toppings
+
+
+def test_changelog_compaction_keeps_the_current_rows(spark):
+    from kitchenledger.streaming.changelog import ChangelogTable
+
+    schema = "k long, v long"
+    table = ChangelogTable(fresh_store(spark), "t", spark.createDataFrame([], schema).schema, ["k"], compact_every=2)
+    write = table.foreach_batch()
+    batches = [
+        [(1, 10), (2, 20)],
+        [(1, 11)],
+        [(3, 30)],
+        [(2, 21), (3, 31)],
+        [(4, 40)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch changes nothing
+    assert sorted(map(tuple, table.latest().collect())) == [(1, 11), (2, 21), (3, 31), (4, 40)]
+    assert table._newest_base()[1] == f"{4:012d}"
