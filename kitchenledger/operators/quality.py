@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import is_blank, is_null_text
 from kitchenledger.operators.cleaning import (
-    CLEAN_DELIVERY_TEXT_SQL,
     DELIVERY_TABLES_SQL,
     is_delivered,
     typed_measure_columns,
