@@ -10,7 +10,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # A whole number such as 32 or -4.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 # A timestamp written 'YYYY-MM-DD HH:MM:SS'.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _col(c) -> Column:
@@ -61,14 +61,19 @@ def parse_whole(c, dtype: str = "int") -> Column:
 def parse_timestamp(c) -> Column:
     """'YYYY-MM-DD HH:MM:SS' text, spaces trimmed, as a TIMESTAMP_NTZ; NULL otherwise.
 
-    Built from the parts so the result never depends on the session time zone
-    and impossible dates give NULL rather than an error.
+    One pattern check, then the parts are read at their fixed positions and
+    assembled, so the result never depends on the session time zone and
+    impossible dates give NULL rather than an error.
     """
     t = F.trim(_col(c))
-    parts = [F.regexp_extract(t, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    parts = [F.substring(t, start, length).try_cast("int") for start, length in _TIMESTAMP_PARTS]
     return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
+# (start, length) of year, month, day, hour, minute and second in 'YYYY-MM-DD HH:MM:SS'.
+_TIMESTAMP_PARTS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+
+
 def id_list(c, dtype: str = "bigint") -> Column:
     """Split a comma list of ids into an array, trimming each piece.
 

@@ -32,7 +32,9 @@ def delivery_quality_report(runner_orders: DataFrame) -> DataFrame:
     Forms, first match wins: missing (NULL), null_text ('null' in any case),
     blank (empty or spaces), readable (typed to a value; any other text for
     cancellation), unreadable (e.g. '7 miles').  Per column the counts add
-    up to the number of rows.
+    up to the number of rows.  Rows are first counted per combination of the
+    four forms (at most 5^4 groups, partially aggregated in every task) and
+    only those counts are unpivoted.
     """
 
     def form(column: str):
@@ -47,12 +49,17 @@ def delivery_quality_report(runner_orders: DataFrame) -> DataFrame:
         )
 
     columns = [*MEASURES, "cancellation"]
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), form(c).alias("form")) for c in columns])
-    return (
+    combos = (
         _with_typed(runner_orders)
-        .select(F.explode(pairs).alias("_p"))
+        .select(*[form(c).alias(c) for c in columns])
+        .groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("form")) for c in columns])
+    return (
+        combos.select(F.explode(pairs).alias("_p"), "_rows")
         .groupBy(F.col("_p.column_name").alias("column_name"), F.col("_p.form").alias("form"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        .agg(F.sum("_rows").alias("row_count"))
     )
 
 
@@ -62,11 +69,9 @@ def unparseable_deliveries(runner_orders: DataFrame) -> DataFrame:
     Values that are only NULL, 'null' or blank are not reported.  ``reason``
     lists the failing columns in the order pickup_time, distance, duration.
     """
-    typed = _with_typed(runner_orders)
     failing = [F.when(_unreadable(m), F.lit(m)) for m in MEASURES]
-    return typed.where(_unreadable("pickup_time") | _unreadable("distance") | _unreadable("duration")).select(
-        *runner_orders.columns, F.concat_ws(",", *failing).alias("reason")
-    )
+    flagged = _with_typed(runner_orders).select(*runner_orders.columns, F.concat_ws(",", *failing).alias("reason"))
+    return flagged.where(F.col("reason") != "")
 
 
 def orphan_order_audit(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
