@@ -208,7 +208,7 @@ def rejected_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
     return classify_ratings(ratings, runs).where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB dialect) for the preparation steps, over the raw tables
+# Expected-result SQL (DuckDB dialect) for the preparation steps, over the raw tables
 # registered as views under their own names.  Tests compare the operators with
 # it; the delivery reports build on the three common table expressions below.
 

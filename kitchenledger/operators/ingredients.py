@@ -94,7 +94,7 @@ def topping_usage(lines: DataFrame, runs: DataFrame, recipes: DataFrame, pizza_t
     return uses.join(pizza_toppings, "topping_id", "inner").select("topping_id", "topping_name", "quantity")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 STANDARD_INGREDIENTS_SQL = f"""WITH {DELIVERY_TABLES_SQL}
 SELECT r.pizza_id, string_agg(substring(t.topping_name, 1, 20), ' , ' ORDER BY r.topping_id) AS toppings

@@ -299,7 +299,7 @@ def monthly_points_statement(
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _JOINED = "purchases p JOIN menu m ON p.product_id = m.product_id"
 _MEMBER_JOINED = f"{_JOINED} JOIN members j ON p.customer_id = j.customer_id"

@@ -106,7 +106,7 @@ def weekday_hour_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _HAS_VALUE = "({c} IS NOT NULL AND rtrim({c}) <> '')"
 _CHANGED = f"({_HAS_VALUE.format(c='l.exclusions')} OR {_HAS_VALUE.format(c='l.extras')})"

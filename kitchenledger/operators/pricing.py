@@ -111,7 +111,7 @@ def daily_delivery_summary(
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _PRICE = "CASE WHEN {p} = 1 THEN 12 WHEN {p} = 2 THEN 10 END"
 

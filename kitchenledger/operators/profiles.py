@@ -83,7 +83,7 @@ def runner_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame, rate
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 CUSTOMER_ORDER_HISTORY_SQL = f"""WITH {DELIVERY_TABLES_SQL},
 per_order AS (

@@ -106,7 +106,7 @@ def cancellation_reasons(runs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 # Raw courier records beside their typed measures (typed_*).
 _RAW_AND_TYPED = f"""WITH {DELIVERY_TABLES_SQL}

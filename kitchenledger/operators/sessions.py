@@ -71,7 +71,7 @@ def order_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 ORDER_SESSIONS_SQL = """WITH ev AS (
   SELECT customer_id, order_time, order_id FROM customer_orders WHERE customer_id IS NOT NULL AND order_time IS NOT NULL),

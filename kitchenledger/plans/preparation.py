@@ -163,6 +163,6 @@ def append_rating_batches(
     return store.read_partitions(RATING_BATCHES, BATCH_COLUMN, schemas.RATINGS)
 
 
-# Reference SQL (DuckDB dialect): the batch-appended table holds exactly the
+# Expected-result SQL (DuckDB dialect): the batch-appended table holds exactly the
 # raw rows rated 1 to 5, repeats included.
 APPENDED_RATINGS_SQL = "SELECT order_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5"

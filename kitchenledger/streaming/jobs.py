@@ -312,7 +312,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_sessions_stream(spark, stream_source(data_dir, "customer_orders"), store)
 
 
-# Reference SQL (DuckDB dialect) for the final state of each stream, over the
+# Expected-result SQL (DuckDB dialect) for the final state of each stream, over the
 # raw tables; the streams must end where the batch answers are.
 
 HOURLY_VOLUME_WINDOWS_SQL = f"""WITH {cleaning.DELIVERY_TABLES_SQL}
