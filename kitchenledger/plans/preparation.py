@@ -87,14 +87,16 @@ def unparseable_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(store, "unparseable_deliveries", quality.unparseable_deliveries(inputs.raw(spark, data_dir, "runner_orders")))
 
 
-def store_all(store: TableStore, tables: dict[str, DataFrame], parallel_writes: int = 4) -> dict[str, DataFrame]:
+def store_all(
+    store: TableStore, tables: dict[str, DataFrame], parallel_writes: int = 8, table_schemas: dict | None = None
+) -> dict[str, DataFrame]:
     """Write several independent tables, a few Spark jobs at a time; return them read back.
 
     The writes share nothing, so submitting them from a small thread pool
     lets the scheduler overlap their stages instead of idling between jobs.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        futures = {name: pool.submit(_stored, store, name, df) for name, df in tables.items()}
+        futures = {name: pool.submit(_stored, store, name, df, (table_schemas or {}).get(name)) for name, df in tables.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
@@ -110,14 +112,21 @@ def _row_counts(spark: SparkSession, stored: dict[str, DataFrame], label: str) -
 def prepare_tables(spark: SparkSession, data_dir: str, store: TableStore) -> dict[str, DataFrame]:
     """Write order_lines, deliveries, recipes and ratings (plus rejected ratings).
 
-    Later tables are computed from the stored earlier ones, so every report
-    that follows reads typed, pruned Parquet instead of re-cleaning text.
+    The first three are independent and written together; ratings are then
+    validated against the stored deliveries, so every report that follows
+    reads typed, pruned Parquet instead of re-cleaning text.
     """
-    lines = _stored(store, "order_lines", cleaning.clean_order_lines(inputs.raw(spark, data_dir, "customer_orders")), schemas.CUSTOMER_ORDERS)
-    runs = _stored(store, "deliveries", cleaning.type_deliveries(inputs.raw(spark, data_dir, "runner_orders")), schemas.DELIVERIES)
-    recipes = _stored(store, "recipes", cleaning.normalize_recipes(inputs.raw(spark, data_dir, "pizza_recipes")), schemas.RECIPES)
-    rated = _store_ratings(store, inputs.raw(spark, data_dir, "ratings"), runs)
-    return {"order_lines": lines, "deliveries": runs, "recipes": recipes, "ratings": rated}
+    first = store_all(
+        store,
+        {
+            "order_lines": cleaning.clean_order_lines(inputs.raw(spark, data_dir, "customer_orders")),
+            "deliveries": cleaning.type_deliveries(inputs.raw(spark, data_dir, "runner_orders")),
+            "recipes": cleaning.normalize_recipes(inputs.raw(spark, data_dir, "pizza_recipes")),
+        },
+        table_schemas={"order_lines": schemas.CUSTOMER_ORDERS, "deliveries": schemas.DELIVERIES, "recipes": schemas.RECIPES},
+    )
+    first["ratings"] = _store_ratings(store, inputs.raw(spark, data_dir, "ratings"), first["deliveries"])
+    return first
 
 
 def prepare_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:

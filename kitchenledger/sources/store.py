@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kitchenledger import __version__
+
 _SUCCESS = "_SUCCESS"
 _PACKAGE_DIR = "kitchenledger"
 
@@ -58,10 +60,12 @@ def job_store(spark: SparkSession, job: str, data_dir: str, root: str | None = N
     """A store private to one job over one input folder.
 
     The folder name carries a digest of ``data_dir`` so that running a job on
-    different inputs never mixes their tables or streaming checkpoints.
+    different inputs never mixes their tables or streaming checkpoints, and the
+    package version, so a new release never resumes a checkpoint whose state
+    layout it does not know.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    base = root or f"{shared_root(spark)}/{_PACKAGE_DIR}"
+    base = root or f"{shared_root(spark)}/{_PACKAGE_DIR}/v{__version__}"
     return TableStore(spark, f"{base.rstrip('/')}/{job}/{digest}")
 
 
