@@ -78,6 +78,15 @@ class ChangelogTable:
         """Current table: for each key, the rows written by the newest batch that wrote it."""
         return self._resolve_latest(self.log()).select(*self.schema.fieldNames())
 
+    def current(self, condition) -> DataFrame:
+        """The current rows that satisfy ``condition``.
+
+        ``condition`` must hold for all versions of a key alike (for example a
+        bound on a key column), so it is applied before resolving and can be
+        pushed down to the Parquet scans.
+        """
+        return self._resolve_latest(self.log().where(condition)).select(*self.schema.fieldNames())
+
     def compact(self, through_batch: int) -> None:
         """Fold every batch up to ``through_batch`` into a new base table.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -276,35 +277,98 @@ SESSIONS = _schema(
     ("orders", LongType()),
     ("item_count", LongType()),
 )
+SESSION_LOG = _schema(*[(f.name, f.dataType) for f in SESSIONS.fields], ("live", BooleanType()))
+
+
+def _touched_ranges(new_events: DataFrame, stored: DataFrame, gap) -> DataFrame:
+    """Per touched customer, the time span whose sessions a batch can change.
+
+    A stored session is affected when it lies within the gap of the batch's
+    earliest-to-latest new times; the span runs from the earliest affected
+    start (or new time) to the latest affected last time (or new time).
+    Sessions are maximal, so no event outside the span can join it.
+    """
+    bounds = new_events.groupBy("customer_id").agg(F.min("order_time").alias("_lo"), F.max("order_time").alias("_hi"))
+    near = stored.join(bounds, "customer_id", "inner").where(
+        (F.col("session_start") <= F.col("_hi") + gap) & (F.col("session_end") >= F.col("_lo"))
+    )
+    spans = near.groupBy("customer_id").agg(
+        F.min("session_start").alias("_s_lo"), F.max(F.col("session_end") - gap).alias("_s_hi")
+    )
+    return bounds.join(spans, "customer_id", "left").select(
+        "customer_id",
+        F.least("_lo", "_s_lo").alias("range_lo"),
+        F.greatest("_hi", "_s_hi").alias("range_hi"),
+    )
 
 
 def order_sessions_stream(
-    spark: SparkSession, source: str, store: TableStore, gap_minutes: int = 30, max_files_per_trigger=None
+    spark: SparkSession,
+    source: str,
+    store: TableStore,
+    gap_minutes: int = 30,
+    max_files_per_trigger=None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Customer ordering sessions kept current as lines arrive.
 
-    A late line can extend, split or merge sessions, so each micro-batch
-    appends its lines to an event log and recomputes the sessions of the
-    customers it touched from their whole history (skew-safe, see
-    :func:`order_sessions`); the stored sessions keep, per customer, the
-    newest recomputation.
+    A late line can extend, split or merge sessions.  Each micro-batch
+    appends its lines to an event log, works out per touched customer the
+    time span its lines can affect, re-sessionizes only the events inside
+    those spans (skew-safe, see :func:`order_sessions`) and writes the new
+    sessions plus tombstones for stored sessions of the span that no longer
+    exist.  Reads of the logs carry literal time bounds, so Parquet skips
+    files far from the batch's times and the work per batch follows the
+    touched span, not the whole history.
     """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     lines = read_stream(spark, source, schemas.CUSTOMER_ORDERS, max_files_per_trigger).where(
         F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
     )
-    events = ChangelogTable(store, "events", EVENTS, ["customer_id"], resolve="all")
-    sessions = ChangelogTable(store, "sessions", SESSIONS, ["customer_id"])
+    events = ChangelogTable(store, "events", EVENTS, ["customer_id"], resolve="all", compact_every=0)
+    sessions = ChangelogTable(
+        store, "sessions", SESSION_LOG, ["customer_id", "session_start"], compact_every=compact_every
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch.select("customer_id", "order_time", "order_id"), batch_id)
-        touched = batch.select("customer_id").distinct()
-        history = events.log().join(touched, "customer_id", "left_semi")
-        sessions.append(order_sessions(history, gap_minutes), batch_id)
-        events.maybe_compact(batch_id)
+        new = batch.select("customer_id", "order_time", "order_id").persist()
+        events.append(new, batch_id)
+        window = new.agg(F.min("order_time"), F.max("order_time")).first()
+        if window[0] is None:
+            new.unpersist()
+            return
+        # Sessions that could touch the batch's times, located by literal bounds first.
+        stored = (
+            sessions.current(
+                (F.col("session_end") >= F.lit(window[0])) & (F.col("session_start") <= F.lit(window[1]) + gap)
+            )
+            .join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+            .where(F.col("live"))
+        )
+        ranges = _touched_ranges(new, stored, gap).persist()
+        low, high = ranges.agg(F.min("range_lo"), F.max("range_hi")).first()
+        history = (
+            events.log()
+            .where(F.col("order_time").between(F.lit(low), F.lit(high)))
+            .join(ranges, "customer_id", "inner")
+            .where(F.col("order_time").between(F.col("range_lo"), F.col("range_hi")))
+            .select("customer_id", "order_time", "order_id")
+        )
+        fresh = order_sessions(history, gap_minutes).withColumn("live", F.lit(True))
+        replaced = (
+            stored.join(ranges, "customer_id", "inner")
+            .where(F.col("session_start").between(F.col("range_lo"), F.col("range_hi")))
+            .select(*SESSIONS.fieldNames())
+            .join(fresh.select("customer_id", "session_start"), ["customer_id", "session_start"], "left_anti")
+            .withColumn("live", F.lit(False))
+        )
+        sessions.append(fresh.unionByName(replaced), batch_id)
         sessions.maybe_compact(batch_id)
+        ranges.unpersist()
+        new.unpersist()
 
     run_available(lines.writeStream.foreachBatch(update), store.path("_checkpoints/sessions"))
-    return sessions.latest()
+    return sessions.latest().where(F.col("live")).select(*SESSIONS.fieldNames())
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

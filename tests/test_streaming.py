@@ -154,3 +154,37 @@ def test_sessions_split_and_merge_on_gaps(spark):
         (10, T(2024, 1, 2, 1, 0), T(2024, 1, 2, 1, 30), 1, 1),
         (10, T(2024, 1, 5, 1, 0), T(2024, 1, 5, 1, 30), 1, 1),
     ]
+
+
+def test_late_lines_merge_sessions_across_batches(spark):
+    import datetime as dt
+
+    T = dt.datetime
+    # Made-up order lines, one file per arrival; later files hold late lines.
+    arrivals = [
+        [(1, 10, 1, None, None, T(2024, 1, 1, 10, 0)), (2, 10, 1, None, None, T(2024, 1, 1, 10, 50))],
+        [(3, 20, 1, None, None, T(2024, 1, 1, 12, 0)), (4, 10, 1, None, None, T(2024, 1, 1, 11, 40))],
+        [(5, 10, 1, None, None, T(2024, 1, 1, 10, 25))],  # joins 10:00 and 10:50 into one session
+        [(6, 20, 1, None, None, T(2024, 1, 1, 11, 35)), (6, 20, 1, None, None, T(2024, 1, 1, 11, 35))],
+        [(7, 10, 1, None, None, T(2024, 1, 1, 11, 15))],  # bridges to 11:40
+        [(8, 10, 1, None, None, T(2023, 12, 31, 23, 50))],  # a day earlier, on its own
+    ]
+    root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    target = os.path.join(root, "lines")
+    os.makedirs(target)
+    s = store(spark)
+    everything = []
+    for i, rows in enumerate(arrivals):
+        everything += rows
+        staged = os.path.join(root, f"staged-{i}")
+        spark.createDataFrame(rows, schemas.CUSTOMER_ORDERS).coalesce(1).write.parquet(staged)
+        publish([staged], target)
+        result = jobs.order_sessions_stream(spark, target, s, max_files_per_trigger=1, compact_every=2)
+        expected = order_sessions(spark.createDataFrame(everything, schemas.CUSTOMER_ORDERS))
+        same(result, expected)
+    final = sorted(tuple(r) for r in result.collect())
+    assert final == [
+        (10, T(2023, 12, 31, 23, 50), T(2024, 1, 1, 0, 20), 1, 1),
+        (10, T(2024, 1, 1, 10, 0), T(2024, 1, 1, 12, 10), 5, 5),
+        (20, T(2024, 1, 1, 11, 35), T(2024, 1, 1, 12, 30), 2, 3),
+    ]
