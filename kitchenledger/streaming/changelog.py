@@ -35,6 +35,7 @@ class ChangelogTable:
         keys: list[str],
         resolve: str = "latest",
         compact_every: int = 50,
+        fold=None,
     ):
         self.store = store
         self.name = name
@@ -42,6 +43,7 @@ class ChangelogTable:
         self.keys = keys
         self.resolve = resolve
         self.compact_every = compact_every
+        self.fold = fold
 
     @property
     def _log_schema(self) -> StructType:
@@ -91,12 +93,16 @@ class ChangelogTable:
         """Fold every batch up to ``through_batch`` into a new base table.
 
         For ``resolve="latest"`` the base keeps only the live rows per key;
-        for ``resolve="all"`` (merge on read) it keeps the log rows as they are.
+        for ``resolve="all"`` (merge on read) it keeps the log rows as they are,
+        or what ``fold`` makes of them when the merge can be applied early.
         """
         covered = f"{through_batch:012d}"
         base, _ = self._newest_base()
         log = self.log().where(F.col(BATCH_COLUMN) <= through_batch)
-        folded = self._resolve_latest(log) if self.resolve == "latest" else log
+        if self.resolve == "latest":
+            folded = self._resolve_latest(log)
+        else:
+            folded = self.fold(log) if self.fold is not None else log
         if base is None or base < f"{self._base_prefix()}{covered}":
             self.store.replace(f"{self._base_prefix()}{covered}", folded)
 

@@ -28,7 +28,7 @@ from kitchenledger.operators.sessions import order_sessions
 from kitchenledger.plans import inputs
 from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore, job_store
-from kitchenledger.streaming.changelog import ChangelogTable
+from kitchenledger.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -191,8 +191,27 @@ def current_ratings(log: DataFrame) -> DataFrame:
     return _batch_best(log).select("order_id", "rating")
 
 
+def _fold_ratings(log: DataFrame) -> DataFrame:
+    """One row per order, the best (rated_at, rating) so far, with its newest batch id."""
+    best = F.max(F.struct("rated_at", "rating"))
+    return log.groupBy("order_id").agg(best.alias("_b"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)).select(
+        "order_id", "_b.rated_at", "_b.rating", BATCH_COLUMN
+    )
+
+
+# Up to this many order ids per micro-batch are passed to the scans as a
+# literal list, which Parquet uses to skip row groups by their id statistics.
+PUSHDOWN_IDS = 10000
+
+
+def _only_orders(df: DataFrame, touched: DataFrame, ids: list | None) -> DataFrame:
+    if ids is not None:
+        return df.where(F.col("order_id").isin(ids))
+    return df.join(touched, "order_id", "left_semi")
+
+
 def _rating_tables(store: TableStore) -> tuple[ChangelogTable, ChangelogTable]:
-    ratings = ChangelogTable(store, "ratings_log", RATING_LOG, ["order_id"], resolve="all")
+    ratings = ChangelogTable(store, "ratings_log", RATING_LOG, ["order_id"], resolve="all", fold=_fold_ratings)
     rejected = ChangelogTable(store, "rejected_ratings", REJECTED, ["order_id"], resolve="all")
     return ratings, rejected
 
@@ -250,9 +269,13 @@ def delivery_report_stream(
         rejected.append(batch.where(F.col("reason").isNotNull()), batch_id)
         best = _batch_best(batch.where(F.col("reason").isNull()))
         ratings.append(best, batch_id)
-        touched = best.select("order_id")
-        resolved = current_ratings(ratings.log().join(touched, "order_id", "left_semi"))
-        report.append(pricing.delivery_report(lines, runs, resolved), batch_id)
+        touched = best.select("order_id").persist()
+        ids = [row[0] for row in touched.limit(PUSHDOWN_IDS + 1).collect()]
+        ids = ids if len(ids) <= PUSHDOWN_IDS else None
+        resolved = current_ratings(_only_orders(ratings.log(), touched, ids))
+        rows = pricing.delivery_report(_only_orders(lines, touched, ids), _only_orders(runs, touched, ids), resolved)
+        report.append(rows, batch_id)
+        touched.unpersist()
         ratings.maybe_compact(batch_id)
         report.maybe_compact(batch_id)
 

@@ -99,3 +99,24 @@ def test_changelog_compaction_keeps_the_current_rows(spark):
     write(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch changes nothing
     assert sorted(map(tuple, table.latest().collect())) == [(1, 11), (2, 21), (3, 31), (4, 40)]
     assert table._newest_base()[1] == f"{4:012d}"
+
+
+def test_rating_log_folds_to_the_best_rating(spark):
+    import datetime as dt
+
+    from kitchenledger.streaming.changelog import ChangelogTable
+    from kitchenledger.streaming.jobs import RATING_LOG, _fold_ratings, current_ratings
+
+    T = dt.datetime
+    log = ChangelogTable(fresh_store(spark), "r", RATING_LOG, ["order_id"], resolve="all", compact_every=2, fold=_fold_ratings)
+    write = log.foreach_batch()
+    batches = [
+        [(1, T(2024, 1, 2), 3), (2, T(2024, 1, 1), 5)],
+        [(1, T(2024, 1, 1), 5)],  # older, loses
+        [(2, T(2024, 1, 1), 4), (3, T(2024, 1, 3), 1)],  # same time, lower rating, loses
+        [(3, T(2024, 1, 4), 2)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, RATING_LOG), batch_id)
+    assert sorted(map(tuple, current_ratings(log.log()).collect())) == [(1, 3), (2, 5), (3, 2)]
+    assert log.log().count() == 4  # base of three orders plus the last batch
