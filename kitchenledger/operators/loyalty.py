@@ -16,6 +16,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitchenledger.functions.numeric import share_pct
 from kitchenledger.functions.timecalc import weeks_between
 from kitchenledger.operators.ranking import nearest_events, top_k
 
@@ -299,6 +300,45 @@ def monthly_points_statement(
     )
 
 
+def member_retention(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Share of each joining-month cohort that buys in each later month.
+
+    cohort_month is the first day of the join month; months_since_joining
+    counts calendar months from it (0 is the join month).  active_members
+    is the number of the cohort's members with a joined purchase in that
+    month, cohort_members the cohort's size, and retention_pct their ratio
+    as decimal(5,1), rounded half away from zero.  Months before joining
+    are left out.  Distinct (member, month) pairs are formed first, so a
+    member with many purchases adds one row per month.
+    """
+    cohort = F.trunc("join_date", "month")
+    known = members.where(F.col("customer_id").isNotNull() & F.col("join_date").isNotNull()).select(
+        "customer_id", cohort.alias("cohort_month")
+    )
+    sizes = known.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_members"))
+    months = (
+        menu_purchases(purchases, menu)
+        .where(F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("_month"))
+        .distinct()
+        .join(known, "customer_id", "inner")
+        .select(
+            "customer_id",
+            "cohort_month",
+            F.months_between("_month", "cohort_month").cast("int").alias("months_since_joining"),
+        )
+        .where(F.col("months_since_joining") >= 0)
+    )
+    active = months.groupBy("cohort_month", "months_since_joining").agg(F.count(F.lit(1)).alias("active_members"))
+    return active.join(sizes, "cohort_month", "inner").select(
+        "cohort_month",
+        "months_since_joining",
+        "active_members",
+        "cohort_members",
+        share_pct("active_members", "cohort_members").alias("retention_pct"),
+    )
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _JOINED = "purchases p JOIN menu m ON p.product_id = m.product_id"
@@ -378,3 +418,19 @@ MONTHLY_POINTS_STATEMENT_SQL = f"""SELECT p.customer_id, CAST(date_trunc('month'
 FROM {_JOINED} LEFT JOIN members j ON p.customer_id = j.customer_id
 WHERE p.customer_id IS NOT NULL AND p.order_date IS NOT NULL
 GROUP BY p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE)"""
+
+MEMBER_RETENTION_SQL = f"""WITH known AS (
+  SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS cohort_month FROM members
+  WHERE customer_id IS NOT NULL AND join_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_members FROM known GROUP BY 1),
+months AS (
+  SELECT DISTINCT p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE) AS m
+  FROM {_JOINED} WHERE p.order_date IS NOT NULL),
+active AS (
+  SELECT k.cohort_month, CAST(date_diff('month', k.cohort_month, months.m) AS INTEGER) AS months_since_joining,
+         count(*) AS active_members
+  FROM months JOIN known k ON months.customer_id = k.customer_id
+  WHERE months.m >= k.cohort_month GROUP BY 1, 2)
+SELECT a.cohort_month, a.months_since_joining, a.active_members, s.cohort_members,
+  CAST(((2000 * a.active_members + s.cohort_members) // (2 * s.cohort_members)) / 10.0 AS DECIMAL(5,1)) AS retention_pct
+FROM active a JOIN sizes s ON a.cohort_month = s.cohort_month"""

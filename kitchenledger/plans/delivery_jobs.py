@@ -189,3 +189,7 @@ def approx_daily_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_duration_percentiles(inputs.runs(spark, data_dir))
+
+
+def courier_weekly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.courier_weekly_load(inputs.runs(spark, data_dir))

@@ -81,3 +81,7 @@ def monthly_points_statement_job(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, menu, _ = loyalty_tables(spark, data_dir)
     return approx.approx_frequent_products(purchases, menu)
+
+
+def member_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.member_retention(*loyalty_tables(spark, data_dir))
