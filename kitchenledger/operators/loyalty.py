@@ -245,16 +245,19 @@ def customer_summary(
     """
     multipliers = {1: 2} if multipliers is None else multipliers
     points = F.col("price") * _points_factor(rate, multipliers)
-    activity = (
+    # Two levels instead of a distinct count beside sums: per (customer, day)
+    # first, then per customer, where each non-NULL day is one visit.
+    daily = (
         menu_purchases(purchases, menu)
         .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.sum("price").alias("total_spend"),
-            F.count_distinct("order_date").alias("visit_days"),
-            F.sum(points).alias("points"),
-            F.lit(True).alias("_bought"),
-        )
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum("price").alias("_spend"), F.sum(points).alias("_points"))
+    )
+    activity = daily.groupBy("customer_id").agg(
+        F.sum("_spend").alias("total_spend"),
+        F.count("order_date").alias("visit_days"),
+        F.sum("_points").alias("points"),
+        F.lit(True).alias("_bought"),
     )
     joined = activity.join(members.where(F.col("customer_id").isNotNull()), "customer_id", "full")
     bought = F.col("_bought").isNotNull()

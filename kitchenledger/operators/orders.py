@@ -99,10 +99,15 @@ def weekday_volume_as_asked(lines: DataFrame) -> DataFrame:
 
 def weekday_hour_volume(lines: DataFrame) -> DataFrame:
     """Lines and distinct orders per weekday and hour of day: the staffing grid."""
-    return (
+    per_order = (
         lines.where(F.col("order_time").isNotNull())
-        .groupBy(weekday_name("order_time").alias("day_of_week"), F.hour("order_time").alias("hour_of_day"))
-        .agg(F.count("order_id").alias("item_count"), F.count_distinct("order_id").alias("orders"))
+        .groupBy(
+            weekday_name("order_time").alias("day_of_week"), F.hour("order_time").alias("hour_of_day"), "order_id"
+        )
+        .agg(F.count("order_id").alias("_lines"))
+    )
+    return per_order.groupBy("day_of_week", "hour_of_day").agg(
+        F.sum("_lines").alias("item_count"), F.count("order_id").alias("orders")
     )
 
 

@@ -95,14 +95,15 @@ def cancellation_reasons(runs: DataFrame) -> DataFrame:
     """How often each cleaned cancellation reason occurs, over how many couriers,
     and how many such runs were nonetheless delivered.  Long texts are kept whole."""
     reason = F.rtrim("cancellation")
-    return (
+    per_courier = (
         runs.where(reason != "")
-        .groupBy(reason.alias("reason"))
-        .agg(
-            F.count(F.lit(1)).alias("runs"),
-            F.count_distinct("runner_id").alias("couriers"),
-            F.count_if(is_delivered()).alias("delivered_runs"),
-        )
+        .groupBy(reason.alias("reason"), "runner_id")
+        .agg(F.count(F.lit(1)).alias("_runs"), F.count_if(is_delivered()).alias("_delivered"))
+    )
+    return per_courier.groupBy("reason").agg(
+        F.sum("_runs").alias("runs"),
+        F.count("runner_id").alias("couriers"),
+        F.sum("_delivered").alias("delivered_runs"),
     )
 
 

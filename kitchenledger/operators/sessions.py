@@ -60,14 +60,15 @@ def order_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     assigned = starts.join(carried, keys).select(
         "customer_id", "order_time", F.coalesce("_start_so_far", "_carried").alias("session_start")
     )
-    return (
+    per_order = (
         events.join(assigned, ["customer_id", "order_time"])
-        .groupBy("customer_id", "session_start")
-        .agg(
-            (F.max("order_time") + gap).alias("session_end"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count(F.lit(1)).alias("item_count"),
-        )
+        .groupBy("customer_id", "session_start", "order_id")
+        .agg(F.max("order_time").alias("_last"), F.count(F.lit(1)).alias("_lines"))
+    )
+    return per_order.groupBy("customer_id", "session_start").agg(
+        (F.max("_last") + gap).alias("session_end"),
+        F.count("order_id").alias("orders"),
+        F.sum("_lines").alias("item_count"),
     )
 
 
