@@ -3,10 +3,12 @@
 ``purchases`` has one row per unit bought and no key: identical rows are real
 units and every one counts.  ``menu`` and ``members`` are keyed by their
 first column.  One customer may hold a large share of all purchases, so no
-operator here gathers a customer's raw rows into one task: rows are first
-compacted by partial aggregation to (customer, date, item) counts, whose
-number per customer is bounded by the calendar and the menu, and only the
-compacted rows are ranked.
+operator here moves a customer's raw rows through a join or a ranking:
+purchases are first compacted by partial aggregation to unit counts per
+(customer, date, product), whose number per customer is bounded by the
+calendar and the menu.  Only those counts meet ``members``, are ranked and,
+where the answer lists every purchase, are expanded back into rows at the
+very end.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.numeric import share_pct
 from kitchenledger.functions.timecalc import weeks_between
-from kitchenledger.operators.ranking import nearest_events, top_k
+from kitchenledger.operators.ranking import expand, nearest_events, top_k
 
 
 def menu_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -82,8 +84,22 @@ def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return counts.withColumn("_top", top).where(F.col("purchases") == F.col("_top")).drop("_top")
 
 
-def _member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    return menu_purchases(purchases, menu).join(members, "customer_id", "inner")
+UNITS = "units"
+PURCHASE_KEYS = ["customer_id", "order_date", "product_id", "product_name", "price"]
+
+
+def purchase_units(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Joined purchases compacted to one row per distinct purchase with its ``units``.
+
+    The menu join is a broadcast on the map side and the count is partial
+    in every task, so what is shuffled is one row per (customer, date,
+    product) rather than one per unit.
+    """
+    return menu_purchases(purchases, menu).groupBy(*PURCHASE_KEYS).agg(F.count(F.lit(1)).alias(UNITS))
+
+
+def _member_units(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    return purchase_units(purchases, menu).join(members, "customer_id", "inner")
 
 
 AROUND_JOINING = ["customer_id", "product_name", "order_date", "join_date"]
@@ -95,14 +111,28 @@ def first_after_joining(purchases: DataFrame, menu: DataFrame, members: DataFram
     Repeated rows stay repeated; see :func:`kitchenledger.operators.ranking.nearest_events`.
     """
     return nearest_events(
-        menu_purchases(purchases, menu), members, "customer_id", "order_date", "join_date", AROUND_JOINING, forward=True
+        purchase_units(purchases, menu),
+        members,
+        "customer_id",
+        "order_date",
+        "join_date",
+        AROUND_JOINING,
+        forward=True,
+        count_col=UNITS,
     )
 
 
 def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase on a member's latest date strictly before joining (a backward as-of match)."""
     return nearest_events(
-        menu_purchases(purchases, menu), members, "customer_id", "order_date", "join_date", AROUND_JOINING, forward=False
+        purchase_units(purchases, menu),
+        members,
+        "customer_id",
+        "order_date",
+        "join_date",
+        AROUND_JOINING,
+        forward=False,
+        count_col=UNITS,
     )
 
 
@@ -116,9 +146,9 @@ def pre_membership_basket(
     million purchases ships a few hundred (name, count) pairs through the
     shuffle, not a million names.
     """
-    kept = _member_purchases(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    kept = _member_units(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
     per_name = kept.groupBy("customer_id", "product_name").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("price").alias("_amount")
+        F.sum(UNITS).alias("_rows"), F.sum(F.col("price") * F.col(UNITS)).alias("_amount")
     )
     names = F.array_sort(
         F.collect_list(F.when(F.col("product_name").isNotNull(), F.struct("product_name", "_rows")))
@@ -156,8 +186,8 @@ def promotion_points(
     Members with any joined purchase appear, even with 0 points.
     """
     days = F.datediff("order_date", "join_date")
-    points = F.when(days.between(0, last_day), F.col("price") * (rate * multiplier)).otherwise(F.lit(0))
-    return _member_purchases(purchases, menu, members).groupBy("customer_id").agg(F.sum(points).alias("points"))
+    points = F.when(days.between(0, last_day), F.col("price") * (rate * multiplier) * F.col(UNITS)).otherwise(F.lit(0))
+    return _member_units(purchases, menu, members).groupBy("customer_id").agg(F.sum(points).alias("points"))
 
 
 def promotion_points_as_asked(
@@ -175,9 +205,9 @@ def promotion_points_as_asked(
     days = F.datediff("order_date", "join_date")
     points = F.when(days.between(0, first_week_days - 1), F.col("price") * (rate * 2)).otherwise(
         F.col("price") * _points_factor(rate, multipliers)
-    )
+    ) * F.col(UNITS)
     return (
-        _member_purchases(purchases, menu, members)
+        _member_units(purchases, menu, members)
         .where(F.col("order_date") <= F.lit(through))
         .groupBy("customer_id")
         .agg(F.sum(points).alias("points"))
@@ -192,10 +222,19 @@ def member_flag():
 
 def purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every joined purchase with item, price and a Y/N membership flag for its date."""
+    return expand(_ledger_units(purchases, menu, members), LEDGER_COLUMNS, UNITS)
+
+
+LEDGER_COLUMNS = ["customer_id", "order_date", "product_name", "price", "member"]
+
+
+def _ledger_units(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """The ledger compacted to unit counts per distinct row."""
     return (
-        menu_purchases(purchases, menu)
+        purchase_units(purchases, menu)
         .join(members, "customer_id", "left")
-        .select("customer_id", "order_date", "product_name", "price", member_flag().alias("member"))
+        .groupBy("customer_id", "order_date", "product_name", "price", member_flag().alias("member"))
+        .agg(F.sum(UNITS).alias(UNITS))
     )
 
 
@@ -207,7 +246,7 @@ def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     on (customer, date), so a customer with a huge share of rows is spread over
     many join keys instead of one window partition.  Non-member rows get NULL.
     """
-    ledger = purchase_ledger(purchases, menu, members)
+    ledger = _ledger_units(purchases, menu, members)
     member_days = ledger.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
     ranks = member_days.select(
         "customer_id",
@@ -215,15 +254,14 @@ def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
         F.lit("Y").alias("member"),
         F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")).alias("ranking"),
     )
-    return ledger.join(ranks, ["customer_id", "order_date", "member"], "left").select(
-        "customer_id", "order_date", "product_name", "price", "member", "ranking"
-    )
+    ranked = ledger.join(ranks, ["customer_id", "order_date", "member"], "left")
+    return expand(ranked, [*LEDGER_COLUMNS, "ranking"], UNITS)
 
 
 def promotion_week_offsets(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Calendar weeks (Saturday/Sunday boundaries) from joining to each member purchase."""
-    return (
-        _member_purchases(purchases, menu, members)
+    offsets = (
+        _member_units(purchases, menu, members)
         .where(F.col("order_date").isNotNull() & F.col("join_date").isNotNull())
         .select(
             "customer_id",
@@ -231,8 +269,10 @@ def promotion_week_offsets(purchases: DataFrame, menu: DataFrame, members: DataF
             "order_date",
             "join_date",
             weeks_between("join_date", "order_date").alias("week_offset"),
+            UNITS,
         )
     )
+    return expand(offsets, ["customer_id", "product_name", "order_date", "join_date", "week_offset"], UNITS)
 
 
 def customer_summary(
@@ -285,13 +325,13 @@ def monthly_points_statement(
     first_week = F.col("join_date").isNotNull() & days.between(0, first_week_days - 1)
     points = F.when(first_week, F.col("price") * (rate * 2)).otherwise(F.col("price") * _points_factor(rate, multipliers))
     rows = (
-        menu_purchases(purchases, menu)
+        purchase_units(purchases, menu)
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .join(members, "customer_id", "left")
         .withColumn("month_start", F.trunc("order_date", "month"))
     )
     monthly = rows.groupBy("customer_id", "month_start", "join_date").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(points).alias("points")
+        F.sum(UNITS).alias("purchases"), F.sum(points * F.col(UNITS)).alias("points")
     )
     is_member = F.col("join_date").isNotNull() & (F.col("join_date") <= F.last_day("month_start"))
     return monthly.select(

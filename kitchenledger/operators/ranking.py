@@ -26,15 +26,24 @@ def compact(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COUNT))
 
 
-def expand(compacted: DataFrame, columns: list[str]) -> DataFrame:
-    """Turn each compacted row back into ``_rows`` identical rows."""
-    copies = F.explode(F.array_repeat(F.lit(1), F.col(_COUNT).cast("int")))
+def expand(compacted: DataFrame, columns: list[str], count_col: str = _COUNT) -> DataFrame:
+    """Turn each compacted row back into ``count_col`` identical rows."""
+    copies = F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int")))
     return compacted.select(*columns, copies.alias("_copy")).drop("_copy")
 
 
-def rows_on_extreme(df: DataFrame, group: list[str], order_col: str, columns: list[str], latest: bool) -> DataFrame:
-    """Every row whose ``order_col`` is the group's earliest (or latest) value, duplicates kept."""
-    counted = compact(df, columns)
+def rows_on_extreme(
+    df: DataFrame, group: list[str], order_col: str, columns: list[str], latest: bool, count_col: str | None = None
+) -> DataFrame:
+    """Every row whose ``order_col`` is the group's earliest (or latest) value, duplicates kept.
+
+    With ``count_col`` the input is already compacted: each row stands for
+    that many identical rows.
+    """
+    if count_col is None:
+        counted = compact(df, columns)
+    else:
+        counted = df.groupBy(*columns).agg(F.sum(count_col).alias(_COUNT))
     pick = F.max if latest else F.min
     edge = pick(order_col).over(Window.partitionBy(*group))
     on_edge = counted.withColumn("_edge", edge).where(F.col(order_col) == F.col("_edge")).drop("_edge")
@@ -49,15 +58,18 @@ def nearest_events(
     anchor_time: str,
     columns: list[str],
     forward: bool = True,
+    count_col: str | None = None,
 ) -> DataFrame:
     """As-of match: for each anchor, every event on the nearest date at or after
     the anchor (``forward``) or strictly before it (backward).
 
     ``events`` and ``anchors`` join on ``key``; anchors without a match are absent.
+    Pass ``count_col`` when ``events`` is already compacted to counts, so the
+    join shuffles the compacted rows rather than every event.
     """
     joined = events.join(anchors, key, "inner")
     if forward:
         kept = joined.where(F.col(event_time) >= F.col(anchor_time))
     else:
         kept = joined.where(F.col(event_time) < F.col(anchor_time))
-    return rows_on_extreme(kept, [key], event_time, columns, latest=not forward)
+    return rows_on_extreme(kept, [key], event_time, columns, latest=not forward, count_col=count_col)
