@@ -233,8 +233,7 @@ def _ledger_units(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     return (
         purchase_units(purchases, menu)
         .join(members, "customer_id", "left")
-        .groupBy("customer_id", "order_date", "product_name", "price", member_flag().alias("member"))
-        .agg(F.sum(UNITS).alias(UNITS))
+        .select("customer_id", "order_date", "product_name", "price", member_flag().alias("member"), UNITS)
     )
 
 
