@@ -8,11 +8,17 @@ full value of its key) or a caller-given merge aggregate per key (for
 order-independent merges such as "latest rating wins").
 
 So that reads do not grow with the life of the stream, every
-``compact_every`` batches the log is folded into a base table: the current
-rows (with the batch id that wrote them) up to a covered batch id, written
-as a new committed table named after that id.  Readers take the newest
-committed base plus the batches after it; a compaction that dies half way
-is never read, and nothing is deleted.
+``compact_every`` batches the log is compacted:
+
+* a table resolved to its latest rows per key, or one with a ``fold``, is
+  folded into a base table -- the current rows (with the batch id that wrote
+  them) up to a covered batch id, named after that id; readers take the
+  newest committed base plus the batches after it;
+* a plain append-only log gets a new segment holding just the batches since
+  the previous segment, so compaction never rewrites history; readers take
+  every committed segment plus the batches after the last one.
+
+A compaction that dies half way is never read, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -54,23 +60,34 @@ class ChangelogTable:
         rows = df.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         return self.store.append_batch(self.name, f"{batch_id:012d}", rows)
 
+    @property
+    def _segmented(self) -> bool:
+        return self.resolve != "latest" and self.fold is None
+
     def _base_prefix(self) -> str:
-        return f"{self.name}__base_"
+        return f"{self.name}__seg_" if self._segmented else f"{self.name}__base_"
+
+    def _committed_bases(self) -> list[tuple[str, str]]:
+        """(table name, covered batch name) of every committed base or segment, oldest first."""
+        prefix = self._base_prefix()
+        return [
+            (table, table[len(prefix) :]) for table in self.store.tables(prefix) if self.store.current(table) is not None
+        ]
 
     def _newest_base(self) -> tuple[str | None, str | None]:
-        """(base table name, covered batch name) of the newest committed base."""
-        for table in reversed(self.store.tables(self._base_prefix())):
-            if self.store.current(table) is not None:
-                return table, table[len(self._base_prefix()) :]
-        return None, None
+        """(table name, covered batch name) of the newest committed base or segment."""
+        bases = self._committed_bases()
+        return bases[-1] if bases else (None, None)
 
     def log(self) -> DataFrame:
-        """Every live row with the batch id that wrote it: the newest base plus later batches."""
-        base, covered = self._newest_base()
-        newer = self.store.read_batches(self.name, self._log_schema, after=covered)
-        if base is None:
-            return newer
-        return self.store.read(base, self._log_schema).unionByName(newer)
+        """Every live row with the batch id that wrote it."""
+        bases = self._committed_bases()
+        covered = bases[-1][1] if bases else None
+        result = self.store.read_batches(self.name, self._log_schema, after=covered)
+        readable = bases if self._segmented else bases[-1:]
+        for table, _ in readable:
+            result = self.store.read(table, self._log_schema).unionByName(result)
+        return result
 
     def _resolve_latest(self, log: DataFrame) -> DataFrame:
         newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.keys))
@@ -97,14 +114,17 @@ class ChangelogTable:
         or what ``fold`` makes of them when the merge can be applied early.
         """
         covered = f"{through_batch:012d}"
-        base, _ = self._newest_base()
-        log = self.log().where(F.col(BATCH_COLUMN) <= through_batch)
-        if self.resolve == "latest":
-            folded = self._resolve_latest(log)
+        base, previous = self._newest_base()
+        if base is not None and previous >= covered:
+            return
+        if self._segmented:
+            rows = self.store.read_batches(self.name, self._log_schema, after=previous).where(
+                F.col(BATCH_COLUMN) <= through_batch
+            )
         else:
-            folded = self.fold(log) if self.fold is not None else log
-        if base is None or base < f"{self._base_prefix()}{covered}":
-            self.store.replace(f"{self._base_prefix()}{covered}", folded)
+            log = self.log().where(F.col(BATCH_COLUMN) <= through_batch)
+            rows = self._resolve_latest(log) if self.resolve == "latest" else self.fold(log)
+        self.store.replace(f"{self._base_prefix()}{covered}", rows)
 
     def maybe_compact(self, batch_id: int) -> None:
         """Compact after every ``compact_every``-th batch."""

@@ -227,6 +227,7 @@ def ratings_upsert_stream(
         rejected.append(batch.where(F.col("reason").isNotNull()), batch_id)
         ratings.append(_batch_best(batch.where(F.col("reason").isNull())), batch_id)
         ratings.maybe_compact(batch_id)
+        rejected.maybe_compact(batch_id)
 
     run_available(feed.writeStream.foreachBatch(merge), store.path("_checkpoints/ratings"))
     return current_ratings(ratings.log())
@@ -277,6 +278,7 @@ def delivery_report_stream(
         report.append(rows, batch_id)
         touched.unpersist()
         ratings.maybe_compact(batch_id)
+        rejected.maybe_compact(batch_id)
         report.maybe_compact(batch_id)
 
     run_available(feed.writeStream.foreachBatch(upsert), store.path("_checkpoints/report"))
@@ -348,7 +350,7 @@ def order_sessions_stream(
     lines = read_stream(spark, source, schemas.CUSTOMER_ORDERS, max_files_per_trigger).where(
         F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
     )
-    events = ChangelogTable(store, "events", EVENTS, ["customer_id"], resolve="all", compact_every=0)
+    events = ChangelogTable(store, "events", EVENTS, ["customer_id"], resolve="all", compact_every=compact_every)
     sessions = ChangelogTable(
         store, "sessions", SESSION_LOG, ["customer_id", "session_start"], compact_every=compact_every
     )
@@ -386,6 +388,7 @@ def order_sessions_stream(
             .withColumn("live", F.lit(False))
         )
         sessions.append(fresh.unionByName(replaced), batch_id)
+        events.maybe_compact(batch_id)
         sessions.maybe_compact(batch_id)
         ranges.unpersist()
         new.unpersist()

@@ -120,3 +120,18 @@ def test_rating_log_folds_to_the_best_rating(spark):
         write(spark.createDataFrame(rows, RATING_LOG), batch_id)
     assert sorted(map(tuple, current_ratings(log.log()).collect())) == [(1, 3), (2, 5), (3, 2)]
     assert log.log().count() == 4  # base of three orders plus the last batch
+
+
+def test_append_only_log_compacts_into_segments(spark):
+    from kitchenledger.streaming.changelog import ChangelogTable
+
+    schema = spark.createDataFrame([], "k long, v long").schema
+    log = ChangelogTable(fresh_store(spark), "events", schema, ["k"], resolve="all", compact_every=2)
+    write = log.foreach_batch()
+    for batch_id in range(6):
+        write(spark.createDataFrame([(batch_id, batch_id), (batch_id, batch_id + 10)], schema), batch_id)
+    write(spark.createDataFrame([(2, 2), (2, 12)], schema), 2)  # a replayed batch changes nothing
+    segments = [covered for _, covered in log._committed_bases()]
+    assert segments == [f"{2:012d}", f"{4:012d}"]
+    rows = sorted((r.k, r.v) for r in log.log().collect())
+    assert rows == sorted([(b, b) for b in range(6)] + [(b, b + 10) for b in range(6)])
