@@ -85,17 +85,18 @@ def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 UNITS = "units"
-PURCHASE_KEYS = ["customer_id", "order_date", "product_id", "product_name", "price"]
 
 
 def purchase_units(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Joined purchases compacted to one row per distinct purchase with its ``units``.
+    """Purchases compacted to one row per (customer, date, product) with its ``units``,
+    then joined to the menu (unknown and NULL products drop out).
 
-    The menu join is a broadcast on the map side and the count is partial
-    in every task, so what is shuffled is one row per (customer, date,
-    product) rather than one per unit.
+    The count is partial in every task, so what is shuffled is one row per
+    distinct purchase rather than one per unit, and the menu lookup runs on
+    the compacted rows.
     """
-    return menu_purchases(purchases, menu).groupBy(*PURCHASE_KEYS).agg(F.count(F.lit(1)).alias(UNITS))
+    units = purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias(UNITS))
+    return units.join(menu, "product_id", "inner")
 
 
 def _member_units(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
