@@ -107,7 +107,7 @@ def _assembled(columns: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
 
 
-def rating_model(lines: DataFrame, runs: DataFrame, rated: DataFrame, seed: int = 7) -> DataFrame:
+def rating_model(lines: DataFrame, runs: DataFrame, rated: DataFrame) -> DataFrame:
     """Predict a delivered order's rating from wait, distance, duration, speed, size and hour.
 
     A regularised linear regression (one pass of summary statistics, so it
@@ -131,7 +131,7 @@ def rating_model(lines: DataFrame, runs: DataFrame, rated: DataFrame, seed: int
     return model.transform(features).select("order_id", "split", "rating", F.col("prediction").alias("predicted_rating"))
 
 
-def cancellation_model(lines: DataFrame, runs: DataFrame, seed: int = 7) -> DataFrame:
+def cancellation_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Chance that an order is cancelled, from its time, size, changes and customer history.
 
     The label is a non-blank cleaned cancellation text.  Logistic regression
@@ -170,7 +170,7 @@ def cancellation_model(lines: DataFrame, runs: DataFrame, seed: int = 7) -> Data
     )
 
 
-def duration_model(lines: DataFrame, runs: DataFrame, seed: int = 7) -> DataFrame:
+def duration_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Predict delivery minutes from distance, hour, weekday and the courier's history.
 
     Courier history is the courier's mean duration and delivery count over
