@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.llm.steps import saved
+from kitchenledger.llm.steps import saved, whole_groups
 from kitchenledger.llm.words import mixed, text_slices, word_hashes
 from kitchenledger.sources.tables import table_path
 
@@ -18,8 +18,12 @@ SIMILARITY = 0.8
 #: A pair is compared if all hashes of one band agree; pairs at the least similarity are missed once in 600 times.
 BANDS, BAND_HASHES = 21, 6
 HASHES = BANDS * BAND_HASHES
-#: How far the estimate of a pair may fall short before its texts are compared word by word: four standard deviations.
-SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5
+#: How far the estimate of a pair may fall short before its texts are compared word by word: three standard deviations.
+SLACK = 3 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5
+#: Part of the comparisons that must find a link for another turn to be worth while.
+USEFUL = 0.02
+#: Texts of one band that are compared with as many others at once.
+BLOCK_TEXTS = 1024
 SLICE_BYTES = 1 << 22
 
 
@@ -132,9 +136,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     word are linked to equal texts only, and NULL texts to none: their class is
     their own ``doc_id`` and their ``text_id`` is NULL.
 
-    Candidates share a band of their signatures.  Each text is compared with the
-    smallest text of its band first.  Only where that leaves texts of a band in
-    different classes are they compared with each other too.
+    Candidates share a band of their signatures.  Each text is compared with one text
+    of its band first, then with another one, as long as that joins many classes, so
+    a large group of copies costs a few comparisons per copy.  Only the texts of a
+    band that are still in different classes then are all compared with each other.
     """
     keyed = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("text_id"))
 
@@ -154,16 +159,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = worded.select("text_id", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     banded = saved(banded.join(shared, "band"))
-    links = saved(verified(banded.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b")), worded, keyed))
+    pairs = banded.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
+    roots = components(verified(pairs, worded, keyed))
 
-    # what the first comparisons left apart within a band
-    roots = components(links)
-    placed = banded.join(roots, F.col("text_id") == F.col("member"), "left").select("band", "first", "text_id", F.coalesce("root", "text_id").alias("root"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    rest = placed.where("text_id <> first").join(apart, "band").drop("first")
-    other = rest.select("band", F.col("text_id").alias("b"), F.col("root").alias("other"))
-    pairs = rest.join(other, "band").where("text_id < b and root <> other").select(F.col("text_id").alias("a"), "b")
-    roots = components(links.union(verified(pairs, worded, keyed)))
+    turn = 0
+    while True:
+        apart = still_apart(banded.select("band", "text_id"), roots)
+        # another text of each band is compared with those of other classes
+        head = F.min_by(F.struct("text_id", "root"), F.xxhash64("text_id", F.lit(turn))).alias("head")
+        pairs = apart.join(apart.groupBy("band").agg(head), "band").where("root <> head.root")
+        pairs = saved(pairs.select(F.least("text_id", "head.text_id").alias("a"), F.greatest("text_id", "head.text_id").alias("b")).distinct())
+        links = saved(verified(pairs, worded, keyed))
+        roots, turn = components(joined(roots, links)), turn + 1
+        if links.count() < USEFUL * pairs.count() or links.isEmpty():
+            break
+    apart = still_apart(banded.select("band", "text_id"), roots)
+    roots = components(joined(roots, remaining_links(apart, worded, keyed)))
 
     named = texts.join(roots, F.col("text_id") == F.col("member"), "left").select("text_id", "doc_id", F.coalesce("root", "text_id").alias("root"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -171,6 +182,67 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return signed.select("doc_id", "text_id").join(classes, "text_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text_id")
 
 
+def overlaps(parts: tuple[np.ndarray, ...], begins: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+    """Exact weighted Jaccard similarity of the text ``row`` with each of the ``others``, from their sorted shingles."""
+    _, hashes, weights = parts
+    own, own_weights = hashes[begins[row] : begins[row + 1]], weights[begins[row] : begins[row + 1]]
+    sizes = begins[others + 1] - begins[others]
+    ends = np.cumsum(sizes)
+    at = np.arange(ends[-1]) - np.repeat(ends - sizes - begins[others], sizes)
+    spot = np.minimum(np.searchsorted(own, hashes[at]), len(own) - 1)
+    shared = np.add.reduceat(np.where(own[spot] == hashes[at], np.minimum(own_weights[spot], weights[at]), 0), ends - sizes)
+    return shared / (own_weights.sum() + np.add.reduceat(weights[at], ends - sizes) - shared)
+
+
+def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Links (a, b) between all texts of a band whose classes differ.
+
+    A large band is cut into blocks, and every two blocks meet in one group, so no
+    task holds a whole band.  Within a group, signatures rule most pairs out, and the
+    rest are compared exactly there; only links leave.
+    """
+    blocks = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    own = F.pmod(F.xxhash64("text_id"), "blocks")
+    cut = apart.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    key = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("key")
+    met = cut.select(key, "text_id", "root", F.when(F.col("own") != F.col("other"), F.col("own")).otherwise(-1).alias("side"))
+    texts = keyed.join(apart.select("text_id").distinct(), "text_id", "left_semi").select("text_id", "text").dropDuplicates(["text_id"])
+    rows = met.join(texts.join(worded, "text_id"), "text_id").select("key", "text_id", "root", "side", "signature", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "key", "text", SLICE_BYTES):
+            hashes = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+            keys, sides = block["key"].to_numpy(), block["side"].to_numpy()
+            roots = np.unique(block["root"].to_pylist(), return_inverse=True)[1]
+            parts = shingles(block["text"].combine_chunks())
+            begins = np.searchsorted(parts[0], np.arange(len(keys) + 1))
+            left, right = [], []
+            for row, end in enumerate(np.searchsorted(keys, keys, side="right")):
+                rest = np.arange(row + 1, end)
+                rest = rest[(roots[rest] != roots[row]) & ((sides[rest] != sides[row]) | (sides[row] < 0))]
+                rest = rest[(hashes[rest] == hashes[row]).mean(axis=1) >= SIMILARITY - SLACK]
+                if len(rest):
+                    near = rest[overlaps(parts, begins, row, rest) >= SIMILARITY]
+                    left += [row] * len(near)
+                    right += near.tolist()
+            ids = block["text_id"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(side, pa.int64())) for side in (left, right)], ["a", "b"])
+
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a string, b string")
+
+
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Known classes and new links as one set of links."""
+    return roots.select(F.col("member").alias("a"), F.col("root").alias("b")).union(links)
+
+
+def still_apart(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts of bands that hold several classes, with the class of each."""
+    placed = banded.join(roots, F.col("text_id") == F.col("member"), "left").select("band", "text_id", F.coalesce("root", "text_id").alias("root"))
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    return saved(placed.join(several, "band"))
+
+
 def verified(pairs: DataFrame, worded: DataFrame, keyed: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) of text ids whose texts are similar enough: by signature first, then word by word."""
 

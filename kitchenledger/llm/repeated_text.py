@@ -6,11 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.llm.steps import saved
+from kitchenledger.llm.steps import saved, whole_groups
 from kitchenledger.llm.words import joined_bytes, prefix_hashes, range_hashes, text_slices
 from kitchenledger.sources.tables import table_path
 
@@ -176,7 +175,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     together = held.repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "first")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_anchors(batches):
+        for block in whole_groups(batches, "anchor", "string", INDEX_BYTES):
             index = RunLengthIndex(block["string"].to_pylist())
             marked = index.repeated(LENGTH) & (index.left >= LENGTH)
             edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]])))
@@ -211,31 +210,6 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text", F.coalesce("spans", F.array().cast(kind)).alias("spans"))
 
 
-def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Blocks of about ``INDEX_BYTES`` from rows sorted by anchor; rows of one anchor stay together."""
-    waiting: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        if not len(batch):
-            continue
-        anchors = batch["anchor"].to_numpy()
-        sizes = np.cumsum(pc.binary_length(batch["string"]).to_numpy())
-        turns = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)]
-        if waiting and waiting[-1]["anchor"][-1].as_py() == anchors[0]:
-            turns = turns[1:]
-        begun = 0
-        for turn in turns:
-            done = int(sizes[turn - 1]) if turn else 0
-            if size + done - (int(sizes[begun - 1]) if begun else 0) >= INDEX_BYTES:
-                waiting.append(batch.slice(begun, turn - begun))
-                yield pa.Table.from_batches(waiting).combine_chunks()
-                waiting, size, begun = [], 0, turn
-        size += int(sizes[-1]) - (int(sizes[begun - 1]) if begun else 0)
-        waiting.append(batch.slice(begun))
-    if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks()
-
-
 def without_spans(rows: DataFrame) -> DataFrame:
     """Replace ``text`` and ``spans`` by ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes outside the spans."""
 
