@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts whose five-word shingles, counted with repeats, overlap by 0.8 or more of
     their union are linked; linked texts form a class, named by its smallest
-    ``doc_id``.  Equal texts are one text and always share a class.  Texts without a
+    ``doc_id``.  Equal texts, told by a 64-bit hash, are one text and always share a class.  Texts without a
     word are linked to equal texts only, and NULL texts to none: their class is
     their own ``doc_id`` and their ``text_id`` is NULL.
 
@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a large group of copies costs a few comparisons per copy.  Only the texts of a
     band that are still in different classes then are all compared with each other.
     """
-    keyed = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("text_id"))
+    keyed = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_id"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 packed = pa.array([h.tobytes() if w else None for h, w in zip(hashes, worded, strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_id"], packed], ["doc_id", "text_id", "signature"])
 
-    signed = saved(keyed.mapInArrow(sign, "doc_id long, text_id string, signature binary"))
+    signed = saved(keyed.mapInArrow(sign, "doc_id long, text_id long, signature binary"))
     texts = signed.where("text_id is not null").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     worded = texts.where("signature is not null").select("text_id", "signature")
     width = 4 * BAND_HASHES
@@ -162,9 +162,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = banded.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
     roots = components(verified(pairs, worded, keyed))
 
-    turn = 0
+    turn, apart = 0, banded
     while True:
-        apart = still_apart(banded.select("band", "text_id"), roots)
+        apart = still_apart(apart, roots)
         # another text of each band is compared with those of other classes
         head = F.min_by(F.struct("text_id", "root"), F.xxhash64("text_id", F.lit(turn))).alias("head")
         pairs = apart.join(apart.groupBy("band").agg(head), "band").where("root <> head.root")
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         roots, turn = components(joined(roots, links)), turn + 1
         if links.count() < USEFUL * pairs.count() or links.isEmpty():
             break
-    apart = still_apart(banded.select("band", "text_id"), roots)
+    apart = still_apart(apart, roots)
     roots = components(joined(roots, remaining_links(apart, worded, keyed)))
 
     named = texts.join(roots, F.col("text_id") == F.col("member"), "left").select("text_id", "doc_id", F.coalesce("root", "text_id").alias("root"))
@@ -213,7 +213,7 @@ def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> Da
         for block in whole_groups(batches, "key", "text", SLICE_BYTES):
             hashes = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
             keys, sides = block["key"].to_numpy(), block["side"].to_numpy()
-            roots = np.unique(block["root"].to_pylist(), return_inverse=True)[1]
+            roots = block["root"].to_numpy()
             parts = shingles(block["text"].combine_chunks())
             begins = np.searchsorted(parts[0], np.arange(len(keys) + 1))
             left, right = [], []
@@ -228,7 +228,7 @@ def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> Da
             ids = block["text_id"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(side, pa.int64())) for side in (left, right)], ["a", "b"])
 
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a string, b string")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
 
 
 def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -238,7 +238,7 @@ def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def still_apart(banded: DataFrame, roots: DataFrame) -> DataFrame:
     """Texts of bands that hold several classes, with the class of each."""
-    placed = banded.join(roots, F.col("text_id") == F.col("member"), "left").select("band", "text_id", F.coalesce("root", "text_id").alias("root"))
+    placed = banded.select("band", "text_id").join(roots, F.col("text_id") == F.col("member"), "left").select("band", "text_id", F.coalesce("root", "text_id").alias("root"))
     several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     return saved(placed.join(several, "band"))
 
@@ -263,12 +263,12 @@ def verified(pairs: DataFrame, worded: DataFrame, keyed: DataFrame) -> DataFrame
         return pairs.join(table.select(F.col("text_id").alias(column), F.col(value).alias(name)), column)
 
     both = beside(beside(pairs.distinct(), "b", worded, "signature", "right"), "a", worded, "signature", "left")
-    close = saved(both.select("a", "b", "left", "right").mapInArrow(likely, "a string, b string"))
+    close = saved(both.select("a", "b", "left", "right").mapInArrow(likely, "a long, b long"))
     ids = close.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     # equal texts have one id; any copy of the text will do
     texts = keyed.join(ids, "text_id", "left_semi").dropDuplicates(["text_id"])
     full = beside(beside(close, "b", texts, "text", "right"), "a", texts, "text", "left")
-    return full.select("a", "b", "left", "right").mapInArrow(similar, "a string, b string")
+    return full.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
 def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

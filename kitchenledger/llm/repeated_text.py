@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.steps import saved, whole_groups
@@ -131,7 +131,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     A passage is ``LENGTH`` bytes of the UTF-8 text.  It starts earlier if it also
     starts in a document with a smaller ``doc_id``, or further to the front in the
     same one.  Spans are (first, after) in bytes, sorted and apart from each other.
-    NULL, empty and short texts have none.  Rows that repeat a ``doc_id`` with the
+    NULL texts become empty; empty and short texts have none.  Rows that repeat a ``doc_id`` with the
     same text are one document; with other texts they are documents of their own.  A
     NULL ``doc_id`` comes before all others.
 
@@ -139,7 +139,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Strings with an anchor that occurs again are fetched once each, indexed with all
     others of that anchor, and searched for passages that occur further to the front.
     """
-    key = [F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), F.crc32(F.coalesce("text", F.lit(""))).alias("version")]
+    key = [F.coalesce("doc_id", F.lit(-(2**63)).cast("long")).alias("doc"), F.coalesce(F.crc32(F.coalesce("text", F.lit(""))), F.lit(0).cast("long")).alias("version")]
     texts = docs.select(*key, F.coalesce("text", F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,14 +153,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "first", "n", "anchor", "whole"])
 
     strings = texts.mapInArrow(cut, "doc long, version long, first int, n int, anchor long, whole long")
-    # each different string once, with its first occurrence
+    occurrences = F.count("*").over(Window.partitionBy("anchor"))
+    strings = saved(strings.withColumn("anchors", occurrences).where("anchors > 1").drop("anchors"))
+    # each different string once, where it occurs first
     place = F.struct("doc", "version", "first", "n")
     different = strings.groupBy("anchor", "whole").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
-    common = different.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).where("all > 1")
-    common = saved(different.join(common, "anchor").select("anchor", "whole", "place", "copies", "kinds"))
-
-    wanted = common.groupBy("place.doc", "place.version").agg(F.collect_list(F.struct("place.first", "place.n", "anchor")).alias("strings"))
-    fetched = texts.dropDuplicates(["doc", "version"]).join(wanted, ["doc", "version"])
+    # copies of a single string hold no other match; it's the different ones around an anchor that are searched
+    mixed = different.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("kinds > 1")
+    wanted = mixed.groupBy("place.doc", "place.version").agg(F.collect_list(F.struct("place.first", "place.n", "anchor")).alias("strings"))
+    fetched = texts.join(wanted, ["doc", "version"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +177,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "anchor", "string", INDEX_BYTES):
+            # rows of the table that repeat a document bring its strings along again
+            places = np.stack([block[c].to_numpy() for c in ("anchor", "doc", "version", "first")])
+            block = block.filter(pa.array(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0))))
             index = RunLengthIndex(block["string"].to_pylist())
             marked = index.repeated(LENGTH) & (index.left >= LENGTH)
             edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]])))
@@ -187,7 +191,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     found = together.mapInArrow(search, "doc long, version long, first int, after int")
     # a later copy of a whole string is repeated from end to end
-    again = strings.join(common.where("copies > 1").select("anchor", "whole", "place"), ["anchor", "whole"]).where(place != F.col("place"))
+    again = strings.join(different.where("copies > 1").drop("copies"), ["anchor", "whole"]).where(place != F.col("place"))
     copied = again.select("doc", "version", "first", (F.col("first") + F.col("n") + LENGTH - 1).alias("after"))
     spans = found.union(copied).groupBy("doc", "version").agg(F.array_sort(F.collect_list(F.struct("first", "after"))).alias("parts"))
 
@@ -206,8 +210,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     kind = "array<struct<first:int,after:int>>"
     merged = spans.mapInArrow(merge, f"doc long, version long, spans {kind}")
-    rows = docs.select("doc_id", "text", *key).join(merged, ["doc", "version"], "left")
-    return rows.select("doc_id", "text", F.coalesce("spans", F.array().cast(kind)).alias("spans"))
+    doc_id = F.when(F.col("doc") > -(2**63), F.col("doc")).alias("doc_id")
+    return texts.join(merged, ["doc", "version"], "left").select(doc_id, "text", F.coalesce("spans", F.array().cast(kind)).alias("spans"))
 
 
 def without_spans(rows: DataFrame) -> DataFrame:
