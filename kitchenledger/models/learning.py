@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import has_value
@@ -17,8 +20,6 @@ from kitchenledger.models.features import customer_history, delivery_features, o
 from kitchenledger.operators.cleaning import is_delivered
 from kitchenledger.operators.loyalty import menu_purchases
 
-INT_MAX = 2**31 - 1
-
 
 def customer_segments(purchases: DataFrame, menu: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Cluster customers by recency, visit frequency and spend (k-means on scaled log features).
@@ -52,54 +53,58 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, k: int = 4, seed: i
     )
 
 
-def _dense_ids(keys: DataFrame, column: str, index: str) -> DataFrame:
-    """Give each distinct key a dense int index (distributed zipWithIndex)."""
-    distinct = keys.select(column).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return keys.sparkSession.createDataFrame(indexed, f"{column} bigint, {index} long").where(
-        F.col(index) <= INT_MAX
-    ).select(column, F.col(index).cast("int").alias(index))
-
+def product_recommendations(purchases: DataFrame, menu: DataFrame, n: int = 5) -> DataFrame:
+    """``n`` menu items per customer that the customer has not bought, by similarity between items.
 
-def product_recommendations(
-    purchases: DataFrame, menu: DataFrame, n: int = 5, rank: int = 10, seed: int = 7, max_iter: int = 10
-) -> DataFrame:
-    """``n`` menu items per customer that the customer has not bought, by implicit-feedback ALS.
-
-    Purchase counts per (customer, product) are the implicit ratings.  Items
-    are scored against every menu product (the menu is a small fixed
-    lookup), bought ones are removed and the best ``n`` kept.
+    Two items are similar if the same customers buy them (cosine similarity).  An
+    item's score is its similarity to all that the customer has bought, each
+    weighted by the logarithm of its units; popularity decides between items that
+    share no customer with them.  Only the item-by-item table, whose size the menu
+    bounds, reaches the driver; customers are scored in place and keep their ids.
     """
-    joined = menu_purchases(purchases, menu).where(F.col("customer_id").isNotNull())
-    bought = joined.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("units"))
-    users = _dense_ids(bought, "customer_id", "user")
-    items = _dense_ids(bought, "product_id", "item")
-    data = bought.join(users, "customer_id").join(items, "product_id").persist()
-    als = ALS(
-        userCol="user",
-        itemCol="item",
-        ratingCol="units",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=max_iter,
-        seed=seed,
-        coldStartStrategy="drop",
-    )
-    model = als.fit(data)
-    item_count = menu.select("product_id").distinct().count()
-    scored = model.recommendForAllUsers(item_count).select("user", F.explode("recommendations").alias("r"))
-    candidates = (
-        scored.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-        .join(users, "user")
-        .join(items, "item")
-        .join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
+    bought = (
+        menu_purchases(purchases, menu)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "product_id")
+        .agg(F.log1p(F.count(F.lit(1))).alias("weight"))
     )
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    ).where(F.col("rank") <= n)
-    names = menu.select("product_id", "product_name")
-    return ranked.join(names, "product_id", "left").select(
-        "customer_id", "rank", "product_id", "product_name", F.col("score").cast("double").alias("score")
+    products = [r[0] for r in bought.select("product_id").distinct().orderBy("product_id").collect()]
+    baskets = bought.groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "weight")).alias("items"))
+
+    def weights(items: pd.Series) -> np.ndarray:
+        rows = np.repeat(np.arange(len(items)), items.map(len))
+        out = np.zeros((len(items), len(products)))
+        out[rows, np.searchsorted(products, [i["product_id"] for basket in items for i in basket])] = [i["weight"] for basket in items for i in basket]
+        return out
+
+    def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(products), len(products)))
+        for batch in batches:
+            held = (weights(batch["items"]) > 0).astype(float)
+            total += held.T @ held
+        first, second = np.nonzero(total)
+        yield pd.DataFrame({"first": first, "second": second, "customers": total[first, second]})
+
+    common = np.zeros((len(products), len(products)))
+    counted = baskets.mapInPandas(together, "first long, second long, customers double").groupBy("first", "second").agg(F.sum("customers"))
+    for first, second, customers in counted.collect():
+        common[first, second] = customers
+    popular = np.diag(common).copy()
+    similar = common / np.sqrt(np.outer(popular, popular)) + 1e-6 * popular / max(popular.sum(initial=0), 1)
+
+    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = weights(batch["items"])
+            scores = np.where(held > 0, -np.inf, held @ similar)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+            found = np.take_along_axis(scores, best, axis=1)
+            row, place = np.nonzero(found > -np.inf)
+            ids = np.array(products, np.int64)[best[row, place]]
+            yield pd.DataFrame({"customer_id": batch["customer_id"].to_numpy()[row], "rank": place + 1, "product_id": ids, "score": found[row, place]})
+
+    ranked = baskets.mapInPandas(recommend, "customer_id long, rank int, product_id long, score double")
+    return ranked.join(menu.select("product_id", "product_name"), "product_id", "left").select(
+        "customer_id", "rank", "product_id", "product_name", "score"
     )
 
 
