@@ -199,14 +199,7 @@ def _fold_ratings(log: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many order ids per micro-batch are passed to the scans as a
-# literal list, which Parquet uses to skip row groups by their id statistics.
-PUSHDOWN_IDS = 10000
-
-
-def _only_orders(df: DataFrame, touched: DataFrame, ids: list | None) -> DataFrame:
-    if ids is not None:
-        return df.where(F.col("order_id").isin(ids))
+def _only_orders(df: DataFrame, touched: DataFrame) -> DataFrame:
     return df.join(touched, "order_id", "left_semi")
 
 
@@ -271,10 +264,8 @@ def delivery_report_stream(
         best = _batch_best(batch.where(F.col("reason").isNull()))
         ratings.append(best, batch_id)
         touched = best.select("order_id").persist()
-        ids = [row[0] for row in touched.limit(PUSHDOWN_IDS + 1).collect()]
-        ids = ids if len(ids) <= PUSHDOWN_IDS else None
-        resolved = current_ratings(_only_orders(ratings.log(), touched, ids))
-        rows = pricing.delivery_report(_only_orders(lines, touched, ids), _only_orders(runs, touched, ids), resolved)
+        resolved = current_ratings(_only_orders(ratings.log(), touched))
+        rows = pricing.delivery_report(_only_orders(lines, touched), _only_orders(runs, touched), resolved)
         report.append(rows, batch_id)
         touched.unpersist()
         ratings.maybe_compact(batch_id)
