@@ -4,7 +4,7 @@ All are built from ``pyspark.sql.functions`` so they run inside whole-stage
 code generation on the executors; none of them is a Python UDF.
 """
 
-from kitchenledger.functions.numeric import exact_mean, exact_sum, int_avg, int_div, share_pct, speed_kmh
+from kitchenledger.functions.numeric import int_avg, int_div, share_pct, speed_kmh
 from kitchenledger.functions.text import (
     has_value,
     id_list,
@@ -18,8 +18,6 @@ from kitchenledger.functions.text import (
 from kitchenledger.functions.timecalc import minutes_between, weekday_name, weeks_between
 
 __all__ = [
-    "exact_mean",
-    "exact_sum",
     "has_value",
     "id_list",
     "int_avg",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distances carry at most a few decimals; six places hold them exactly.
-DISTANCE_DECIMAL = "decimal(18,6)"
+# Holds every digit of an ordinary distance; larger ones are computed as doubles.
+DISTANCE_DECIMAL = "decimal(28,14)"
 
 
 def _col(c) -> Column:
@@ -27,24 +27,14 @@ def int_avg(c) -> Column:
     return int_div(F.sum(c), F.count(c))
 
 
-def exact_sum(c, dtype: str = DISTANCE_DECIMAL) -> Column:
-    """Aggregate: sum of a double column in exact decimal arithmetic, so the
-    result does not depend on how rows are partitioned or ordered."""
-    return F.sum(_col(c).cast(dtype))
-
-
-def exact_mean(c, dtype: str = DISTANCE_DECIMAL) -> Column:
-    """Aggregate: mean of a double column from an exact decimal sum, as a double."""
-    c = _col(c)
-    return exact_sum(c, dtype).cast("double") / F.count(c)
-
-
 def speed_kmh(distance, duration) -> Column:
     """``distance * 60 / duration`` in exact decimal arithmetic, rounded to one
-    place with halves away from zero, as a double.  NULL when duration is 0 or NULL."""
-    km = _col(distance).cast(DISTANCE_DECIMAL)
-    minutes = F.nullif(_col(duration).cast("int"), F.lit(0))
-    return F.round(km * 60 / minutes, 1).cast("double")
+    place with halves away from zero, as a double.  Distances too large for that,
+    which have no tenths to round, are divided as doubles.  NULL when duration is 0
+    or NULL."""
+    minutes = F.nullif(_col(duration).cast("bigint"), F.lit(0))
+    exact = F.round(_col(distance).try_cast(DISTANCE_DECIMAL) * 60 / minutes, 1).cast("double")
+    return F.coalesce(exact, _col(distance) * 60 / minutes)
 
 
 def share_pct(part, whole) -> Column:

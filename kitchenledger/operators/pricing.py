@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.numeric import DISTANCE_DECIMAL, speed_kmh
+from kitchenledger.functions.numeric import speed_kmh
 from kitchenledger.functions.timecalc import minutes_between
 from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL, delivered_runs, is_delivered
 from kitchenledger.operators.delivery import SPEED_SQL, WAIT_SQL
@@ -31,8 +31,8 @@ def gross_revenue(lines: DataFrame, runs: DataFrame, prices: dict[int, int] | No
 
 
 def courier_cost_total(runs: DataFrame) -> DataFrame:
-    """Exact sum of distances over delivered runs, one row (NULL if none)."""
-    return delivered_runs(runs).agg(F.sum(F.col("distance").cast(DISTANCE_DECIMAL)).alias("km"))
+    """Sum of distances over delivered runs, one row (NULL if none)."""
+    return delivered_runs(runs).agg(F.sum(F.col("distance")).alias("km"))
 
 
 def net_revenue(
@@ -44,9 +44,9 @@ def net_revenue(
     Runs without lines still cost.  NULL if either side is empty.
     """
     km = courier_cost_total(runs).select("km").scalar()
-    rate = F.lit(cost_per_km).cast("decimal(10,4)")
+    rate = F.lit(cost_per_km).cast("double")
     return gross_revenue(lines, runs, prices).select(
-        (F.col("revenue").cast("decimal(20,0)") - rate * km).cast("double").alias("net_amount")
+        (F.col("revenue").cast("double") - rate * km).cast("double").alias("net_amount")
     )
 
 
@@ -91,14 +91,14 @@ def daily_delivery_summary(
     runs_status = runs.select("order_id", is_delivered().alias("delivered"), "distance")
     with_runs = orders.join(runs_status, "order_id", "left")
     delivered = F.coalesce(F.col("delivered"), F.lit(False))
-    km = F.sum(F.when(delivered, F.col("distance").cast(DISTANCE_DECIMAL)))
-    rate = F.lit(cost_per_km).cast("decimal(10,4)")
+    km = F.sum(F.when(delivered, F.col("distance")))
+    rate = F.lit(cost_per_km).cast("double")
     daily = with_runs.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("item_count").alias("item_count"),
         F.count_if(delivered).alias("delivered_orders"),
         F.coalesce(F.sum(F.when(delivered, F.col("priced"))), F.lit(0)).cast("bigint").alias("revenue"),
-        F.coalesce(km, F.lit(0).cast(DISTANCE_DECIMAL)).alias("_km"),
+        F.coalesce(km, F.lit(0.0)).alias("_km"),
     )
     return daily.select(
         "order_date",
@@ -107,7 +107,7 @@ def daily_delivery_summary(
         "delivered_orders",
         "revenue",
         (rate * F.col("_km")).cast("double").alias("courier_cost"),
-        (F.col("revenue").cast("decimal(20,0)") - rate * F.col("_km")).cast("double").alias("net_amount"),
+        (F.col("revenue").cast("double") - rate * F.col("_km")).cast("double").alias("net_amount"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.numeric import DISTANCE_DECIMAL, share_pct
+from kitchenledger.functions.numeric import share_pct
 from kitchenledger.functions.text import has_value
 from kitchenledger.operators.cleaning import DELIVERY_TABLES_SQL, is_delivered
 from kitchenledger.operators.delivery import SHARE_SQL, WAIT_SQL, order_waits
@@ -55,7 +55,7 @@ def runner_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame, rate
     work = known.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned"),
         F.count_if(is_delivered()).alias("delivered"),
-        F.sum(F.when(is_delivered(), F.col("distance").cast(DISTANCE_DECIMAL))).alias("_km"),
+        F.sum(F.when(is_delivered(), F.col("distance"))).alias("_km"),
     )
     waits = (
         order_waits(lines, runs)

@@ -7,7 +7,7 @@ version is never read) and returns the stored table read back.
 
 from __future__ import annotations
 
-import datetime
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,17 +68,18 @@ def load_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_recipes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the normalised recipes, append a new all-toppings product, read the table back.
 
-    The recipe table is batch-appended: the standard recipes and the new
-    product are two batches, each written once, so a rerun adds nothing twice.
+    Every run starts a new version of the table from the recipes as they are now,
+    so a rerun follows changed recipes and adds nothing twice.
     """
+    version = f"recipes_{uuid.uuid4().hex}"
     store = job_store(spark, "extend_recipes", data_dir)
     recipes = cleaning.normalize_recipes(inputs.raw(spark, data_dir, "pizza_recipes"))
-    store.append_batch("recipes", "standard", recipes)
+    store.append_batch(version, "standard", recipes)
     addition = cleaning.recipe_addition(
         inputs.raw(spark, data_dir, "pizza_names"), inputs.raw(spark, data_dir, "pizza_toppings")
     )
-    store.append_batch("recipes", "all_toppings_product", addition)
-    return store.read_batches("recipes", schemas.RECIPES)
+    store.append_batch(version, "all_toppings_product", addition)
+    return store.read_batches(version, schemas.RECIPES)
 
 
 def unparseable_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,36 +141,33 @@ BATCH_COLUMN = "rated_date"
 
 
 def append_rating_batches(
-    spark: SparkSession, data_dir: str, days_per_write: int = 92, store: TableStore | None = None
+    spark: SparkSession, data_dir: str, days_per_write: int = 3660, store: TableStore | None = None
 ) -> DataFrame:
     """Create the typed ratings table and append the feed one calendar date at a time.
 
-    Each date of ``rated_at`` is one batch, stored as its own partition; dates
-    already committed (after a stop, or on a rerun) are skipped, and pending
-    dates are written in date order, ``days_per_write`` batches per atomic
-    write.  Only rows with a rating from 1 to 5 are appended.  Returns the
-    table read back.
+    Each date of ``rated_at`` is one batch, stored as its own partition.  A date
+    whose stored rows still match the feed, by count and by a sum of row hashes, is
+    skipped; new and changed dates are written in date order, ``days_per_write``
+    batches per atomic write, and replace what was stored for them.  Only rows with a
+    rating from 1 to 5 are appended.  Returns the table read back.
     """
     store = store or job_store(spark, "append_rating_batches", data_dir)
-    feed = inputs.raw(spark, data_dir, "ratings")
-    # The list of dates is bounded by the calendar, not by the data volume.
-    dates = sorted(
-        row[0] for row in feed.select(F.to_date("rated_at").alias("d")).where(F.col("d").isNotNull()).distinct().collect()
-    )
-    done = set(store.committed_partitions(RATING_BATCHES, BATCH_COLUMN))
-    pending = [d for d in dates if d.isoformat() not in done]
+    day = F.date_format(F.to_date("rated_at"), "yyyy-MM-dd").alias(BATCH_COLUMN)
+    feed = inputs.raw(spark, data_dir, "ratings").where(F.col("rating").between(1, 5) & F.col("rated_at").isNotNull())
+    feed = feed.select("order_id", "rating", "rated_at", day)
+
+    def contents(rows: DataFrame) -> dict[str, tuple]:
+        # One entry per date: bounded by the calendar, not by the data volume.
+        digest = F.sum(F.xxhash64("order_id", "rating", "rated_at").cast("decimal(38,0)")).alias("digest")
+        return {r[BATCH_COLUMN]: (r["n"], r["digest"]) for r in rows.groupBy(BATCH_COLUMN).agg(F.count("*").alias("n"), digest).collect()}
+
+    wanted = contents(feed)
+    stored = contents(store.read_partitions(RATING_BATCHES, BATCH_COLUMN, schemas.RATINGS).select("order_id", "rating", "rated_at", day))
+    pending = sorted(d for d, rows in wanted.items() if stored.get(d) != rows)
     for start in range(0, len(pending), days_per_write):
         chunk = pending[start : start + days_per_write]
-        low = datetime.datetime.combine(chunk[0], datetime.time())
-        high = datetime.datetime.combine(chunk[-1] + datetime.timedelta(days=1), datetime.time())
-        batch = (
-            feed.where((F.col("rated_at") >= F.lit(low)) & (F.col("rated_at") < F.lit(high)))
-            .where(F.to_date("rated_at").isin(chunk))
-            .where(F.col("rating").between(1, 5))
-            .select("order_id", "rating", "rated_at", F.date_format(F.to_date("rated_at"), "yyyy-MM-dd").alias(BATCH_COLUMN))
-        )
-        store.append_partitions(RATING_BATCHES, batch, BATCH_COLUMN)
-    return store.read_partitions(RATING_BATCHES, BATCH_COLUMN, schemas.RATINGS)
+        store.append_partitions(RATING_BATCHES, feed.where(F.col(BATCH_COLUMN).isin(chunk)), BATCH_COLUMN)
+    return store.read_partitions(RATING_BATCHES, BATCH_COLUMN, schemas.RATINGS, set(wanted))
 
 
 # Expected-result SQL (DuckDB dialect): the batch-appended table holds exactly the

@@ -165,7 +165,7 @@ class TableStore:
 
     # -- partition-batched tables: many batches committed by one write
     def committed_partitions(self, name: str, column: str) -> dict[str, str]:
-        """Committed batch value -> folder, over all committed attempts of ``name``."""
+        """Committed batch value -> newest folder, over all committed attempts of ``name``."""
         found: dict[str, str] = {}
         for attempt in self._children(self.path(name)):
             folder = f"{self.path(name)}/{attempt}"
@@ -173,31 +173,24 @@ class TableStore:
                 continue
             for part in self._children(folder):
                 if part.startswith(f"{column}="):
-                    found.setdefault(part[len(column) + 1 :], f"{folder}/{part}")
+                    found[part[len(column) + 1 :]] = f"{folder}/{part}"
         return found
 
     def append_partitions(self, name: str, df: DataFrame, column: str) -> str:
         """Append ``df`` as one batch per value of ``column`` in a single atomic write.
 
-        Callers pass only values not yet committed (see ``committed_partitions``).
+        A value stored before is replaced as a whole: readers take its newest folder.
         """
         attempt = f"p-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(name)}/{attempt}"
-        # One writer task per batch value keeps each batch in few files.
-        df.repartition(F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(target)
+        # Rebalancing keeps small batches in one file and splits large ones over several tasks.
+        df.hint("rebalance", F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(target)
         return target
 
-    def read_partitions(self, name: str, column: str, schema: StructType) -> DataFrame:
-        """Every committed batch of ``name`` (without the batch column).
-
-        Each committed attempt folder is read as one partitioned table, so the
-        file listing covers a few roots rather than one path per batch.
-        """
-        attempts = sorted({folder.rsplit("/", 1)[0] for folder in self.committed_partitions(name, column).values()})
-        if not attempts:
+    def read_partitions(self, name: str, column: str, schema: StructType, values: set[str] | None = None) -> DataFrame:
+        """Every committed batch of ``name`` (without the batch column), or those named in ``values``."""
+        committed = self.committed_partitions(name, column)
+        folders = [folder for value, folder in sorted(committed.items()) if values is None or value in values]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        parts = [self.spark.read.schema(schema).parquet(attempt).select(*schema.fieldNames()) for attempt in attempts]
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -173,3 +173,21 @@ def test_pricing(t):
 def test_rejected_ratings_carry_reasons(t):
     rejected = rows(cleaning.rejected_ratings(t["ratings"], t["runs"]).select("order_id", "reason"))
     assert rejected == [(3, "not_delivered"), (4, "out_of_range"), (77, "unknown_order")]
+
+
+def test_distances_of_any_size_and_precision(spark):
+    from kitchenledger.functions.numeric import speed_kmh
+    from kitchenledger.operators.cleaning import type_deliveries
+
+    # made-up courier records: a mistyped distance, a long fraction, second 60 and a stray line break
+    rows = [
+        (1, 1, "2021-01-01 10:00:00", "9999999999999km", "60", None),
+        (2, 1, "2021-01-01 10:00:60", "1.0499999km", "60", None),
+        (3, 1, "2021-01-01 10:00:00", "12\n", "60", None),
+    ]
+    raw = spark.createDataFrame(rows, "order_id long, runner_id long, pickup_time string, distance string, duration string, cancellation string")
+    runs = type_deliveries(raw)
+    typed = {r["order_id"]: r for r in runs.select("*", speed_kmh("distance", "duration").alias("speed")).collect()}
+    assert typed[1]["speed"] == 9999999999999.0
+    assert typed[2]["speed"] == 1.0 and typed[2]["pickup_time"] is None
+    assert typed[3]["distance"] is None
