@@ -83,12 +83,13 @@ def clean_delivery_text(runner_orders: DataFrame, fill: str = " ") -> DataFrame:
     return runner_orders.select("order_id", "runner_id", *[text[c].alias(c) for c in RUN_COLUMNS[2:]])
 
 
-def typed_measure_columns(sentinels: bool = True) -> dict:
-    """Typed pickup_time, distance and duration expressions over the raw columns.
+def typed_measure_columns(sentinels: bool = True, prefix: str = "") -> dict:
+    """Typed pickup_time, distance and duration expressions over columns of cleaned text.
 
-    Each is parsed from the cleaned text of :func:`delivery_text_columns`.
+    ``prefix`` comes before the names of those columns.  They must be selected
+    first, so that Spark cleans each text once however often it is read here.
     """
-    text = delivery_text_columns()
+    text = {name: F.col(prefix + name) for name in ("pickup_time", "distance", "duration")}
 
     def typed(name, parsed, sentinel):
         blank = is_blank(text[name])
@@ -112,21 +113,20 @@ def type_deliveries(runner_orders: DataFrame, sentinels: bool = True) -> DataFra
     becomes NULL instead of failing the job.
     """
     typed = typed_measure_columns(sentinels)
-    cancellation = delivery_text_columns()["cancellation"]
-    return runner_orders.select(
+    return clean_delivery_text(runner_orders).select(
         "order_id",
         "runner_id",
         typed["pickup_time"].alias("pickup_time"),
         typed["distance"].alias("distance"),
         typed["duration"].alias("duration"),
-        cancellation.alias("cancellation"),
+        "cancellation",
     )
 
 
 def is_delivered(distance="distance"):
     """A run is delivered when its distance is known and not 0."""
     d = F.col(distance) if isinstance(distance, str) else distance
-    return d.isNotNull() & (d != 0)
+    return F.coalesce(d != 0, F.lit(False))
 
 
 def delivered_runs(runs: DataFrame) -> DataFrame:

@@ -223,7 +223,12 @@ def member_flag():
 
 def purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every joined purchase with item, price and a Y/N membership flag for its date."""
-    return expand(_ledger_units(purchases, menu, members), LEDGER_COLUMNS, UNITS)
+    return expand(_spread(_ledger_units(purchases, menu, members)), LEDGER_COLUMNS, UNITS)
+
+
+def _spread(units: DataFrame) -> DataFrame:
+    """Deal compacted rows by customer, date and item, so that one customer's rows are expanded by many tasks."""
+    return units.repartition("customer_id", "order_date", "product_name")
 
 
 LEDGER_COLUMNS = ["customer_id", "order_date", "product_name", "price", "member"]
@@ -272,7 +277,7 @@ def promotion_week_offsets(purchases: DataFrame, menu: DataFrame, members: DataF
             UNITS,
         )
     )
-    return expand(offsets, ["customer_id", "product_name", "order_date", "join_date", "week_offset"], UNITS)
+    return expand(_spread(offsets), ["customer_id", "product_name", "order_date", "join_date", "week_offset"], UNITS)
 
 
 def customer_summary(

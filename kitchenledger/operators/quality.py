@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.text import is_blank, is_null_text
 from kitchenledger.operators.cleaning import (
     DELIVERY_TABLES_SQL,
+    delivery_text_columns,
     is_delivered,
     typed_measure_columns,
 )
@@ -17,8 +18,9 @@ MEASURES = ["pickup_time", "distance", "duration"]
 
 def _with_typed(runner_orders: DataFrame) -> DataFrame:
     """Raw courier records plus ``typed_<measure>`` columns as type_deliveries gives them."""
-    typed = typed_measure_columns()
-    return runner_orders.select("*", *[typed[m].alias(f"typed_{m}") for m in MEASURES])
+    text, typed = delivery_text_columns(), typed_measure_columns(prefix="clean_")
+    cleaned = runner_orders.select("*", *[text[m].alias(f"clean_{m}") for m in MEASURES])
+    return cleaned.select(*runner_orders.columns, *[typed[m].alias(f"typed_{m}") for m in MEASURES])
 
 
 def _unreadable(column: str):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COUNT = "_rows"
+_BLOCK = 100_000  # identical rows made at once
 
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
@@ -27,9 +28,16 @@ def compact(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def expand(compacted: DataFrame, columns: list[str], count_col: str = _COUNT) -> DataFrame:
-    """Turn each compacted row back into ``count_col`` identical rows."""
-    copies = F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int")))
-    return compacted.select(*columns, copies.alias("_copy")).drop("_copy")
+    """Turn each compacted row back into ``count_col`` identical rows.
+
+    The copies are made a block at a time, so any count works and none needs a long array.
+    """
+    rows = F.col(count_col).cast("long")
+    blocks = compacted.select(
+        *columns, rows.alias("_total"), F.explode(F.sequence(F.lit(0).cast("long"), rows - 1, F.lit(_BLOCK).cast("long"))).alias("_done")
+    )
+    size = F.least(F.col("_total") - F.col("_done"), F.lit(_BLOCK)).cast("int")
+    return blocks.select(*columns, F.explode(F.array_repeat(F.lit(1), size)).alias("_copy")).drop("_copy")
 
 
 def rows_on_extreme(

@@ -53,3 +53,17 @@ def test_unpartitioned_window_is_detected(spark):
     split = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
     assert unpartitioned_windows(whole._jdf.queryExecution().executedPlan().toString())
     assert not unpartitioned_windows(split._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("job", [loyalty_jobs.purchase_ledger_job, loyalty_jobs.promotion_week_offsets_job])
+def test_rows_of_one_customer_are_expanded_by_many_tasks(spark, sf_tiny, job):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    shuffle = plan.index("REPARTITION_BY_COL")
+    assert "order_date" in plan[plan.rindex("hashpartitioning", 0, shuffle) : shuffle]
+    assert shuffle < plan.index("Join"), "the last shuffle comes after the joins"
