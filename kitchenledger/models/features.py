@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import has_value
@@ -34,9 +34,23 @@ def order_features(lines: DataFrame) -> DataFrame:
 
 
 def customer_history(orders: DataFrame) -> DataFrame:
-    """Per customer: number of orders and mean lines per order."""
-    return orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("customer_orders"), F.avg("item_count").alias("customer_avg_items")
+    """Per customer and order day: number of orders on earlier days and their mean lines.
+
+    Orders are first counted per day, so a customer's running totals cover at
+    most one row per calendar day.
+    """
+    days = (
+        orders.select("customer_id", F.to_date("order_time").alias("order_day"), "item_count")
+        .dropna()
+        .groupBy("customer_id", "order_day")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("item_count").alias("items"))
+    )
+    earlier = Window.partitionBy("customer_id").orderBy("order_day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "customer_id",
+        "order_day",
+        F.sum("orders").over(earlier).alias("customer_orders"),
+        (F.sum("items").over(earlier) / F.sum("orders").over(earlier)).alias("customer_avg_items"),
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
@@ -21,6 +21,19 @@ from kitchenledger.operators.cleaning import is_delivered
 from kitchenledger.operators.loyalty import menu_purchases
 
 
+#: Average deliveries that every courier is taken to have made besides their own.
+PRIOR_DELIVERIES = 10
+
+
+def _fitted(stages: list, rows: DataFrame) -> PipelineModel:
+    """Train on ``rows``, which are kept in memory only while the stages are fitted."""
+    rows = rows.persist()
+    try:
+        return Pipeline(stages=stages).fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def customer_segments(purchases: DataFrame, menu: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Cluster customers by recency, visit frequency and spend (k-means on scaled log features).
 
@@ -39,15 +52,13 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, k: int = 4, seed: i
         F.log1p("recency_days").alias("_r"),
         F.log1p("visit_days").alias("_f"),
         F.log1p("total_spend").alias("_m"),
-    ).persist()
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter),
-        ]
     )
-    model = pipeline.fit(logged)
+    stages = [
+        VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter),
+    ]
+    model = _fitted(stages, logged)
     return model.transform(logged).select(
         "customer_id", "recency_days", "visit_days", "total_spend", F.col("segment").cast("int").alias("segment")
     )
@@ -125,19 +136,18 @@ def rating_model(lines: DataFrame, runs: DataFrame, rated: DataFrame) -> DataFra
         .join(rated, "order_id", "inner")
         .select("*", split_column("order_id").alias("split"), F.col("rating").cast("double").alias("label"))
         .fillna(0.0, ["duration"])
-        .persist()
     )
     stages = [
         OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], handleInvalid="keep"),
         _assembled(["wait_minutes", "distance", "duration", "speed_kmh", "item_count", "hour_vec"]),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal"),
     ]
-    model = Pipeline(stages=stages).fit(features.where(F.col("split") == "train"))
+    model = _fitted(stages, features.where(F.col("split") == "train"))
     return model.transform(features).select("order_id", "split", "rating", F.col("prediction").alias("predicted_rating"))
 
 
 def cancellation_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Chance that an order is cancelled, from its time, size, changes and customer history.
+    """Chance that an order is cancelled, from its time, size, changes and the customer's earlier orders.
 
     The label is a non-blank cleaned cancellation text.  Logistic regression
     on the train split; returns every run that has lines with its split,
@@ -147,7 +157,8 @@ def cancellation_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
     history = customer_history(orders)
     data = (
         orders.join(runs.select("order_id", "cancellation"), "order_id", "inner")
-        .join(history, "customer_id", "left")
+        .withColumn("order_day", F.to_date("order_time"))
+        .join(history, ["customer_id", "order_day"], "left")
         .select(
             "order_id",
             split_column("order_id").alias("split"),
@@ -165,8 +176,7 @@ def cancellation_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
         _assembled(["hour_vec", "weekday_vec", "item_count", "changed_count", "customer_orders", "customer_avg_items"]),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
-    data = data.persist()
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
+    model = _fitted(stages, data.where(F.col("split") == "train"))
     return model.transform(data).select(
         "order_id",
         "split",
@@ -178,20 +188,20 @@ def cancellation_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def duration_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Predict delivery minutes from distance, hour, weekday and the courier's history.
 
-    Courier history is the courier's mean duration and delivery count over
-    the train split only, so test rows never see their own label.
+    Courier history is the number and mean duration of the courier's other
+    deliveries in the train split, so no row sees its own label.  The mean is
+    pulled towards that of all couriers, as if the courier had made
+    ``PRIOR_DELIVERIES`` average deliveries besides.
     """
-    features = (
-        delivery_features(lines, runs.where(is_delivered() & (F.col("duration") > 0)))
-        .select("*", split_column("order_id").alias("split"))
-        .persist()
-    )
-    history = (
-        features.where(F.col("split") == "train")
-        .groupBy("runner_id")
-        .agg(F.avg("duration").alias("runner_avg_minutes"), F.count(F.lit(1)).alias("runner_deliveries"))
+    features = delivery_features(lines, runs.where(is_delivered() & (F.col("duration") > 0))).select(
+        "*", split_column("order_id").alias("split")
     )
-    overall = features.where(F.col("split") == "train").select(F.avg("duration")).scalar()
+    train = features.where(F.col("split") == "train")
+    history = train.groupBy("runner_id").agg(F.sum("duration").alias("minutes"), F.count(F.lit(1)).alias("deliveries"))
+    overall = train.select(F.avg("duration")).first()[0] or 0.0
+    own = (F.col("split") == "train").cast("int")
+    others = F.coalesce(F.col("deliveries") - own, F.lit(0))
+    minutes = F.coalesce(F.col("minutes") - own * F.col("duration"), F.lit(0.0))
     data = features.join(history, "runner_id", "left").select(
         "order_id",
         "runner_id",
@@ -200,16 +210,15 @@ def duration_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
         "distance",
         F.col("hour").cast("double").alias("hour"),
         F.col("weekday").cast("double").alias("weekday"),
-        F.coalesce("runner_avg_minutes", overall).alias("runner_avg_minutes"),
-        F.coalesce(F.col("runner_deliveries").cast("double"), F.lit(0.0)).alias("runner_deliveries"),
+        ((minutes + PRIOR_DELIVERIES * overall) / (others + PRIOR_DELIVERIES)).alias("runner_avg_minutes"),
+        others.cast("double").alias("runner_deliveries"),
     )
     stages = [
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"),
         _assembled(["distance", "hour_vec", "weekday_vec", "runner_avg_minutes", "runner_deliveries"]),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal"),
     ]
-    data = data.persist()
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
+    model = _fitted(stages, data.where(F.col("split") == "train"))
     return model.transform(data).select(
         "order_id", "runner_id", "split", F.col("label").cast("int").alias("duration"), F.col("prediction").alias("predicted_minutes")
     )

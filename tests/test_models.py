@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from kitchenledger.models import learning
+from kitchenledger.models.features import customer_history, order_features
 from kitchenledger.plans import model_jobs
 
 
@@ -80,3 +82,61 @@ def test_cancellation_model_gives_calibrated_probabilities(spark, data):
     test = scored.where(F.col("split") == "test")
     rate, mean_p = test.select(F.avg("cancelled"), F.avg("cancel_probability")).first()
     assert abs(rate - mean_p) < 0.05
+
+
+def made_up_orders(spark, couriers, orders=4000):
+    """Invented order lines and typed courier records; order n has 1 to 5 lines and is carried by courier n modulo ``couriers``."""
+    ids = spark.range(orders).withColumnRenamed("id", "order_id")
+    time = F.timestamp_seconds(1_600_000_000 + F.col("order_id") * 600).cast("timestamp_ntz")
+    runs = ids.select(
+        "order_id",
+        (F.col("order_id") % couriers).alias("runner_id"),
+        (time + F.expr("interval 10 minutes")).alias("pickup_time"),
+        (1 + F.pmod(F.xxhash64("order_id", F.lit(1)), 120) / 10).alias("distance"),
+        (10 + F.pmod(F.xxhash64("order_id", F.lit(2)), 40)).cast("int").alias("duration"),
+        F.lit(" ").alias("cancellation"),
+    )
+    lines = ids.select("order_id", (F.col("order_id") % 700).alias("customer_id"), time.alias("order_time")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("order_id") % 5)).alias("pizza_id")
+    )
+    return lines.select("*", F.lit(" ").alias("exclusions"), F.lit(" ").alias("extras")), runs
+
+
+def test_duration_model_learns_couriers_but_not_noise(spark):
+    lines, noise = made_up_orders(spark, couriers=2000)
+    rmse, base = _rmse_vs_baseline(learning.duration_model(lines, noise), "duration", "predicted_minutes")
+    assert rmse <= base * 1.03
+    lines, runs = made_up_orders(spark, couriers=50)
+    paced = runs.withColumn("duration", (F.col("runner_id") + F.col("duration") / 5).cast("int"))
+    rmse, base = _rmse_vs_baseline(learning.duration_model(lines, paced), "duration", "predicted_minutes")
+    assert rmse <= base * 0.5
+
+
+def test_rating_model_learns_from_distance(spark):
+    lines, runs = made_up_orders(spark, couriers=50)
+    rated = runs.select("order_id", (5 - F.col("distance") / 3).cast("int").alias("rating"))
+    rmse, base = _rmse_vs_baseline(learning.rating_model(lines, runs, rated), "rating", "predicted_rating")
+    assert rmse <= base * 0.6
+
+
+def test_cancellation_model_learns_from_order_size(spark):
+    lines, runs = made_up_orders(spark, couriers=50)
+    large = runs.withColumn("cancellation", F.when(F.col("order_id") % 5 == 4, "Too long a wait").otherwise(" "))
+    test = learning.cancellation_model(lines, large).where("split = 'test'")
+    chance = dict(test.groupBy("cancelled").agg(F.avg("cancel_probability")).collect())
+    assert chance[1] > chance[0] + 0.3
+
+
+def test_history_counts_earlier_days_only(spark):
+    columns = "order_id long, customer_id long, exclusions string, extras string, order_time timestamp_ntz"
+    days = [(1, 5, "2021-01-01 10:00:00"), (1, 5, "2021-01-01 10:00:00"), (2, 5, "2021-01-03 10:00:00"), (3, 5, "2021-01-03 12:00:00"), (4, None, None)]
+    lines = spark.createDataFrame([(o, c, None, None, t) for o, c, t in days], columns.replace("timestamp_ntz", "string"))
+    lines = lines.withColumn("order_time", F.col("order_time").cast("timestamp_ntz"))
+    found = customer_history(order_features(lines)).select(F.col("order_day").cast("string"), "customer_orders", "customer_avg_items")
+    assert sorted(map(tuple, found.collect())) == [("2021-01-01", None, None), ("2021-01-03", 1, 2.0)]
+
+
+def test_models_keep_nothing_in_memory(spark):
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    learning.duration_model(*made_up_orders(spark, couriers=50, orders=500)).count()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
