@@ -13,11 +13,17 @@ from kitchenledger.sources.store import shared_root
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the session's checkpoint folder, so that later steps survive lost executors."""
+    """``rows`` written to the session's checkpoint folder, so that later steps survive lost executors.
+
+    Spark deletes shuffle files once the JVM has collected the tables they belong to.
+    A job of many short steps hardly fills the heap, so the collection is asked for here.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    spark.sparkContext._jvm.System.gc()
+    return stored
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, value: str, limit: int) -> Iterator[pa.Table]:
