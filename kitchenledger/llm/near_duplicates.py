@@ -20,8 +20,8 @@ BANDS, BAND_HASHES = 21, 6
 HASHES = BANDS * BAND_HASHES
 #: How far the estimate of a pair may fall short before its texts are compared word by word: three standard deviations.
 SLACK = 3 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5
-#: Part of the comparisons that must find a link for another turn to be worth while.
-USEFUL = 0.02
+#: Part of the comparisons that must find a link for another turn to be worth its pass over all texts.
+USEFUL = 0.1
 #: Texts of one band that are compared with as many others at once.
 BLOCK_TEXTS = 1024
 SLICE_BYTES = 1 << 22
@@ -121,7 +121,7 @@ def components(links: DataFrame) -> DataFrame:
         state = found
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = saved(smaller.union(least).distinct())
@@ -136,9 +136,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     word are linked to equal texts only, and NULL texts to none: their class is
     their own ``doc_id`` and their ``text_id`` is NULL.
 
-    Candidates share a band of their signatures.  Each text is compared with one text
-    of its band first, then with another one, as long as that joins many classes, so
-    a large group of copies costs a few comparisons per copy.  Only the texts of a
+    Candidates share a band of their signatures.  Each text is compared with one other
+    text first, then with another one, as long as that joins many classes, so a large
+    group of copies costs a few comparisons per copy.  Only the texts of a
     band that are still in different classes then are all compared with each other.
     """
     keyed = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_id"))
@@ -159,16 +159,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = worded.select("text_id", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     banded = saved(banded.join(shared, "band"))
-    pairs = banded.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
+    pairs = closest(banded.where("text_id <> first").select("text_id", F.col("first").alias("head")))
     roots = components(verified(pairs, worded, keyed))
 
     turn, apart = 0, banded
     while True:
         apart = still_apart(apart, roots)
         # another text of each band is compared with those of other classes
-        head = F.min_by(F.struct("text_id", "root"), F.xxhash64("text_id", F.lit(turn))).alias("head")
-        pairs = apart.join(apart.groupBy("band").agg(head), "band").where("root <> head.root")
-        pairs = saved(pairs.select(F.least("text_id", "head.text_id").alias("a"), F.greatest("text_id", "head.text_id").alias("b")).distinct())
+        head = F.min_by(F.struct("text_id", "root"), F.xxhash64("text_id", F.lit(turn))).alias("other")
+        pairs = apart.join(apart.groupBy("band").agg(head), "band").where("root <> other.root")
+        pairs = saved(closest(pairs.select("text_id", F.col("other.text_id").alias("head"))))
         links = saved(verified(pairs, worded, keyed))
         roots, turn = components(joined(roots, links)), turn + 1
         if links.count() < USEFUL * pairs.count() or links.isEmpty():
@@ -182,6 +182,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return signed.select("doc_id", "text_id").join(classes, "text_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text_id")
 
 
+def closest(heads: DataFrame) -> DataFrame:
+    """One pair (a, b) for each text: with the ``head`` that it shares most bands with, so most likely the nearest one."""
+    best = heads.groupBy("text_id").agg(F.mode("head", deterministic=True).alias("head"))
+    return best.select(F.least("text_id", "head").alias("a"), F.greatest("text_id", "head").alias("b")).distinct()
+
+
 def overlaps(parts: tuple[np.ndarray, ...], begins: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
     """Exact weighted Jaccard similarity of the text ``row`` with each of the ``others``, from their sorted shingles."""
     _, hashes, weights = parts
