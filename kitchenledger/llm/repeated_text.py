@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.steps import saved, whole_groups
@@ -21,11 +22,18 @@ SPOTS = LENGTH - ANCHOR + 1
 PLACE_BITS = np.uint64(28)
 #: Bytes of strings that are indexed together.
 INDEX_BYTES = 1 << 20
+#: Different strings that may share an anchor; more are told apart by longer anchors.
+CROWD = 256
 
 
-def pieces(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+def pieces(data: np.ndarray, begins: np.ndarray, reach: int = SPOTS) -> tuple[np.ndarray, ...]:
     """Cut texts into strings whose passages share an anchor.
 
+    Passages that begin up to ``SPOTS - 1`` bytes before their anchor have only its
+    own bytes in common.  With a smaller ``reach``, a string holds only passages that
+    begin within ``reach`` places of each other, and its anchor grows to all bytes
+    that these must share: ``LENGTH + 1 - reach`` or more.
+
     Returns for each string its text's number, where its first passage begins in
     that text, how many passages begin in it, and hashes of its anchor and of all
     its bytes.  Equal passages have the same anchor, so they meet in strings with
@@ -44,10 +52,14 @@ def pieces(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
         width *= 2
     rest = SPOTS - width
     chosen = np.minimum(least[starts], least[starts + rest]) & np.uint64((1 << int(PLACE_BITS)) - 1)
-    new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1)]))
+    chosen = chosen.astype(np.int64)
+    nearest = (chosen - starts) // reach * reach  # the same for equal passages, as their anchors lie alike
+    new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (nearest[1:] != nearest[:-1]) | (starts[1:] != starts[:-1] + 1)]))
     counts, first = np.diff(np.append(new, len(starts))), starts[new]
     texts = np.searchsorted(begins, first, side="right") - 1
-    return texts, first - begins[texts], counts, grams[chosen[new].astype(np.int64)], range_hashes(prefix, first, first + counts + LENGTH - 1)
+    chosen, nearest = chosen[new], nearest[new]
+    anchors = range_hashes(prefix, chosen - nearest, chosen - np.minimum(nearest + reach, SPOTS) + 1 + LENGTH)
+    return texts, first - begins[texts], counts, anchors, range_hashes(prefix, first, first + counts + LENGTH - 1)
 
 
 class RunLengthIndex:
@@ -125,7 +137,49 @@ class RunLengthIndex:
         return out
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def with_common_anchor(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ``rows`` whose anchor several rows of ``counted`` have, with their number as ``kinds``.
+
+    Counts are summed up before they are dealt out, and Spark splits the join of a
+    frequent anchor, so no task has to read all rows of one.  It does so only if
+    nothing but a sort lies between shuffle and join, hence the counts are stored.
+    """
+    return rows.join(saved(counted.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")), "anchor")
+
+
+def told_apart(held: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Cut strings again while more than ``crowd`` of them share an anchor.
+
+    Returns the strings to search, and the spans of those that repeat another from end to end.
+    """
+    few, copied, reach = held.where(F.col("kinds") <= crowd), [], SPOTS
+    crowded = held.where(F.col("kinds") > crowd)
+    while reach > 1 and not crowded.isEmpty():
+        reach = -(-reach // 4)
+
+        def cut(batches: Iterator[pa.RecordBatch], reach: int = reach) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                strings = batch["string"].to_pylist()
+                begins = np.cumsum([0, *(len(s) + 1 for s in strings)])
+                rows, first, count, anchor, _ = pieces(np.frombuffer(b"\n".join([*strings, b""]), np.uint8), begins, reach)
+                at = pa.array(rows)
+                own = [strings[r][a : a + n + LENGTH - 1] for r, a, n in zip(rows, first, count, strict=True)]
+                columns = [pa.array(anchor.view(np.int64)), batch["doc"].take(at), batch["version"].take(at)]
+                columns += [pa.array(batch["first"].to_numpy()[rows] + first, pa.int32()), pa.array(own, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "version", "first", "string"])
+
+        place = F.struct("doc", "version", "first")
+        parts = saved(crowded.mapInArrow(cut, "anchor long, doc long, version long, first int, string binary"))
+        different = parts.groupBy("anchor", "string").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
+        again = parts.join(saved(different.where("copies > 1").drop("copies")), ["anchor", "string"]).where(place != F.col("place"))
+        copied.append(again.select("doc", "version", "first", (F.col("first") + F.length("string")).alias("after")))
+        mixed = saved(with_common_anchor(different, different).select("anchor", "place.*", "string", "kinds"))
+        few, crowded = few.union(mixed.where(F.col("kinds") <= crowd)), mixed.where(F.col("kinds") > crowd)
+    none = held.select("doc", "version", "first", F.col("first").alias("after")).where("false")
+    return few.union(crowded), reduce(DataFrame.union, copied, none)
+
+
+def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) with ``spans``: the bytes covered by passages that start earlier.
 
     A passage is ``LENGTH`` bytes of the UTF-8 text.  It starts earlier if it also
@@ -138,6 +192,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Only hashes of the strings between anchors are shuffled for the whole corpus.
     Strings with an anchor that occurs again are fetched once each, indexed with all
     others of that anchor, and searched for passages that occur further to the front.
+    Where more than ``crowd`` different strings share an anchor, they are cut again
+    with longer anchors, until few share one or whole passages are compared.
     """
     key = [F.coalesce("doc_id", F.lit(-(2**63)).cast("long")).alias("doc"), F.coalesce(F.crc32(F.coalesce("text", F.lit(""))), F.lit(0).cast("long")).alias("version")]
     texts = docs.select(*key, F.coalesce("text", F.lit("")).alias("text"))
@@ -153,14 +209,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "first", "n", "anchor", "whole"])
 
     strings = texts.mapInArrow(cut, "doc long, version long, first int, n int, anchor long, whole long")
-    occurrences = F.count("*").over(Window.partitionBy("anchor"))
-    strings = saved(strings.withColumn("anchors", occurrences).where("anchors > 1").drop("anchors"))
+    strings = saved(with_common_anchor(strings, strings).drop("kinds"))
     # each different string once, where it occurs first
     place = F.struct("doc", "version", "first", "n")
     different = strings.groupBy("anchor", "whole").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
     # copies of a single string hold no other match; it's the different ones around an anchor that are searched
-    mixed = different.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("kinds > 1")
-    wanted = mixed.groupBy("place.doc", "place.version").agg(F.collect_list(F.struct("place.first", "place.n", "anchor")).alias("strings"))
+    mixed = with_common_anchor(different, different)
+    wanted = mixed.groupBy("place.doc", "place.version").agg(F.collect_list(F.struct("place.first", "place.n", "anchor", "kinds")).alias("strings"))
     fetched = texts.join(wanted, ["doc", "version"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +225,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 first, count = found.field("first"), found.field("n")
                 own = [text[a : a + n + LENGTH - 1] for a, n in zip(first.to_pylist(), count.to_pylist(), strict=True)]
                 doc, version = (pa.repeat(batch[c][row], len(own)) for c in ("doc", "version"))
-                yield pa.RecordBatch.from_arrays([found.field("anchor"), doc, version, first, pa.array(own, pa.binary())], ["anchor", "doc", "version", "first", "string"])
+                columns = [found.field("anchor"), doc, version, first, pa.array(own, pa.binary()), found.field("kinds")]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "version", "first", "string", "kinds"])
 
-    held = fetched.select("doc", "version", "text", "strings").mapInArrow(fetch, "anchor long, doc long, version long, first int, string binary")
-    together = held.repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "first")
+    held = saved(fetched.select("doc", "version", "text", "strings").mapInArrow(fetch, "anchor long, doc long, version long, first int, string binary, kinds long"))
+    few, copied_parts = told_apart(held, crowd)
+    together = few.repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "first")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "anchor", "string", INDEX_BYTES):
@@ -191,9 +248,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     found = together.mapInArrow(search, "doc long, version long, first int, after int")
     # a later copy of a whole string is repeated from end to end
-    again = strings.join(different.where("copies > 1").drop("copies"), ["anchor", "whole"]).where(place != F.col("place"))
+    again = strings.join(saved(different.where("copies > 1").drop("copies")), ["anchor", "whole"]).where(place != F.col("place"))
     copied = again.select("doc", "version", "first", (F.col("first") + F.col("n") + LENGTH - 1).alias("after"))
-    spans = found.union(copied).groupBy("doc", "version").agg(F.array_sort(F.collect_list(F.struct("first", "after"))).alias("parts"))
+    spans = found.union(copied).union(copied_parts).groupBy("doc", "version").agg(F.array_sort(F.collect_list(F.struct("first", "after"))).alias("parts"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
