@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.operators import approx, delivery, ingredients, orders, pricing, profiles, quality
+from kitchenledger.operators import approx, delivery, fleet, ingredients, orders, pricing, profiles, quality
 from kitchenledger.plans import inputs
 
 
@@ -193,3 +193,33 @@ def approx_duration_percentiles_job(spark: SparkSession, data_dir: str) -> DataF
 
 def courier_weekly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.courier_weekly_load(inputs.runs(spark, data_dir))
+
+
+def kitchen_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.kitchen_tickets(
+        inputs.lines(spark, data_dir),
+        inputs.raw(spark, data_dir, "pizza_names"),
+        inputs.recipes(spark, data_dir),
+        inputs.raw(spark, data_dir, "pizza_toppings"),
+    )
+
+
+def topping_stock_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.topping_stock_forecast(
+        inputs.lines(spark, data_dir),
+        inputs.runs(spark, data_dir),
+        inputs.recipes(spark, data_dir),
+        inputs.raw(spark, data_dir, "pizza_toppings"),
+    )
+
+
+def hourly_fleet_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.hourly_fleet_peak(inputs.runs(spark, data_dir))
+
+
+def courier_idle_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.courier_idle_time(inputs.runs(spark, data_dir))
+
+
+def courier_speed_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.courier_speed_trend(inputs.lines(spark, data_dir), inputs.runs(spark, data_dir))

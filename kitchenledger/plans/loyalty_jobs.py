@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.operators import approx, loyalty
+from kitchenledger.operators import approx, loyalty, visits
 from kitchenledger.plans.inputs import loyalty_tables
 
 
@@ -85,3 +85,22 @@ def approx_frequent_products_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def member_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.member_retention(*loyalty_tables(spark, data_dir))
+
+
+def items_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, menu, _ = loyalty_tables(spark, data_dir)
+    return visits.items_bought_together(purchases, menu)
+
+
+def membership_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.membership_effect(*loyalty_tables(spark, data_dir))
+
+
+def next_visit_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, menu, _ = loyalty_tables(spark, data_dir)
+    return visits.next_visit_curve(purchases, menu)
+
+
+def monthly_menu_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, menu, _ = loyalty_tables(spark, data_dir)
+    return visits.monthly_menu_sales(purchases, menu)
