@@ -111,6 +111,30 @@ def daily_delivery_summary(
     )
 
 
+def delivery_ledger(
+    lines: DataFrame, runs: DataFrame, rated: DataFrame, pizza_names: DataFrame, prices: dict[int, int] | None = None
+) -> DataFrame:
+    """One wide row per ordered pizza: its name, price, courier, times, outcome and rating.
+
+    Every line stays, whether or not anything matches.  ``status`` is 'waiting' without a
+    courier record, 'delivered' for a known distance other than 0, else 'not_delivered'.
+    """
+    status = F.when(is_delivered(), "delivered").when(F.col("_run"), "not_delivered").otherwise("waiting")
+    joined = (
+        lines.join(runs.withColumn("_run", F.lit(True)), "order_id", "left")
+        .join(rated, "order_id", "left")
+        .join(pizza_names, "pizza_id", "left")
+        .withColumns({"price": price_of(PRICES if prices is None else prices), "status": status})
+    )
+    return joined.select(*LEDGER_COLUMNS)
+
+
+LEDGER_COLUMNS = [
+    "order_id", "customer_id", "pizza_id", "pizza_name", "exclusions", "extras", "price", "order_time",
+    "runner_id", "pickup_time", "distance", "duration", "cancellation", "status", "rating",
+]
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _PRICE = "CASE WHEN {p} = 1 THEN 12 WHEN {p} = 2 THEN 10 END"
@@ -143,3 +167,12 @@ SELECT order_date, count(*) AS orders, CAST(sum(item_count) AS BIGINT) AS item_c
   CAST(CAST(coalesce(sum(priced) FILTER (WHERE is_delivered), 0) AS DECIMAL(20,0))
        - 0.30 * coalesce(sum(CAST(distance AS DECIMAL(18,6))) FILTER (WHERE is_delivered), 0) AS DOUBLE) AS net_amount
 FROM joined GROUP BY order_date"""
+
+DELIVERY_LEDGER_SQL = f"""WITH {DELIVERY_TABLES_SQL}
+SELECT l.order_id, l.customer_id, l.pizza_id, n.pizza_name, l.exclusions, l.extras,
+  CAST(CASE l.pizza_id WHEN 1 THEN 12 WHEN 2 THEN 10 END AS BIGINT) AS price, l.order_time,
+  r.runner_id, r.pickup_time, r.distance, r.duration, r.cancellation,
+  CASE WHEN r.order_id IS NULL THEN 'waiting' WHEN r.distance IS NOT NULL AND r.distance <> 0 THEN 'delivered' ELSE 'not_delivered' END AS status,
+  g.rating
+FROM lines l LEFT JOIN runs r ON l.order_id = r.order_id LEFT JOIN rated g ON l.order_id = g.order_id
+LEFT JOIN pizza_names n ON l.pizza_id = n.pizza_id"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.numeric import share_pct
@@ -83,6 +83,91 @@ def runner_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame, rate
     )
 
 
+def order_history_features(lines: DataFrame, runs: DataFrame, known_after_hours: int = 24) -> DataFrame:
+    """What was known when each order was placed, for models that must not see the future.
+
+    Per order: its size, the customer's orders placed at least ``known_after_hours`` hours
+    earlier, how many of them were not delivered and when the last of them was placed,
+    and how many orders anybody had placed in the 60 minutes before.
+
+    Earlier orders are counted up inside (customer, date) and inside each clock hour; what
+    lies before comes from totals per date and per hour, which the calendar bounds.  So
+    neither a customer with a large share of all orders nor the busiest day lands in one task.
+    """
+    orders = lines.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("order_time").alias("ordered_at"),
+        F.count(F.lit(1)).alias("item_count"),
+    )
+    failed = runs.select("order_id", (~is_delivered()).cast("long").alias("failed"))
+    orders = orders.join(failed, "order_id", "left")
+
+    # Every order is seen twice: when it is placed, and when its outcome is known.
+    known_at = F.col("ordered_at") + F.make_dt_interval(hours=F.lit(known_after_hours))
+    placed = orders.where(F.col("customer_id").isNotNull())
+    asked = placed.select("customer_id", "order_id", F.col("ordered_at").alias("at"), F.lit(1).alias("asks"))
+    known = placed.select(
+        "customer_id",
+        known_at.alias("at"),
+        F.lit(0).alias("asks"),
+        F.lit(1).alias("n"),
+        F.coalesce("failed", F.lit(0)).alias("bad"),
+        F.col("ordered_at").alias("last"),
+    )
+    seen = asked.unionByName(known, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    in_day = Window.partitionBy("customer_id", "day").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {"n": F.sum, "bad": F.sum, "last": F.max}
+    per_day = seen.groupBy("customer_id", "day").agg(*[total(c).alias(c) for c, total in totals.items()])
+    carried = per_day.select("customer_id", "day", *[total(c).over(before).alias(f"{c}_before") for c, total in totals.items()])
+    today = seen.select("customer_id", "day", "order_id", "asks", *[total(c).over(in_day).alias(c) for c, total in totals.items()])
+    past = today.where("asks = 1").join(carried, ["customer_id", "day"], "left")
+
+    def so_far(c: str):
+        return F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_before", F.lit(0))
+
+    past = past.select(
+        "order_id",
+        so_far("n").alias("past_orders"),
+        so_far("bad").alias("past_undelivered"),
+        F.greatest("last", "last_before").alias("last_order_at"),
+    )
+    none = F.lit(0).cast("bigint")
+    return (
+        orders.join(past, "order_id", "left")
+        .join(_orders_in_the_hour_before(orders), "ordered_at", "left")
+        .select(
+            "order_id",
+            "customer_id",
+            "ordered_at",
+            "item_count",
+            F.coalesce("past_orders", none).alias("past_orders"),
+            F.coalesce("past_undelivered", none).alias("past_undelivered"),
+            "last_order_at",
+            "orders_last_hour",
+        )
+    )
+
+
+def _orders_in_the_hour_before(orders: DataFrame) -> DataFrame:
+    """For each moment at which orders were placed, the number placed in the 60 minutes before it."""
+    leaves = F.col("ordered_at") + F.make_dt_interval(hours=F.lit(1))
+    # An order counts from just after its own time until one hour later, inclusive.
+    edges = [
+        F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(placed).alias("placed"))
+        for at, change, placed in [(F.col("ordered_at"), 1, 1), (leaves, -1, 0)]
+    ]
+    moments = orders.select(F.inline(F.array(*edges)))
+    moments = moments.groupBy("at").agg(F.sum("change").alias("change"), F.max("placed").alias("placed"))
+    moments = moments.withColumn("hour", F.date_trunc("hour", "at"))
+    earlier = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy("hour").agg(F.sum("change").alias("change"))
+    carried = hours.select("hour", F.sum("change").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    within = moments.select("at", "hour", "placed", F.sum("change").over(earlier).alias("within"))
+    count = F.coalesce("within", F.lit(0)) + F.coalesce("carried", F.lit(0))
+    return within.where("placed = 1").join(carried, "hour").select(F.col("at").alias("ordered_at"), count.alias("orders_last_hour"))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 CUSTOMER_ORDER_HISTORY_SQL = f"""WITH {DELIVERY_TABLES_SQL},
@@ -121,3 +206,14 @@ SELECT coalesce(ro.runner_id, w.runner_id) AS runner_id, ro.registration_date,
 FROM roster ro FULL JOIN work w ON ro.runner_id = w.runner_id
 LEFT JOIN waits wt ON wt.runner_id = coalesce(ro.runner_id, w.runner_id)
 LEFT JOIN scores s ON s.runner_id = coalesce(ro.runner_id, w.runner_id)"""
+
+ORDER_HISTORY_FEATURES_SQL = f"""WITH {DELIVERY_TABLES_SQL},
+o AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS ordered_at, count(*) AS item_count FROM lines GROUP BY order_id),
+h AS (SELECT o.*, r.order_id IS NOT NULL AND NOT coalesce(r.distance <> 0, FALSE) AS failed FROM o LEFT JOIN runs r ON o.order_id = r.order_id),
+past AS (SELECT a.order_id, count(*) AS n, count(*) FILTER (WHERE b.failed) AS bad, max(b.ordered_at) AS last
+         FROM h a JOIN h b ON a.customer_id = b.customer_id AND b.ordered_at <= a.ordered_at - INTERVAL 24 HOUR GROUP BY a.order_id),
+busy AS (SELECT a.order_id, count(*) AS n FROM h a JOIN h b ON b.ordered_at < a.ordered_at AND b.ordered_at >= a.ordered_at - INTERVAL 60 MINUTE
+         GROUP BY a.order_id)
+SELECT h.order_id, h.customer_id, h.ordered_at, h.item_count, coalesce(p.n, 0) AS past_orders, coalesce(p.bad, 0) AS past_undelivered,
+  p.last AS last_order_at, coalesce(b.n, 0) AS orders_last_hour
+FROM h LEFT JOIN past p ON h.order_id = p.order_id LEFT JOIN busy b ON h.order_id = b.order_id"""

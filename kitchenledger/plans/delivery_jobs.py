@@ -223,3 +223,7 @@ def courier_idle_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_speed_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.courier_speed_trend(inputs.lines(spark, data_dir), inputs.runs(spark, data_dir))
+
+
+def order_history_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.order_history_features(inputs.lines(spark, data_dir), inputs.runs(spark, data_dir))

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.operators import cleaning, quality
+from kitchenledger.operators import cleaning, pricing, quality
 from kitchenledger.plans import inputs
 from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore, job_store
@@ -88,6 +88,15 @@ def unparseable_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(store, "unparseable_deliveries", quality.unparseable_deliveries(inputs.raw(spark, data_dir, "runner_orders")))
 
 
+def delivery_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide ledger of ordered pizzas as the ``delivery_ledger`` table; a rerun replaces it."""
+    store = job_store(spark, "delivery_ledger", data_dir)
+    ledger = pricing.delivery_ledger(
+        inputs.lines(spark, data_dir), inputs.runs(spark, data_dir), inputs.rated(spark, data_dir), inputs.raw(spark, data_dir, "pizza_names")
+    )
+    return _stored(store, "delivery_ledger", ledger)
+
+
 def store_all(
     store: TableStore, tables: dict[str, DataFrame], parallel_writes: int = 8, table_schemas: dict | None = None
 ) -> dict[str, DataFrame]:
@@ -137,37 +146,41 @@ def prepare_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_BATCHES = "rating_batches"
-BATCH_COLUMN = "rated_date"
 
 
-def append_rating_batches(
-    spark: SparkSession, data_dir: str, days_per_write: int = 3660, store: TableStore | None = None
-) -> DataFrame:
-    """Create the typed ratings table and append the feed one calendar date at a time.
+def append_rating_batches(spark: SparkSession, data_dir: str, store: TableStore | None = None, parallel_dates: int = 8) -> DataFrame:
+    """Create the typed ratings table and append the feed one calendar date of ``rated_at`` at a time.
+
+    Each date is a batch with its own commit, so a run that stops half way keeps the dates
+    it finished, and the next run appends the others.  A batch is named by its date and a
+    digest of its rows: a date whose rows changed counts as new.  Only rows with a rating
+    from 1 to 5 are appended.  Returns the table read back.
 
-    Each date of ``rated_at`` is one batch, stored as its own partition.  A date
-    whose stored rows still match the feed, by count and by a sum of row hashes, is
-    skipped; new and changed dates are written in date order, ``days_per_write``
-    batches per atomic write, and replace what was stored for them.  Only rows with a
-    rating from 1 to 5 are appended.  Returns the table read back.
+    The feed is first stored by date, in one pass, so appending a date reads only its own
+    rows.  ``parallel_dates`` neighbouring dates are appended at once, earliest first.
     """
     store = store or job_store(spark, "append_rating_batches", data_dir)
-    day = F.date_format(F.to_date("rated_at"), "yyyy-MM-dd").alias(BATCH_COLUMN)
     feed = inputs.raw(spark, data_dir, "ratings").where(F.col("rating").between(1, 5) & F.col("rated_at").isNotNull())
-    feed = feed.select("order_id", "rating", "rated_at", day)
-
-    def contents(rows: DataFrame) -> dict[str, tuple]:
-        # One entry per date: bounded by the calendar, not by the data volume.
-        digest = F.sum(F.xxhash64("order_id", "rating", "rated_at").cast("decimal(38,0)")).alias("digest")
-        return {r[BATCH_COLUMN]: (r["n"], r["digest"]) for r in rows.groupBy(BATCH_COLUMN).agg(F.count("*").alias("n"), digest).collect()}
-
-    wanted = contents(feed)
-    stored = contents(store.read_partitions(RATING_BATCHES, BATCH_COLUMN, schemas.RATINGS).select("order_id", "rating", "rated_at", day))
-    pending = sorted(d for d, rows in wanted.items() if stored.get(d) != rows)
-    for start in range(0, len(pending), days_per_write):
-        chunk = pending[start : start + days_per_write]
-        store.append_partitions(RATING_BATCHES, feed.where(F.col(BATCH_COLUMN).isin(chunk)), BATCH_COLUMN)
-    return store.read_partitions(RATING_BATCHES, BATCH_COLUMN, schemas.RATINGS, set(wanted))
+    feed = feed.select("order_id", "rating", "rated_at", F.to_date("rated_at").alias("day"))
+    digest = F.sum(F.xxhash64("order_id", "rating", "rated_at").cast("decimal(38,0)"))
+    # One entry per date: bounded by the calendar, not by the data volume.
+    days = feed.groupBy("day").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).collect()
+    wanted = {f"{row.day}_{row.n}_{row.digest}": row.day for row in days}
+    stored = store.committed_batches(RATING_BATCHES)
+    pending = sorted(batch for batch in wanted if batch not in stored)
+    if pending:
+        missing = feed.where(F.col("day").isin([wanted[batch] for batch in pending]))
+        # Rebalancing keeps small dates in one file and splits large ones over several tasks.
+        by_day = store.replace("ratings_by_day", missing.hint("rebalance", F.col("day")), "day")
+
+        def append(batch: str) -> None:
+            rows = spark.read.schema(schemas.RATINGS).parquet(f"{by_day}/day={wanted[batch]}")
+            store.append_batch(RATING_BATCHES, batch, rows)
+
+        with ThreadPoolExecutor(max_workers=parallel_dates) as pool:
+            for start in range(0, len(pending), parallel_dates):
+                list(pool.map(append, pending[start : start + parallel_dates]))
+    return store.read_batches(RATING_BATCHES, schemas.RATINGS, set(wanted))
 
 
 # Expected-result SQL (DuckDB dialect): the batch-appended table holds exactly the

@@ -27,7 +27,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitchenledger import __version__
@@ -99,17 +98,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     # -- replaced tables
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the new version of table ``name`` and return its folder."""
+    def replace(self, name: str, df: DataFrame, *partitions: str) -> str:
+        """Write ``df`` as the new version of table ``name``, with a folder per value of ``partitions``; return where it lies."""
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(name)}/{version}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(*partitions).parquet(target)
         return target
 
-    def tables(self, prefix: str) -> list[str]:
-        """Names of the tables under the root that start with ``prefix``, sorted."""
-        return [child for child in self._children(self.root) if child.startswith(prefix)]
-
     def current(self, name: str) -> str | None:
         """Folder of the newest committed version of ``name``, if any."""
         for version in reversed(self._children(self.path(name))):
@@ -127,70 +122,28 @@ class TableStore:
         return reader.parquet(location)
 
     # -- batch tables
-    def _batch_dir(self, name: str, batch: str) -> str:
-        return f"{self.path(name)}/batch={batch}"
-
-    def committed_batch(self, name: str, batch: str) -> str | None:
-        folder = self._batch_dir(name, batch)
-        for attempt in self._children(folder):
-            if self._committed(f"{folder}/{attempt}"):
-                return f"{folder}/{attempt}"
-        return None
+    def committed_batches(self, name: str, batch: str = "*") -> dict[str, str]:
+        """Folder of each committed batch of ``name``, by batch, from one listing."""
+        fs, pattern = self._fs(f"{self.path(name)}/batch={batch}/*/{_SUCCESS}")
+        folders = sorted(str(marker.getPath().getParent().toString()) for marker in fs.globStatus(pattern) or [])
+        # the first attempt that was committed counts
+        return {folder.rsplit("/batch=", 1)[1].split("/")[0]: folder for folder in reversed(folders)}
 
     def append_batch(self, name: str, batch: str, df: DataFrame) -> bool:
         """Append ``df`` as batch ``batch`` unless that batch is already stored.
 
         Returns True when the batch was written, False when it was skipped.
         """
-        if self.committed_batch(name, batch) is not None:
+        if self.committed_batches(name, batch):
             return False
         attempt = f"a-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self._batch_dir(name, batch)}/{attempt}")
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch={batch}/{attempt}")
         return True
 
-    def batches(self, name: str) -> list[str]:
-        names = [child[len("batch="):] for child in self._children(self.path(name)) if child.startswith("batch=")]
-        return [batch for batch in names if self.committed_batch(name, batch) is not None]
-
-    def read_batches(self, name: str, schema: StructType, after: str | None = None) -> DataFrame:
-        """All committed batches of ``name`` read as one table (empty if none).
-
-        With ``after``, only batches whose name sorts after it are read.
-        """
-        names = [batch for batch in self.batches(name) if after is None or batch > after]
-        paths = [self.committed_batch(name, batch) for batch in names]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    # -- partition-batched tables: many batches committed by one write
-    def committed_partitions(self, name: str, column: str) -> dict[str, str]:
-        """Committed batch value -> newest folder, over all committed attempts of ``name``."""
-        found: dict[str, str] = {}
-        for attempt in self._children(self.path(name)):
-            folder = f"{self.path(name)}/{attempt}"
-            if not attempt.startswith("p-") or not self._committed(folder):
-                continue
-            for part in self._children(folder):
-                if part.startswith(f"{column}="):
-                    found[part[len(column) + 1 :]] = f"{folder}/{part}"
-        return found
-
-    def append_partitions(self, name: str, df: DataFrame, column: str) -> str:
-        """Append ``df`` as one batch per value of ``column`` in a single atomic write.
-
-        A value stored before is replaced as a whole: readers take its newest folder.
-        """
-        attempt = f"p-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path(name)}/{attempt}"
-        # Rebalancing keeps small batches in one file and splits large ones over several tasks.
-        df.hint("rebalance", F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(target)
-        return target
-
-    def read_partitions(self, name: str, column: str, schema: StructType, values: set[str] | None = None) -> DataFrame:
-        """Every committed batch of ``name`` (without the batch column), or those named in ``values``."""
-        committed = self.committed_partitions(name, column)
-        folders = [folder for value, folder in sorted(committed.items()) if values is None or value in values]
+    def read_batches(self, name: str, schema: StructType, batches: set[str] | None = None) -> DataFrame:
+        """The committed batches of ``name``, or those of them named in ``batches``, read as one table (empty if none)."""
+        stored = self.committed_batches(name)
+        folders = [folder for batch, folder in sorted(stored.items()) if batches is None or batch in batches]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)

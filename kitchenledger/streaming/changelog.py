@@ -1,29 +1,13 @@
-"""Changelog tables: the sink behind every streaming upsert.
+"""Output of a stream, stored as one folder of plain Parquet per micro-batch.
 
-A micro-batch's rows are appended as the batch named by its id, so a batch
-replayed after a restart is skipped instead of written twice.  Readers
-resolve the log into the current table: either the rows of the latest batch
-per key (for aggregates emitted in update mode, where each row is the new
-full value of its key) or a caller-given merge aggregate per key (for
-order-independent merges such as "latest rating wins").
-
-So that reads do not grow with the life of the stream, every
-``compact_every`` batches the log is compacted:
-
-* a table resolved to its latest rows per key, or one with a ``fold``, is
-  folded into a base table -- the current rows (with the batch id that wrote
-  them) up to a covered batch id, named after that id; readers take the
-  newest committed base plus the batches after it;
-* a plain append-only log gets a new segment holding just the batches since
-  the previous segment, so compaction never rewrites history; readers take
-  every committed segment plus the batches after the last one.
-
-A compaction that dies half way is never read, and nothing is deleted.
+Running totals live in Structured Streaming's own state; a stream appends the rows that
+each micro-batch changed under the number of that batch.  A batch replayed after a restart
+is skipped, and readers take the newest rows of each key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -32,110 +16,27 @@ from kitchenledger.sources.store import TableStore
 BATCH_COLUMN = "_batch_id"
 
 
-class ChangelogTable:
-    def __init__(
-        self,
-        store: TableStore,
-        name: str,
-        schema: StructType,
-        keys: list[str],
-        resolve: str = "latest",
-        compact_every: int = 50,
-        fold=None,
-    ):
+class BatchLog:
+    def __init__(self, store: TableStore, name: str, schema: StructType):
         self.store = store
         self.name = name
         self.schema = schema
-        self.keys = keys
-        self.resolve = resolve
-        self.compact_every = compact_every
-        self.fold = fold
-
-    @property
-    def _log_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField(BATCH_COLUMN, LongType(), False)])
-
-    def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Append one micro-batch; a batch id already committed is skipped."""
-        rows = df.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        return self.store.append_batch(self.name, f"{batch_id:012d}", rows)
-
-    @property
-    def _segmented(self) -> bool:
-        return self.resolve != "latest" and self.fold is None
-
-    def _base_prefix(self) -> str:
-        return f"{self.name}__seg_" if self._segmented else f"{self.name}__base_"
-
-    def _committed_bases(self) -> list[tuple[str, str]]:
-        """(table name, covered batch name) of every committed base or segment, oldest first."""
-        prefix = self._base_prefix()
-        return [
-            (table, table[len(prefix) :]) for table in self.store.tables(prefix) if self.store.current(table) is not None
-        ]
-
-    def _newest_base(self) -> tuple[str | None, str | None]:
-        """(table name, covered batch name) of the newest committed base or segment."""
-        bases = self._committed_bases()
-        return bases[-1] if bases else (None, None)
 
-    def log(self) -> DataFrame:
-        """Every live row with the batch id that wrote it."""
-        bases = self._committed_bases()
-        covered = bases[-1][1] if bases else None
-        result = self.store.read_batches(self.name, self._log_schema, after=covered)
-        readable = bases if self._segmented else bases[-1:]
-        for table, _ in readable:
-            result = self.store.read(table, self._log_schema).unionByName(result)
-        return result
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch; a batch that is already stored is skipped."""
+        numbered = rows.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        self.store.append_batch(self.name, f"{batch_id:012d}", numbered)
 
-    def _resolve_latest(self, log: DataFrame) -> DataFrame:
-        newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.keys))
-        return log.withColumn("_newest", newest).where(F.col(BATCH_COLUMN) == F.col("_newest")).drop("_newest")
+    def rows(self) -> DataFrame:
+        """All stored rows with the number of their batch."""
+        return self.store.read_batches(self.name, StructType([*self.schema.fields, StructField(BATCH_COLUMN, LongType(), False)]))
 
-    def latest(self) -> DataFrame:
-        """Current table: for each key, the rows written by the newest batch that wrote it."""
-        return self._resolve_latest(self.log()).select(*self.schema.fieldNames())
+    def newest(self, *keys: str, where: Column | None = None) -> DataFrame:
+        """For each key, the rows of the last batch that wrote it.
 
-    def current(self, condition) -> DataFrame:
-        """The current rows that satisfy ``condition``.
-
-        ``condition`` must hold for all versions of a key alike (for example a
-        bound on a key column), so it is applied before resolving and can be
-        pushed down to the Parquet scans.
-        """
-        return self._resolve_latest(self.log().where(condition)).select(*self.schema.fieldNames())
-
-    def compact(self, through_batch: int) -> None:
-        """Fold every batch up to ``through_batch`` into a new base table.
-
-        For ``resolve="latest"`` the base keeps only the live rows per key;
-        for ``resolve="all"`` (merge on read) it keeps the log rows as they are,
-        or what ``fold`` makes of them when the merge can be applied early.
+        ``where`` may only test ``keys``, or whatever else is equal in all rows of a key; it
+        reaches the Parquet scan.
         """
-        covered = f"{through_batch:012d}"
-        base, previous = self._newest_base()
-        if base is not None and previous >= covered:
-            return
-        if self._segmented:
-            rows = self.store.read_batches(self.name, self._log_schema, after=previous).where(
-                F.col(BATCH_COLUMN) <= through_batch
-            )
-        else:
-            log = self.log().where(F.col(BATCH_COLUMN) <= through_batch)
-            rows = self._resolve_latest(log) if self.resolve == "latest" else self.fold(log)
-        self.store.replace(f"{self._base_prefix()}{covered}", rows)
-
-    def maybe_compact(self, batch_id: int) -> None:
-        """Compact after every ``compact_every``-th batch."""
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def foreach_batch(self):
-        """A ``foreachBatch`` function that appends each micro-batch."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.append(batch, batch_id)
-            self.maybe_compact(batch_id)
-
-        return write
+        rows = self.rows() if where is None else self.rows().where(where)
+        last = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
+        return rows.withColumn("_last", last).where(F.col(BATCH_COLUMN) == F.col("_last")).select(*self.schema.fieldNames())

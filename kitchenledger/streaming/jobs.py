@@ -9,6 +9,7 @@ folder that receives new files over time.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,11 +25,12 @@ from pyspark.sql.types import (
 
 from kitchenledger.functions.numeric import share_pct
 from kitchenledger.operators import cleaning, loyalty, pricing
+from kitchenledger.operators.fleet import has_pickup
 from kitchenledger.operators.sessions import order_sessions
 from kitchenledger.plans import inputs
 from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore, job_store
-from kitchenledger.streaming.changelog import BATCH_COLUMN, ChangelogTable
+from kitchenledger.streaming.changelog import BatchLog
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -88,9 +90,9 @@ def hourly_volume_stream(spark: SparkSession, source: str, store: TableStore, ma
         .agg(F.count("order_id").alias("item_count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_count")
     )
-    table = ChangelogTable(store, "hourly_volume", HOURLY, ["window_start"])
-    run_available(counts.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), store.path("_checkpoints/hourly"))
-    return table.latest()
+    table = BatchLog(store, "hourly_volume", HOURLY)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(table.append), store.path("_checkpoints/hourly"))
+    return table.newest("window_start")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +111,9 @@ def runner_success_stream(spark: SparkSession, source: str, store: TableStore, m
         .groupBy("runner_id")
         .agg(F.count(F.lit(1)).alias("assigned"), F.count_if(cleaning.is_delivered()).alias("delivered"))
     )
-    table = ChangelogTable(store, "runner_counts", RUNNER_COUNTS, ["runner_id"])
-    run_available(counts.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), store.path("_checkpoints/runners"))
-    return table.latest().select("runner_id", "assigned", "delivered", share_pct("delivered", "assigned").alias("success_pct"))
+    table = BatchLog(store, "runner_counts", RUNNER_COUNTS)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(table.append), store.path("_checkpoints/runners"))
+    return table.newest("runner_id").select("runner_id", "assigned", "delivered", share_pct("delivered", "assigned").alias("success_pct"))
 
 
 def stream_runner_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +130,9 @@ def loyalty_points_stream(
     """Point balances per customer, updated as purchases arrive (menu is a fixed lookup)."""
     purchases = read_stream(spark, source, schemas.PURCHASES, max_files_per_trigger)
     balances = loyalty.loyalty_points(purchases, menu)
-    table = ChangelogTable(store, "points", POINTS, ["customer_id"])
-    run_available(balances.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), store.path("_checkpoints/points"))
-    return table.latest()
+    table = BatchLog(store, "points", POINTS)
+    run_available(balances.writeStream.outputMode("update").foreachBatch(table.append), store.path("_checkpoints/points"))
+    return table.newest("customer_id")
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +161,9 @@ def daily_revenue_stream(
         .groupBy(F.to_date("order_time").alias("order_date"))
         .agg(F.sum("_price").alias("revenue"))
     )
-    table = ChangelogTable(store, "daily_revenue", DAILY_REVENUE, ["order_date"])
-    run_available(daily.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), store.path("_checkpoints/revenue"))
-    return table.latest()
+    table = BatchLog(store, "daily_revenue", DAILY_REVENUE)
+    run_available(daily.writeStream.outputMode("update").foreachBatch(table.append), store.path("_checkpoints/revenue"))
+    return table.newest("order_date")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,22 +193,12 @@ def current_ratings(log: DataFrame) -> DataFrame:
     return _batch_best(log).select("order_id", "rating")
 
 
-def _fold_ratings(log: DataFrame) -> DataFrame:
-    """One row per order, the best (rated_at, rating) so far, with its newest batch id."""
-    best = F.max(F.struct("rated_at", "rating"))
-    return log.groupBy("order_id").agg(best.alias("_b"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)).select(
-        "order_id", "_b.rated_at", "_b.rating", BATCH_COLUMN
-    )
-
-
 def _only_orders(df: DataFrame, touched: DataFrame) -> DataFrame:
     return df.join(touched, "order_id", "left_semi")
 
 
-def _rating_tables(store: TableStore) -> tuple[ChangelogTable, ChangelogTable]:
-    ratings = ChangelogTable(store, "ratings_log", RATING_LOG, ["order_id"], resolve="all", fold=_fold_ratings)
-    rejected = ChangelogTable(store, "rejected_ratings", REJECTED, ["order_id"], resolve="all")
-    return ratings, rejected
+def _rating_logs(store: TableStore) -> tuple[BatchLog, BatchLog]:
+    return BatchLog(store, "ratings_log", RATING_LOG), BatchLog(store, "rejected_ratings", REJECTED)
 
 
 def ratings_upsert_stream(
@@ -214,16 +206,14 @@ def ratings_upsert_stream(
 ) -> DataFrame:
     """Merge the ratings feed into a ratings table keyed by order, quarantining invalid rows."""
     feed = cleaning.classify_ratings(read_stream(spark, source, schemas.RATINGS, max_files_per_trigger), runs)
-    ratings, rejected = _rating_tables(store)
+    ratings, rejected = _rating_logs(store)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rejected.append(batch.where(F.col("reason").isNotNull()), batch_id)
         ratings.append(_batch_best(batch.where(F.col("reason").isNull())), batch_id)
-        ratings.maybe_compact(batch_id)
-        rejected.maybe_compact(batch_id)
 
     run_available(feed.writeStream.foreachBatch(merge), store.path("_checkpoints/ratings"))
-    return current_ratings(ratings.log())
+    return current_ratings(ratings.rows())
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,24 +246,21 @@ def delivery_report_stream(
     the rows of the newest batch that touched it.
     """
     feed = cleaning.classify_ratings(read_stream(spark, source, schemas.RATINGS, max_files_per_trigger), runs)
-    ratings, rejected = _rating_tables(store)
-    report = ChangelogTable(store, "report", REPORT, ["order_id"])
+    ratings, rejected = _rating_logs(store)
+    report = BatchLog(store, "report", REPORT)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rejected.append(batch.where(F.col("reason").isNotNull()), batch_id)
         best = _batch_best(batch.where(F.col("reason").isNull()))
         ratings.append(best, batch_id)
         touched = best.select("order_id").persist()
-        resolved = current_ratings(_only_orders(ratings.log(), touched))
+        resolved = current_ratings(_only_orders(ratings.rows(), touched))
         rows = pricing.delivery_report(_only_orders(lines, touched), _only_orders(runs, touched), resolved)
         report.append(rows, batch_id)
         touched.unpersist()
-        ratings.maybe_compact(batch_id)
-        rejected.maybe_compact(batch_id)
-        report.maybe_compact(batch_id)
 
     run_available(feed.writeStream.foreachBatch(upsert), store.path("_checkpoints/report"))
-    return report.latest()
+    return report.newest("order_id")
 
 
 def stream_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +311,6 @@ def order_sessions_stream(
     store: TableStore,
     gap_minutes: int = 30,
     max_files_per_trigger=None,
-    compact_every: int = 50,
 ) -> DataFrame:
     """Customer ordering sessions kept current as lines arrive.
 
@@ -341,10 +327,8 @@ def order_sessions_stream(
     lines = read_stream(spark, source, schemas.CUSTOMER_ORDERS, max_files_per_trigger).where(
         F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
     )
-    events = ChangelogTable(store, "events", EVENTS, ["customer_id"], resolve="all", compact_every=compact_every)
-    sessions = ChangelogTable(
-        store, "sessions", SESSION_LOG, ["customer_id", "session_start"], compact_every=compact_every
-    )
+    events = BatchLog(store, "events", EVENTS)
+    sessions = BatchLog(store, "sessions", SESSION_LOG)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = batch.select("customer_id", "order_time", "order_id").persist()
@@ -355,8 +339,11 @@ def order_sessions_stream(
             return
         # Sessions that could touch the batch's times, located by literal bounds first.
         stored = (
-            sessions.current(
-                (F.col("session_end") >= F.lit(window[0])) & (F.col("session_start") <= F.lit(window[1]) + gap)
+            sessions.newest(
+                "customer_id",
+                "session_start",
+                # the end only moves forward from one stored row of a session to the next
+                where=(F.col("session_end") >= F.lit(window[0])) & (F.col("session_start") <= F.lit(window[1]) + gap),
             )
             .join(new.select("customer_id").distinct(), "customer_id", "left_semi")
             .where(F.col("live"))
@@ -364,7 +351,7 @@ def order_sessions_stream(
         ranges = _touched_ranges(new, stored, gap).persist()
         low, high = ranges.agg(F.min("range_lo"), F.max("range_hi")).first()
         history = (
-            events.log()
+            events.rows()
             .where(F.col("order_time").between(F.lit(low), F.lit(high)))
             .join(ranges, "customer_id", "inner")
             .where(F.col("order_time").between(F.col("range_lo"), F.col("range_hi")))
@@ -379,13 +366,11 @@ def order_sessions_stream(
             .withColumn("live", F.lit(False))
         )
         sessions.append(fresh.unionByName(replaced), batch_id)
-        events.maybe_compact(batch_id)
-        sessions.maybe_compact(batch_id)
         ranges.unpersist()
         new.unpersist()
 
     run_available(lines.writeStream.foreachBatch(update), store.path("_checkpoints/sessions"))
-    return sessions.latest().where(F.col("live")).select(*SESSIONS.fieldNames())
+    return sessions.newest("customer_id", "session_start").where(F.col("live")).select(*SESSIONS.fieldNames())
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,6 +378,119 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_sessions_stream(spark, stream_source(data_dir, "customer_orders"), store)
 
 
+# -- two streams in one state ---------------------------------------------------
+
+ORDER_STATUS = _schema(
+    ("order_id", LongType()),
+    ("item_count", LongType()),
+    ("ordered_at", TimestampNTZType()),
+    ("runner_id", LongType()),
+    ("status", schemas.StringType()),
+)
+
+
+def order_status_stream(
+    spark: SparkSession, lines_source: str, runs_source: str, store: TableStore, max_files_per_trigger=None
+) -> DataFrame:
+    """Live order board: one row per order with its size, first order time, courier and status.
+
+    Order lines and courier records feed one running total per order, so it does not matter
+    which comes first or how many days lie between them.  The state keeps one small row per
+    order; no watermark drops any.
+    """
+    lines = read_stream(spark, lines_source, schemas.CUSTOMER_ORDERS, max_files_per_trigger)
+    runs = cleaning.type_deliveries(read_stream(spark, runs_source, schemas.RUNNER_ORDERS, max_files_per_trigger))
+    seen = lines.select("order_id", F.lit(1).alias("line"), "order_time").unionByName(
+        runs.select("order_id", "runner_id", cleaning.is_delivered().alias("delivered")), allowMissingColumns=True
+    )
+    delivered = F.max("delivered")
+    status = F.when(delivered, "delivered").when(~delivered, "not_delivered").otherwise("waiting")
+    board = seen.groupBy("order_id").agg(
+        F.count("line").alias("item_count"),
+        F.min("order_time").alias("ordered_at"),
+        F.max("runner_id").alias("runner_id"),
+        status.alias("status"),
+    )
+    log = BatchLog(store, "order_status", ORDER_STATUS)
+    run_available(board.writeStream.outputMode("update").foreachBatch(log.append), store.path("_checkpoints/order_status"))
+    return log.newest("order_id")
+
+
+def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = job_store(spark, "stream_order_status", data_dir)
+    return order_status_stream(
+        spark, stream_source(data_dir, "customer_orders"), stream_source(data_dir, "runner_orders"), store
+    )
+
+
+LATE_ORDERS = _schema(("order_id", LongType()), ("ordered_at", TimestampNTZType()))
+ORDER_TIMES = "ordered_us long, pickup_us long"
+
+
+def _late_order(limit_us: int):
+    """Per-order state function: earliest order time and pickup, given up once the limit has passed."""
+
+    def update(key, batches, state):
+        ordered, pickup = state.get if state.exists else (None, None)
+        if state.hasTimedOut:
+            state.remove()
+            if ordered is not None and (pickup is None or abs(pickup - ordered) > limit_us):
+                yield pd.DataFrame({"order_id": [key[0]], "ordered_us": [ordered]})
+            return
+        for rows in batches:
+            first, run = rows["ordered_us"].min(), rows["pickup_us"].min()
+            ordered = ordered if pd.isna(first) else int(first) if ordered is None else min(ordered, int(first))
+            pickup = pickup if pd.isna(run) else int(run)
+        state.update((ordered, pickup))
+        due = (pickup if ordered is None else ordered) + limit_us
+        # a moment that the watermark has already reached is due at once
+        state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs() + 1))
+
+    return update
+
+
+def late_orders_stream(
+    spark: SparkSession,
+    lines_source: str,
+    runs_source: str,
+    store: TableStore,
+    limit_minutes: int = 60,
+    delay: str = "10 days",
+    max_files_per_trigger=None,
+) -> DataFrame:
+    """Orders without a pickup within ``limit_minutes`` of their first line, each reported once.
+
+    An order is judged when the watermark passes its limit: the latest time that both
+    streams have reached, less ``delay``.  Then its state is dropped, so the state holds
+    only orders of the last days.  Rows that arrive later than ``delay`` are not seen.
+    After a restart the watermark moves on once both streams have brought new rows.
+    Reported orders go through Spark's exactly-once file sink, so a restart neither loses nor repeats one.
+    """
+    lines = read_stream(spark, lines_source, schemas.CUSTOMER_ORDERS, max_files_per_trigger)
+    runs = cleaning.type_deliveries(read_stream(spark, runs_source, schemas.RUNNER_ORDERS, max_files_per_trigger))
+
+    no_time = F.lit(None).cast("bigint")
+    ordered = lines.select("order_id", F.col("order_time").cast("timestamp").alias("at")).withWatermark("at", delay)
+    picked_up = runs.where(has_pickup()).select("order_id", F.col("pickup_time").cast("timestamp").alias("at")).withWatermark("at", delay)
+    events = ordered.select("order_id", "at", F.unix_micros("at").alias("ordered_us"), no_time.alias("pickup_us")).unionByName(
+        picked_up.select("order_id", "at", no_time.alias("ordered_us"), F.unix_micros("at").alias("pickup_us"))
+    )
+    late = events.groupBy("order_id").applyInPandasWithState(
+        _late_order(limit_minutes * 60_000_000), "order_id long, ordered_us long", ORDER_TIMES, "append", "EventTimeTimeout"
+    )
+    found = late.select("order_id", F.timestamp_micros("ordered_us").cast("timestamp_ntz").alias("ordered_at"))
+    sink = store.path("late_orders")
+    run_available(found.writeStream.format("parquet").option("path", sink), store.path("_checkpoints/late_orders"))
+    return spark.read.schema(LATE_ORDERS).parquet(sink)
+
+
+def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = job_store(spark, "stream_late_orders", data_dir)
+    return late_orders_stream(
+        spark, stream_source(data_dir, "customer_orders"), stream_source(data_dir, "runner_orders"), store
+    )
+
+
 # Expected-result SQL (DuckDB dialect) for the final state of each stream, over the
 # raw tables; the streams must end where the batch answers are.
 
@@ -405,3 +503,17 @@ DAILY_REVENUE_SQL = f"""WITH {cleaning.DELIVERY_TABLES_SQL}
 SELECT CAST(order_time AS DATE) AS order_date,
   CAST(sum(CASE WHEN pizza_id = 1 THEN 12 WHEN pizza_id = 2 THEN 10 END) AS BIGINT) AS revenue
 FROM lines WHERE order_id IN (SELECT order_id FROM delivered) AND pizza_id IN (1, 2) GROUP BY 1"""
+
+ORDER_STATUS_SQL = f"""WITH {cleaning.DELIVERY_TABLES_SQL},
+o AS (SELECT order_id, count(*) AS n, min(order_time) AS t FROM lines GROUP BY order_id)
+SELECT coalesce(o.order_id, r.order_id) AS order_id, coalesce(o.n, 0) AS item_count, o.t AS ordered_at, r.runner_id,
+  CASE WHEN r.order_id IS NULL THEN 'waiting' WHEN r.distance IS NOT NULL AND r.distance <> 0 THEN 'delivered' ELSE 'not_delivered' END AS status
+FROM o FULL JOIN runs r ON o.order_id = r.order_id"""
+
+LATE_ORDERS_SQL = f"""WITH {cleaning.DELIVERY_TABLES_SQL},
+o AS (SELECT order_id, min(order_time) AS ordered_at FROM lines GROUP BY order_id),
+picked AS (SELECT order_id, pickup_time FROM runs WHERE pickup_time <> TIMESTAMP '1900-01-01'),
+cut AS (SELECT CASE WHEN (SELECT max(order_time) FROM lines) < (SELECT max(pickup_time) FROM picked)
+               THEN (SELECT max(order_time) FROM lines) ELSE (SELECT max(pickup_time) FROM picked) END - INTERVAL 10 DAY AS at)
+SELECT o.order_id, o.ordered_at FROM o, cut WHERE o.ordered_at + INTERVAL 60 MINUTE < cut.at AND NOT EXISTS (
+  SELECT 1 FROM picked p WHERE p.order_id = o.order_id AND p.pickup_time BETWEEN o.ordered_at - INTERVAL 60 MINUTE AND o.ordered_at + INTERVAL 60 MINUTE)"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from kitchenledger.plans import preparation, reports
-from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore
+from kitchenledger.streaming.changelog import BatchLog
+from kitchenledger.streaming.jobs import RATING_LOG, current_ratings
 from tests.sqlcheck import duckdb_rows
 
 
@@ -37,19 +40,31 @@ def test_batches_are_appended_once(spark):
     assert store.read_batches("b", "id long").count() == 5
 
 
-def test_append_rating_batches_is_restart_safe(spark, sf_tiny):
+def test_append_rating_batches_resumes_after_a_stop(spark, sf_tiny, monkeypatch):
     store = fresh_store(spark)
-    feed = spark.read.schema(schemas.RATINGS).parquet(f"{sf_tiny}/ratings.parquet")
-    # A first run that stopped after the earliest dates: append only those.
-    first_days = feed.select(F.min(F.to_date("rated_at"))).first()[0]
-    early = feed.where(F.to_date("rated_at") == F.lit(first_days)).where(F.col("rating").between(1, 5))
-    store.append_partitions(
-        preparation.RATING_BATCHES,
-        early.withColumn(preparation.BATCH_COLUMN, F.date_format(F.to_date("rated_at"), "yyyy-MM-dd")),
-        preparation.BATCH_COLUMN,
-    )
-    once = preparation.append_rating_batches(spark, sf_tiny, days_per_write=40, store=store)
-    twice = preparation.append_rating_batches(spark, sf_tiny, days_per_write=40, store=store)
+    append, written = store.append_batch, []
+
+    def stopping(name, batch, df):
+        if len(written) >= 20:
+            raise RuntimeError("stopped half way")
+        written.append(batch)
+        return append(name, batch, df)
+
+    monkeypatch.setattr(store, "append_batch", stopping)
+    with pytest.raises(RuntimeError, match="half way"):
+        preparation.append_rating_batches(spark, sf_tiny, store=store)
+    kept = set(store.committed_batches(preparation.RATING_BATCHES))
+    assert kept == set(written) and kept
+
+    resumed = []
+    monkeypatch.setattr(store, "append_batch", lambda name, batch, df: resumed.append(batch) or append(name, batch, df))
+    once = preparation.append_rating_batches(spark, sf_tiny, store=store)
+    assert not kept & set(resumed)
+    in_order = sorted(kept | set(resumed))
+    assert set(in_order[:16]) <= kept  # neighbouring dates are appended eight at a time, earliest first
+    done = len(resumed)
+    twice = preparation.append_rating_batches(spark, sf_tiny, store=store)
+    assert len(resumed) == done
     _, expected = duckdb_rows(preparation.APPENDED_RATINGS_SQL, sf_tiny)
     assert sorted(map(tuple, once.collect())) == sorted(expected)
     assert sorted(map(tuple, twice.collect())) == sorted(expected)
@@ -81,57 +96,26 @@ def test_extend_recipes_adds_one_product(spark, sf_tiny):
     assert extended.where(F.col("pizza_id") == new_id).count() == toppings
 
 
-def test_changelog_compaction_keeps_the_current_rows(spark):
-    from kitchenledger.streaming.changelog import ChangelogTable
-
-    schema = "k long, v long"
-    table = ChangelogTable(fresh_store(spark), "t", spark.createDataFrame([], schema).schema, ["k"], compact_every=2)
-    write = table.foreach_batch()
-    batches = [
-        [(1, 10), (2, 20)],
-        [(1, 11)],
-        [(3, 30)],
-        [(2, 21), (3, 31)],
-        [(4, 40)],
-    ]
+def test_newest_rows_of_a_batch_log(spark):
+    schema = spark.createDataFrame([], "k long, v long").schema
+    log = BatchLog(fresh_store(spark), "t", schema)
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (3, 31), (3, 32)]]
     for batch_id, rows in enumerate(batches):
-        write(spark.createDataFrame(rows, schema), batch_id)
-    write(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch changes nothing
-    assert sorted(map(tuple, table.latest().collect())) == [(1, 11), (2, 21), (3, 31), (4, 40)]
-    assert table._newest_base()[1] == f"{4:012d}"
-
-
-def test_rating_log_folds_to_the_best_rating(spark):
-    import datetime as dt
+        log.append(spark.createDataFrame(rows, schema), batch_id)
+    log.append(spark.createDataFrame([(9, 9)], schema), 3)  # a replayed batch changes nothing
+    assert sorted(map(tuple, log.newest("k").collect())) == [(1, 11), (2, 21), (3, 31), (3, 32)]
+    assert sorted(map(tuple, log.newest("k", where=F.col("k") < 3).collect())) == [(1, 11), (2, 21)]
+    assert log.rows().count() == 7
 
-    from kitchenledger.streaming.changelog import ChangelogTable
-    from kitchenledger.streaming.jobs import RATING_LOG, _fold_ratings, current_ratings
 
+def test_latest_then_highest_rating_wins(spark):
     T = dt.datetime
-    log = ChangelogTable(fresh_store(spark), "r", RATING_LOG, ["order_id"], resolve="all", compact_every=2, fold=_fold_ratings)
-    write = log.foreach_batch()
-    batches = [
-        [(1, T(2024, 1, 2), 3), (2, T(2024, 1, 1), 5)],
-        [(1, T(2024, 1, 1), 5)],  # older, loses
-        [(2, T(2024, 1, 1), 4), (3, T(2024, 1, 3), 1)],  # same time, lower rating, loses
-        [(3, T(2024, 1, 4), 2)],
+    log = [
+        (1, T(2024, 1, 2), 3),
+        (1, T(2024, 1, 1), 5),  # older, loses
+        (2, T(2024, 1, 1), 5),
+        (2, T(2024, 1, 1), 4),  # same time, lower rating, loses
+        (3, T(2024, 1, 3), 1),
+        (3, T(2024, 1, 4), 2),
     ]
-    for batch_id, rows in enumerate(batches):
-        write(spark.createDataFrame(rows, RATING_LOG), batch_id)
-    assert sorted(map(tuple, current_ratings(log.log()).collect())) == [(1, 3), (2, 5), (3, 2)]
-    assert log.log().count() == 4  # base of three orders plus the last batch
-
-
-def test_append_only_log_compacts_into_segments(spark):
-    from kitchenledger.streaming.changelog import ChangelogTable
-
-    schema = spark.createDataFrame([], "k long, v long").schema
-    log = ChangelogTable(fresh_store(spark), "events", schema, ["k"], resolve="all", compact_every=2)
-    write = log.foreach_batch()
-    for batch_id in range(6):
-        write(spark.createDataFrame([(batch_id, batch_id), (batch_id, batch_id + 10)], schema), batch_id)
-    write(spark.createDataFrame([(2, 2), (2, 12)], schema), 2)  # a replayed batch changes nothing
-    segments = [covered for _, covered in log._committed_bases()]
-    assert segments == [f"{2:012d}", f"{4:012d}"]
-    rows = sorted((r.k, r.v) for r in log.log().collect())
-    assert rows == sorted([(b, b) for b in range(6)] + [(b, b + 10) for b in range(6)])
+    assert sorted(map(tuple, current_ratings(spark.createDataFrame(log, RATING_LOG)).collect())) == [(1, 3), (2, 5), (3, 2)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -15,7 +16,7 @@ from kitchenledger.plans import inputs
 from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore
 from kitchenledger.streaming import jobs
-from tests.sqlcheck import duckdb_rows, normalised
+from tests.sqlcheck import assert_same_rows, duckdb_rows, normalised
 
 
 def land_in_parts(df, folder: str, parts: int) -> list[str]:
@@ -136,8 +137,6 @@ def test_order_sessions_batch_and_stream(spark, sf_tiny, landing):
 
 
 def test_sessions_split_and_merge_on_gaps(spark):
-    import datetime as dt
-
     T = dt.datetime
     rows = [
         (1, 10, 1, None, None, T(2024, 1, 1, 23, 50)),
@@ -157,8 +156,6 @@ def test_sessions_split_and_merge_on_gaps(spark):
 
 
 def test_late_lines_merge_sessions_across_batches(spark):
-    import datetime as dt
-
     T = dt.datetime
     # Made-up order lines, one file per arrival; later files hold late lines.
     arrivals = [
@@ -179,7 +176,7 @@ def test_late_lines_merge_sessions_across_batches(spark):
         staged = os.path.join(root, f"staged-{i}")
         spark.createDataFrame(rows, schemas.CUSTOMER_ORDERS).coalesce(1).write.parquet(staged)
         publish([staged], target)
-        result = jobs.order_sessions_stream(spark, target, s, max_files_per_trigger=1, compact_every=2)
+        result = jobs.order_sessions_stream(spark, target, s, max_files_per_trigger=1)
         expected = order_sessions(spark.createDataFrame(everything, schemas.CUSTOMER_ORDERS))
         same(result, expected)
     final = sorted(tuple(r) for r in result.collect())
@@ -188,3 +185,59 @@ def test_late_lines_merge_sessions_across_batches(spark):
         (10, T(2024, 1, 1, 10, 0), T(2024, 1, 1, 12, 10), 5, 5),
         (20, T(2024, 1, 1, 11, 35), T(2024, 1, 1, 12, 30), 2, 3),
     ]
+
+
+def test_order_status_whichever_stream_comes_first(spark, sf_tiny, landing):
+    lines, lines_in = landing("customer_orders", schemas.CUSTOMER_ORDERS)
+    runs, runs_in = landing("runner_orders", schemas.RUNNER_ORDERS)
+    s = store(spark)
+    publish(lines[:1], lines_in)
+    publish(runs[:3], runs_in)
+    jobs.order_status_stream(spark, lines_in, runs_in, s, max_files_per_trigger=1)
+    publish(lines[1:], lines_in)
+    publish(runs[3:], runs_in)
+    result = jobs.order_status_stream(spark, lines_in, runs_in, s, max_files_per_trigger=1)
+    _, expected = duckdb_rows(jobs.ORDER_STATUS_SQL, sf_tiny)
+    assert normalised(map(tuple, result.collect())) == normalised(expected)
+
+
+def test_late_orders_are_reported_once_across_restarts(spark, tmp_path):
+    T = dt.datetime
+
+    def land(name, rows, schema, number):
+        staged = str(tmp_path / f"{name}-{number}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+        (tmp_path / name).mkdir(exist_ok=True)
+        publish([staged], str(tmp_path / name))
+
+    def line(order, time):
+        return (order, 10, 1, None, None, time)
+
+    def run(order, pickup):
+        return (order, 1, pickup, "5 km", "10 mins", None)
+
+    s = store(spark)
+    lines_in, runs_in = str(tmp_path / "lines"), str(tmp_path / "runs")
+    # Made-up orders: 1 in time to the second, 2 a second late, 3 cancelled, 4 never handed over, 5 picked up before the clock of the till
+    day = [line(n, T(2024, 1, 1, 10, 0, n)) for n in range(1, 6)] + [line(1, T(2024, 1, 1, 10, 0, 30))]
+    land("lines", day, schemas.CUSTOMER_ORDERS, 1)
+    land("runs", [run(1, "2024-01-01 11:00:01"), run(2, "2024-01-01 11:00:03"), run(3, "null")], schemas.RUNNER_ORDERS, 1)
+    assert jobs.late_orders_stream(spark, lines_in, runs_in, s).count() == 0
+    land("runs", [run(5, "2024-01-01 09:00:05"), run(8, "2024-01-20 10:00:00")], schemas.RUNNER_ORDERS, 2)
+    assert jobs.late_orders_stream(spark, lines_in, runs_in, s).count() == 0  # no later order line yet
+    land("lines", [line(9, T(2024, 1, 20, 9, 0))], schemas.CUSTOMER_ORDERS, 2)
+    land("runs", [run(7, "2024-01-20 10:30:00")], schemas.RUNNER_ORDERS, 4)
+    late = [(2, T(2024, 1, 1, 10, 0, 2)), (3, T(2024, 1, 1, 10, 0, 3)), (4, T(2024, 1, 1, 10, 0, 4))]
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.late_orders_stream(spark, lines_in, runs_in, s).collect())) == late
+    land("lines", [line(10, T(2024, 2, 20, 9, 0))], schemas.CUSTOMER_ORDERS, 3)
+    land("runs", [run(10, "2024-02-20 09:10:00")], schemas.RUNNER_ORDERS, 3)
+    late += [(9, T(2024, 1, 20, 9, 0))]
+    assert sorted(map(tuple, jobs.late_orders_stream(spark, lines_in, runs_in, s).collect())) == late
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_two_stream_jobs_match_sql(spark, sf_small, folder):
+    data = os.path.join(os.path.dirname(sf_small), folder)
+    for job, sql in [(jobs.stream_order_status, jobs.ORDER_STATUS_SQL), (jobs.stream_late_orders, jobs.LATE_ORDERS_SQL)]:
+        assert_same_rows(job(spark, data), sql, data)
