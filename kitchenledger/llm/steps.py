@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,17 +14,10 @@ from kitchenledger.sources.store import shared_root
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the session's checkpoint folder, so that later steps survive lost executors.
-
-    Spark deletes shuffle files once the JVM has collected the tables they belong to.
-    A job of many short steps hardly fills the heap, so the collection is asked for here.
-    """
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    stored = rows.checkpoint()
-    spark.sparkContext._jvm.System.gc()
-    return stored
+    """``rows`` written as Parquet to the session's shared folder and read back, so that later steps survive lost executors."""
+    path = f"{shared_root(rows.sparkSession)}/steps/{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, value: str, limit: int) -> Iterator[pa.Table]:
