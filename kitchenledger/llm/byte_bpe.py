@@ -7,16 +7,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from kitchenledger.llm.words import text_slices
+from kitchenledger.llm.words import character_classes, text_slices
 from kitchenledger.sources.tables import table_path
 
 #: Pieces whose ids a task remembers before it starts afresh.
@@ -32,22 +30,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-@lru_cache(1)
 def split_pattern() -> str:
-    r"""``SPLIT`` with its character classes spelt out as ranges.
-
-    Libraries follow different versions of Unicode, so letters, digits and white space are
-    taken from the tokenizer library itself: it passes on only what a pattern matches.
-    """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    single = {bytes([b]): b for b in range(256)}
-    ranges = {}
-    for name in (r"\p{L}", r"\p{N}", r"\s"):
-        matcher = tiktoken.Encoding(name, pat_str=name + "+", mergeable_ranks=single, special_tokens={})
-        points = np.unique(np.frombuffer(bytes(matcher.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4"))
-        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-        ranges[name] = "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
-    letters, digits, white = ranges.values()
+    """``SPLIT`` with its character classes spelt out as the tokenizer library knows them."""
+    letters, digits, white = character_classes()
     return (
         rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{white}{letters}{digits}]+"
         rf"|[{white}]+(?![^{white}])|[{white}]+"

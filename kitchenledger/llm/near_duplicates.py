@@ -205,7 +205,8 @@ def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> Da
 
     A large band is cut into blocks, and every two blocks meet in one group, so no
     task holds a whole band.  Within a group, signatures rule most pairs out, and the
-    rest are compared exactly there; only links leave.
+    rest are compared exactly there.  Texts that a link has joined are not compared
+    again, and only links that join two classes leave: fewer than there are texts.
     """
     blocks = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     own = F.pmod(F.xxhash64("text_id"), "blocks")
@@ -219,7 +220,7 @@ def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> Da
         for block in whole_groups(batches, "key", "text", SLICE_BYTES):
             hashes = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
             keys, sides = block["key"].to_numpy(), block["side"].to_numpy()
-            roots = block["root"].to_numpy()
+            roots = block["root"].to_numpy().copy()
             parts = shingles(block["text"].combine_chunks())
             begins = np.searchsorted(parts[0], np.arange(len(keys) + 1))
             left, right = [], []
@@ -229,8 +230,10 @@ def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> Da
                 rest = rest[(hashes[rest] == hashes[row]).mean(axis=1) >= SIMILARITY - SLACK]
                 if len(rest):
                     near = rest[overlaps(parts, begins, row, rest) >= SIMILARITY]
-                    left += [row] * len(near)
-                    right += near.tolist()
+                    classes, first = np.unique(roots[near], return_index=True)
+                    left += [row] * len(first)
+                    right += near[first].tolist()
+                    roots[np.isin(roots, classes)] = roots[row]
             ids = block["text_id"].combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(side, pa.int64())) for side in (left, right)], ["a", "b"])
 

@@ -18,11 +18,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from kitchenledger.llm.bpe import byte_letters
 from kitchenledger.llm.byte_bpe import SPLIT, joined_tokens, token_bytes
 from kitchenledger.llm.steps import saved
-from kitchenledger.llm.words import text_slices
+from kitchenledger.llm.words import slices, text_slices
 from kitchenledger.sources.tables import table_path
 
 #: Id pairs whose counts every task holds in memory; rarer pairs are counted by a join.
 COMMON_PAIRS = 500_000
+#: Links looked up at once.
+SLICE_LINKS = 1 << 18
 
 
 def byte_level_ranks(path: str) -> dict[bytes, int]:
@@ -218,16 +220,18 @@ def score_links(aligned: DataFrame, counts: DataFrame, key: str, common_pairs: i
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counted, best = shared.value
-        for batch in batches:
-            a, b = (batch[side].flatten().to_numpy().astype(np.int64) for side in ("linked_a", "linked_b"))
-            starts = np.concatenate([[0], np.cumsum(batch["linked_a"].value_lengths().to_numpy())])
-            pairs = a << 32 | b
-            at = np.searchsorted(known[:-1], pairs)
-            hit = known[at] == pairs
-            best_of, count_of, missed = (np.concatenate([[0], np.cumsum(x)])[starts] for x in (best[at] * hit, counted[at] * hit, ~hit))
-            rare = pa.ListArray.from_arrays(pa.array(missed, pa.int32()), pa.array(pairs[~hit]))
-            columns = [pa.array(np.diff(starts)), pa.array(np.diff(best_of)), pa.array(np.diff(count_of)), rare]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *columns], [*names, *results.fieldNames()])
+        for whole in batches:
+            for start, end in slices(whole["linked_a"].value_lengths().to_numpy(), SLICE_LINKS):
+                batch = whole.slice(start, end - start)
+                a, b = (batch[side].flatten().to_numpy().astype(np.int64) for side in ("linked_a", "linked_b"))
+                starts = np.concatenate([[0], np.cumsum(batch["linked_a"].value_lengths().to_numpy())])
+                pairs = a << 32 | b
+                at = np.searchsorted(known[:-1], pairs)
+                hit = known[at] == pairs
+                best_of, count_of, missed = (np.concatenate([[0], np.cumsum(x)])[starts] for x in (best[at] * hit, counted[at] * hit, ~hit))
+                rare = pa.ListArray.from_arrays(pa.array(missed, pa.int32()), pa.array(pairs[~hit]))
+                columns = [pa.array(np.diff(starts)), pa.array(np.diff(best_of)), pa.array(np.diff(count_of)), rare]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, names), *columns], [*names, *results.fieldNames()])
 
     found = aligned.select(*names, "linked_a", "linked_b").mapInArrow(look_up, StructType([*kept.schema.fields, *results.fields]))
     pair = F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long"))

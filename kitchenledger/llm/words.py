@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -19,7 +21,11 @@ SLICE_BYTES = 1 << 20
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` that hold about ``limit`` bytes each and at least one row."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    return slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), limit)
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose ``sizes`` add up to about ``limit``, with at least one row each."""
     start, total = 0, 0
     for row, size in enumerate(sizes):
         if row > start and total + size > limit:
@@ -76,3 +82,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(_IS_WORD[data], prepend=False))
     first, after = edges[::2], edges[1::2]  # every text ends in a line break, so runs are closed
     return range_hashes(prefix_hashes(data), first, after), np.searchsorted(first, begins)
+
+
+@lru_cache(1)
+def character_classes() -> list[str]:
+    r"""The letters, digits and white space of a tokenizer library, as ranges for a character class.
+
+    Libraries follow different versions of Unicode, so ``\p{L}``, ``\p{N}`` and ``\s`` are
+    looked up in the tokenizer library itself: it passes on only what a pattern matches.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([b]): b for b in range(256)}
+    classes = []
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        matcher = tiktoken.Encoding(name, pat_str=name + "+", mergeable_ranks=single, special_tokens={})
+        points = np.unique(np.frombuffer(bytes(matcher.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4"))
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        classes.append("".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs))
+    return classes
