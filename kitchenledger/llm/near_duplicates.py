@@ -128,13 +128,14 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``text_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``class_id``, ``text_id`` and ``class_text_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Texts whose five-word shingles, counted with repeats, overlap by 0.8 or more of
     their union are linked; linked texts form a class, named by its smallest
     ``doc_id``.  Equal texts, told by a 64-bit hash, are one text and always share a class.  Texts without a
     word are linked to equal texts only, and NULL texts to none: their class is
-    their own ``doc_id`` and their ``text_id`` is NULL.
+    their own ``doc_id`` and their ``text_id`` is NULL.  ``class_text_id`` tells classes apart
+    even where different texts share a ``doc_id``.
 
     Candidates share a band of their signatures.  Each text is compared with one other
     text first, then with another one, as long as that joins many classes, so a large
@@ -159,6 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = worded.select("text_id", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     banded = saved(banded.join(shared, "band"))
+    keyed = candidate_texts(keyed, texts, banded)
     pairs = closest(banded.where("text_id <> first").select("text_id", F.col("first").alias("head")))
     roots = components(verified(pairs, worded, keyed))
 
@@ -178,8 +180,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     named = texts.join(roots, F.col("text_id") == F.col("member"), "left").select("text_id", "doc_id", F.coalesce("root", "text_id").alias("root"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    classes = named.join(names, "root").select("text_id", "class_id")
-    return signed.select("doc_id", "text_id").join(classes, "text_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text_id")
+    classes = named.join(names, "root").select("text_id", "class_id", F.col("root").alias("class_text_id"))
+    found = signed.select("doc_id", "text_id").join(classes, "text_id", "left")
+    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text_id", "class_text_id")
+
+
+def candidate_texts(keyed: DataFrame, texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """One copy of each text that shares a band with another one, stored for all comparisons.
+
+    The copy is the one with the smallest id, so that a large group of equal texts doesn't
+    meet in one task.  This is the only step that moves texts that may have no partner.
+    """
+    wanted = texts.select("text_id", "doc_id").join(banded.select("text_id").distinct(), "text_id", "left_semi")
+    same = (keyed["text_id"] == wanted["text_id"]) & keyed["doc_id"].eqNullSafe(wanted["doc_id"])
+    # a merge join at every size: the ids grow with the corpus
+    return saved(keyed.join(wanted.hint("merge"), same, "left_semi").select("text_id", "text").dropDuplicates(["text_id"]))
 
 
 def closest(heads: DataFrame) -> DataFrame:
@@ -213,7 +228,7 @@ def remaining_links(apart: DataFrame, worded: DataFrame, keyed: DataFrame) -> Da
     cut = apart.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     key = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("key")
     met = cut.select(key, "text_id", "root", F.when(F.col("own") != F.col("other"), F.col("own")).otherwise(-1).alias("side"))
-    texts = keyed.join(apart.select("text_id").distinct(), "text_id", "left_semi").select("text_id", "text").dropDuplicates(["text_id"])
+    texts = keyed.join(apart.select("text_id").distinct(), "text_id", "left_semi")
     rows = met.join(texts.join(worded, "text_id"), "text_id").select("key", "text_id", "root", "side", "signature", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,12 +289,11 @@ def verified(pairs: DataFrame, worded: DataFrame, keyed: DataFrame) -> DataFrame
     both = beside(beside(pairs.distinct(), "b", worded, "signature", "right"), "a", worded, "signature", "left")
     close = saved(both.select("a", "b", "left", "right").mapInArrow(likely, "a long, b long"))
     ids = close.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    # equal texts have one id; any copy of the text will do
-    texts = keyed.join(ids, "text_id", "left_semi").dropDuplicates(["text_id"])
+    texts = keyed.join(ids, "text_id", "left_semi")
     full = beside(beside(close, "b", texts, "text", "right"), "a", texts, "text", "left")
     return full.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
 def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
-    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text"))
+    return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")).drop("class_text_id")

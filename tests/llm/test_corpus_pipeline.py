@@ -6,6 +6,7 @@ import json
 
 import corpus_pipeline
 from kitchenledger.llm import bpe, mixing
+from tests.llm.test_text_operators import prose
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -20,3 +21,35 @@ def test_tokens_can_be_sorted_into_the_order_of_the_mix(spark, tmp_path, monkeyp
     corpus_pipeline.mix(spark, docs, "").write.option("maxRecordsPerFile", 50).parquet(f"{tmp_path}/mixed")
     tokens = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
     assert [r["doc_id"] for r in tokens.orderBy("position").collect()] == [r["doc_id"] for r in mixed]
+
+
+def test_one_row_of_each_class_stays(spark):
+    base = prose(4, 120)
+    rows = [
+        (3, "a", base),
+        (1, "a", base.replace(" ", "  ", 1)),  # nearly the same text: its class keeps the smaller id
+        (1, "b", prose(9, 100)),  # another text with the same id
+        (5, "c", prose(8, 100)),
+        (5, "c", prose(8, 100)),  # a repeated row
+        (6, None, None),
+        (7, None, None),
+        (None, "d", prose(7, 100)),
+    ]
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [*rows[1:4], *rows[5:]]))
+
+
+def test_toxic_documents_leave_and_clean_ones_stay(spark, tmp_path):
+    # made-up texts in which one invented word marks the toxic ones
+    rows = [(i, "s", prose(i, 40) + (" vilebeast " if i % 3 == 0 else " ") + prose(i + 500, 20)) for i in range(400)]
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.remove_toxic(spark, spark.createDataFrame([*rows, (900, "s", None)], SCHEMA), str(tmp_path)).collect()}
+    clean = {i for i in range(400) if i % 3}
+    assert len(clean - kept) <= 5 and len(kept - clean - {900}) <= 5
+
+
+def test_secrets_are_redacted_and_all_documents_stay(spark):
+    # a made-up password
+    docs = spark.createDataFrame([(1, "s", "password = abcdefghijkl123 end"), (2, "s", "plain"), (3, None, None)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()}
+    assert len(found) == 3 and found[2] == "plain" and "abcdefghijkl123" not in found[1]
