@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from kitchenledger.llm.vectors import matrix, nearest_first, usable
+from kitchenledger.llm.vectors import matrix, nearest_first, usable, without_repeats
 from kitchenledger.sources.tables import table_path
 
 TREES = 8
@@ -111,6 +111,7 @@ def plant(sample: np.ndarray, reach: float, trees: int, leaf_rows: int) -> Fores
 
 def best_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, top: int) -> list[np.ndarray]:
     """The ``top`` largest inner products of each query within one block: query ids, row ids and scores."""
+    ids, rows = without_repeats(ids, rows)
     out: list[list[np.ndarray]] = [[], [], []]
     rough = queries @ rows.T
     for query_id, query, row in zip(query_ids, queries, rough, strict=True):

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.llm.vectors import matrix, nearest_first, usable
+from kitchenledger.llm.vectors import matrix, nearest_first, usable, without_repeats
 from kitchenledger.sources.tables import table_path
 
 #: Segments per vector at each step, from coarse to fine.
@@ -31,43 +31,45 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def best_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, top: int) -> tuple[list, list, list]:
+def best_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, top: int) -> list[np.ndarray]:
     """The exact ``top`` products of each query within one block: query ids, row ids and scores."""
+    ids, rows = without_repeats(ids, rows)
     levels = [(segment_statistics(rows, n), segment_statistics(queries, n)) for n in RESOLUTIONS]
     slack = 1e-9 * (1 + np.sqrt((rows**2).sum(axis=1).max() * (queries**2).sum(axis=1).max()))
     exact = np.abs(rows).max() * np.abs(queries).max() * rows.shape[1] < 2.0**53
-    found: tuple[list, list, list] = ([], [], [])
-    coarse = levels[0][1] @ levels[0][0].T
-    for at, (query_id, query) in enumerate(zip(query_ids.tolist(), queries, strict=True)):
-        other = ids != query_id
-        bounds = np.where(other, coarse[at], -np.inf)
-        # the rows that look best set the score that all others must be able to reach
-        first = np.argpartition(-bounds, top - 1)[:top] if len(ids) > top else np.arange(len(ids))
-        scores = products(rows[first], query, exact)
-        reach = float(min(scores)) - slack if len(ids) > top and other[first].all() else -np.inf
-        left = np.flatnonzero(other & (bounds >= reach))
-        for stats, asked in levels[1:]:
+    found: list[list[np.ndarray]] = [[], [], []]
+    for at, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
+        left, reach = np.flatnonzero(ids != query_id), -np.inf
+        for stats, asked in levels:
             if len(left) <= top:
                 break
-            bounds = stats[left] @ asked[at]
-            # a better set of first rows raises the bar before the next, finer step
+            bounds = chosen_products(stats, left, asked[at])
+            # the rows that look best set the score that all others must be able to reach, higher at each finer step
             likely = left[np.argpartition(-bounds, top - 1)[:top]]
-            reach = max(reach, float(min(products(rows[likely], query, exact))) - slack)
+            reach = max(reach, float(products(rows, likely, query, exact).min()) - slack)
             left = left[bounds >= reach]
-        scores = products(rows[left], query, exact)
-        order = sorted(range(len(left)), key=lambda i: (-scores[i], ids[left[i]]))[:top]
-        found[0].extend([query_id] * len(order))
-        found[1].extend(ids[left[order]].tolist())
-        found[2].extend(scores[i] for i in order)
-    return found
+        scores = products(rows, left, query, exact)
+        if len(left) > top:
+            best = scores >= np.partition(scores, -top)[-top]
+            left, scores = left[best], scores[best]
+        order = np.lexsort((ids[left], ~scores))[:top]  # ~ turns the order round without overflow
+        for column, values in zip(found, (np.full(len(order), query_id), ids[left[order]], scores[order]), strict=True):
+            column.append(values)
+    return [np.concatenate(column) for column in found]
 
 
-def products(rows: np.ndarray, query: np.ndarray, exact: bool) -> list[int]:
-    """Integer inner products; those beyond the range of a long become its ends."""
+def chosen_products(rows: np.ndarray, chosen: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Products of the ``chosen`` rows with ``query``; all are multiplied where copying the chosen ones would take longer."""
+    return rows[chosen] @ query if 4 * len(chosen) < len(rows) else (rows @ query)[chosen]
+
+
+def products(rows: np.ndarray, chosen: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
+    """Integer inner products of the ``chosen`` rows; those beyond the range of a long become its ends."""
     if exact:  # whole numbers below 2**53 add up exactly as doubles
-        return (rows @ query).astype(np.int64).tolist()
+        return chosen_products(rows, chosen, query).astype(np.int64)
     whole = [int(x) for x in query]
-    return [max(-(2**63), min(2**63 - 1, sum(int(a) * b for a, b in zip(row, whole, strict=True)))) for row in rows]
+    sums = (sum(int(a) * b for a, b in zip(row, whole, strict=True)) for row in rows[chosen])
+    return np.array([max(-(2**63), min(2**63 - 1, s)) for s in sums], np.int64)
 
 
 def exact_top(rows: DataFrame, queries: DataFrame, top: int, scale: int = 1024) -> DataFrame:
@@ -78,7 +80,8 @@ def exact_top(rows: DataFrame, queries: DataFrame, top: int, scale: int = 1024)
     size.  There, bounds from one, four and sixteen segments per vector rule rows
     out, and the rest is scored exactly.  Equal scores rank by the smaller id, and a
     query never finds its own id.  Vectors that are NULL or empty or hold NULL,
-    infinite or NaN take no part; all others must have the same length.
+    infinite or NaN take no part; all others must have the same length.  Rows
+    repeated exactly count once.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("embedding")
     held, asked = (t.where(usable("embedding")).select("vec_id", whole) for t in (rows, queries))
@@ -95,7 +98,7 @@ def exact_top(rows: DataFrame, queries: DataFrame, top: int, scale: int = 1024)
     right = asked.select(every(row_blocks, "block"), block(query_blocks, "other"), "vec_id", "embedding")
 
     def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
-        columns: tuple[list, list, list] = ([], [], [])
+        columns = [np.zeros(0, np.int64)] * 3
         if len(held) and len(asking):
             columns = best_in_block(
                 held["vec_id"].to_numpy(), matrix(held["embedding"]), asking["vec_id"].to_numpy(), matrix(asking["embedding"]), top

@@ -20,6 +20,15 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
+def without_repeats(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors, each pair of them once."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, rows
+    pairs = {(i, row.tobytes()): at for at, (i, row) in enumerate(zip(ids.tolist(), rows + 0.0, strict=True))}  # -0.0 becomes 0.0
+    kept = np.array(list(pairs.values()))
+    return ids[kept], rows[kept]
+
+
 def nearest_first(found: DataFrame, top: int) -> DataFrame:
     """Rank (query_id, vec_id, score) rows per query, best score and then smallest id first, without repeats."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -28,6 +28,28 @@ def test_exact_search_equals_brute_force(spark):
         assert own == [(rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = vectors(200)
+    once, twice = (spark.createDataFrame(r, SCHEMA) for r in (rows, rows * 2))
+    single, double = (sorted(map(tuple, vector_topk.exact_top(t, t.where("vec_id % 50 = 0"), top=7).collect())) for t in (once, twice))
+    assert single == double and len(single) == 4 * 7
+    found = vector_forest.nearest_neighbours(twice, twice.where("vec_id % 50 = 0"), top=7).collect()
+    assert len({(r["query_id"], r["vec_id"]) for r in found}) == 4 * 7
+
+
+def test_exact_search_ranks_large_and_equal_scores():
+    random = np.random.default_rng(5)
+    for scale in (1, 3, 2**40):  # products beyond doubles, and beyond longs at the last scale
+        rows = np.floor(random.normal(size=(90, 8)) * scale)
+        ids = random.permutation(90)
+        found = vector_topk.best_in_block(ids, rows, ids[:9], rows[:9], 5)
+        for at in range(9):
+            exact = [sum(int(a) * int(b) for a, b in zip(rows[at], row, strict=True)) for row in rows]
+            best = sorted((-max(-(2**63), min(2**63 - 1, s)), i) for s, i in zip(exact, ids.tolist(), strict=True) if i != ids[at])[:5]
+            own = found[0] == ids[at]
+            assert list(zip((-found[2][own].astype(object)).tolist(), found[1][own].tolist(), strict=True)) == best
+
+
 def test_forest_finds_most_neighbours(spark):
     rows = vectors(600)
     table = spark.createDataFrame(rows, SCHEMA)
