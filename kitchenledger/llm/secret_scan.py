@@ -194,7 +194,8 @@ def find_secrets(docs: DataFrame, share: float = MISSED_SHARE) -> DataFrame:
         return (t["level"] < allowed) & ~inside
 
     added = F.transform(F.filter("tested", random), lambda t: span(t, "random"))
-    return with_tested(with_known(rows)).select("row.*", F.array_sort(F.concat("known", added)).alias("spans"))
+    found = with_tested(with_known(rows)).select("row", F.array_sort(F.concat("known", added)).alias("_spans"))
+    return found.select("row.*", F.col("_spans").alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
