@@ -72,16 +72,20 @@ def range_hashes(prefix: tuple[np.ndarray, np.ndarray], first: np.ndarray, after
     return mixed((sums[after] - sums[first]) * down[first])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, longest: int | None = None) -> tuple[np.ndarray, ...]:
     """Hashes of the lower-case words of all texts, and where each text's words begin.
 
     A word is a run of ASCII letters, digits and any non-ASCII characters.  The
-    second array has one entry more than there are texts.  A NULL has no words.
+    last array has one entry more than there are texts.  A NULL has no words.  With
+    ``longest``, hashes of only that many first bytes of each word come between the two.
     """
     data, begins = joined_bytes(pc.utf8_lower(texts))
     edges = np.flatnonzero(np.diff(_IS_WORD[data], prepend=False))
     first, after = edges[::2], edges[1::2]  # every text ends in a line break, so runs are closed
-    return range_hashes(prefix_hashes(data), first, after), np.searchsorted(first, begins)
+    prefix, places = prefix_hashes(data), np.searchsorted(first, begins)
+    if longest is None:
+        return range_hashes(prefix, first, after), places
+    return range_hashes(prefix, first, after), range_hashes(prefix, first, np.minimum(after, first + longest)), places
 
 
 @lru_cache(1)
