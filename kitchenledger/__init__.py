@@ -15,4 +15,4 @@ Operators never call an action and never change session settings; jobs in
 ``plans`` and ``streaming`` are the only code that writes.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -31,6 +31,10 @@ class BatchLog:
         """All stored rows with the number of their batch."""
         return self.store.read_batches(self.name, StructType([*self.schema.fields, StructField(BATCH_COLUMN, LongType(), False)]))
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch, none if it is not stored."""
+        return self.store.read_batches(self.name, self.schema, {f"{batch_id:012d}"})
+
     def newest(self, *keys: str, where: Column | None = None) -> DataFrame:
         """For each key, the rows of the last batch that wrote it.
 

@@ -9,11 +9,11 @@ folder that receives new files over time.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     IntegerType,
@@ -30,7 +30,7 @@ from kitchenledger.operators.sessions import order_sessions
 from kitchenledger.plans import inputs
 from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore, job_store
-from kitchenledger.streaming.changelog import BatchLog
+from kitchenledger.streaming.changelog import BATCH_COLUMN, BatchLog
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -424,29 +424,18 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_ORDERS = _schema(("order_id", LongType()), ("ordered_at", TimestampNTZType()))
-ORDER_TIMES = "ordered_us long, pickup_us long"
-
+OPEN_ORDERS = _schema(
+    ("order_id", LongType()), ("ordered_at", TimestampNTZType()), ("pickups", ArrayType(TimestampNTZType()))
+)
+REACHED = _schema(("last_order", TimestampNTZType()), ("last_pickup", TimestampNTZType()))
 
-def _late_order(limit_us: int):
-    """Per-order state function: earliest order time and pickup, given up once the limit has passed."""
 
-    def update(key, batches, state):
-        ordered, pickup = state.get if state.exists else (None, None)
-        if state.hasTimedOut:
-            state.remove()
-            if ordered is not None and (pickup is None or abs(pickup - ordered) > limit_us):
-                yield pd.DataFrame({"order_id": [key[0]], "ordered_us": [ordered]})
-            return
-        for rows in batches:
-            first, run = rows["ordered_us"].min(), rows["pickup_us"].min()
-            ordered = ordered if pd.isna(first) else int(first) if ordered is None else min(ordered, int(first))
-            pickup = pickup if pd.isna(run) else int(run)
-        state.update((ordered, pickup))
-        due = (pickup if ordered is None else ordered) + limit_us
-        # a moment that the watermark has already reached is due at once
-        state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs() + 1))
-
-    return update
+def _cut_off(reached: DataFrame, delay: str) -> Column:
+    """The time that both streams have reached, less ``delay``; NULL while either has brought no time."""
+    last_order, last_pickup = F.max("last_order"), F.max("last_pickup")
+    both = F.when(last_order.isNotNull() & last_pickup.isNotNull(), F.least(last_order, last_pickup))
+    at = reached.agg((both - F.expr(f"INTERVAL {delay}")).cast("string")).first()[0]
+    return F.lit(at).cast("timestamp_ntz")
 
 
 def late_orders_stream(
@@ -460,28 +449,47 @@ def late_orders_stream(
 ) -> DataFrame:
     """Orders without a pickup within ``limit_minutes`` of their first line, each reported once.
 
-    An order is judged when the watermark passes its limit: the latest time that both
-    streams have reached, less ``delay``.  Then its state is dropped, so the state holds
-    only orders of the last days.  Rows that arrive later than ``delay`` are not seen.
-    After a restart the watermark moves on once both streams have brought new rows.
-    Reported orders go through Spark's exactly-once file sink, so a restart neither loses nor repeats one.
+    An order is judged when its limit lies before the cut-off: the latest time that both
+    streams have reached, less ``delay``.  Each micro-batch adds its times to the orders still
+    open, reports those that turn out late and stores the rest for the next one, so what is kept
+    from batch to batch holds only orders of the last days.  Rows older than the cut-off of the
+    batch before are not seen.  Batches are stored under their number, so a restart neither
+    loses nor repeats an order.
     """
     lines = read_stream(spark, lines_source, schemas.CUSTOMER_ORDERS, max_files_per_trigger)
     runs = cleaning.type_deliveries(read_stream(spark, runs_source, schemas.RUNNER_ORDERS, max_files_per_trigger))
-
-    no_time = F.lit(None).cast("bigint")
-    ordered = lines.select("order_id", F.col("order_time").cast("timestamp").alias("at")).withWatermark("at", delay)
-    picked_up = runs.where(has_pickup()).select("order_id", F.col("pickup_time").cast("timestamp").alias("at")).withWatermark("at", delay)
-    events = ordered.select("order_id", "at", F.unix_micros("at").alias("ordered_us"), no_time.alias("pickup_us")).unionByName(
-        picked_up.select("order_id", "at", no_time.alias("ordered_us"), F.unix_micros("at").alias("pickup_us"))
+    events = lines.select("order_id", F.col("order_time").alias("ordered_at")).unionByName(
+        runs.where(has_pickup()).select("order_id", F.col("pickup_time").alias("picked_up_at")), allowMissingColumns=True
     )
-    late = events.groupBy("order_id").applyInPandasWithState(
-        _late_order(limit_minutes * 60_000_000), "order_id long, ordered_us long", ORDER_TIMES, "append", "EventTimeTimeout"
-    )
-    found = late.select("order_id", F.timestamp_micros("ordered_us").cast("timestamp_ntz").alias("ordered_at"))
-    sink = store.path("late_orders")
-    run_available(found.writeStream.format("parquet").option("path", sink), store.path("_checkpoints/late_orders"))
-    return spark.read.schema(LATE_ORDERS).parquet(sink)
+    limit = F.expr(f"INTERVAL {int(limit_minutes)} MINUTES")
+    reached = BatchLog(store, "late_orders_reached", REACHED)
+    open_orders = BatchLog(store, "open_orders", OPEN_ORDERS)
+    late_orders = BatchLog(store, "late_orders", LATE_ORDERS)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.persist()
+        reached.append(new.agg(F.max("ordered_at").alias("last_order"), F.max("picked_up_at").alias("last_pickup")), batch_id)
+        before = _cut_off(reached.rows().where(F.col(BATCH_COLUMN) < batch_id), delay)
+        cut_off = _cut_off(reached.rows().where(F.col(BATCH_COLUMN) <= batch_id), delay)
+        in_time = new.where(before.isNull() | (F.coalesce("ordered_at", "picked_up_at") >= before))
+        kept = open_orders.batch(batch_id - 1).select("order_id", "ordered_at", F.explode_outer("pickups").alias("picked_up_at"))
+        orders = (
+            in_time.unionByName(kept)
+            .groupBy("order_id")
+            .agg(F.min("ordered_at").alias("ordered_at"), F.collect_set("picked_up_at").alias("pickups"))
+            .persist()
+        )
+        due = F.coalesce(F.coalesce("ordered_at", F.array_max("pickups")) + limit < cut_off, F.lit(False))
+        on_time = F.exists("pickups", lambda at: at.between(F.col("ordered_at") - limit, F.col("ordered_at") + limit))
+        reported = late_orders.rows().where(F.col(BATCH_COLUMN) < batch_id)
+        late = orders.where(due & F.col("ordered_at").isNotNull() & ~on_time)
+        late_orders.append(late.join(reported, "order_id", "left_anti"), batch_id)
+        open_orders.append(orders.where(~due), batch_id)
+        orders.unpersist()
+        new.unpersist()
+
+    run_available(events.writeStream.foreachBatch(judge), store.path("_checkpoints/late_orders"))
+    return late_orders.rows().select(*LATE_ORDERS.fieldNames())
 
 
 def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from kitchenledger.plans import inputs
 from kitchenledger.sources import schemas
 from kitchenledger.sources.store import TableStore
 from kitchenledger.streaming import jobs
+from kitchenledger.streaming.changelog import BatchLog
 from tests.sqlcheck import assert_same_rows, duckdb_rows, normalised
 
 
@@ -236,6 +237,46 @@ def test_late_orders_are_reported_once_across_restarts(spark, tmp_path):
     assert sorted(map(tuple, jobs.late_orders_stream(spark, lines_in, runs_in, s).collect())) == late
 
 
+def test_late_orders_run_no_python_per_order(spark, sf_tiny, tmp_path, monkeypatch):
+    """Orders are judged together by Spark's own operators; a Python call for each takes minutes on a busy month."""
+    plans = []
+    append = BatchLog.append
+
+    def noted(log, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(log, rows, batch_id)
+
+    monkeypatch.setattr(BatchLog, "append", noted)
+    found = jobs.late_orders_stream(
+        spark, jobs.stream_source(sf_tiny, "customer_orders"), jobs.stream_source(sf_tiny, "runner_orders"), store(spark)
+    )
+    assert found.count() > 0
+    assert plans and not [plan for plan in plans if "Pandas" in plan or "Python" in plan]
+
+
+@pytest.mark.parametrize("case", ["two batches", "late line", "second line"])
+def test_late_orders_over_batches(spark, tmp_path, case):
+    """Made-up orders whose times reach the stream in different batches."""
+    T = dt.datetime
+
+    def land(name, rows, schema, number):
+        staged = str(tmp_path / f"{name}-{number}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+        (tmp_path / name).mkdir(exist_ok=True)
+        publish([staged], str(tmp_path / name))
+
+    second = {"two batches": [], "late line": [(3, T(2024, 1, 1, 9))], "second line": [(1, T(2024, 1, 25, 9))]}[case]
+    first = [(1, T(2024, 1, 1, 10)), (2, T(2024, 1, 14, 10)), (4, T(2024, 1, 20, 10))]
+    s = store(spark)
+    for number, (lines, runs) in enumerate(
+        [(first, [(4, "2024-01-20 10:10:00")]), ([*second, (5, T(2024, 2, 20, 9))], [(2, "2024-01-14 10:30:00"), (5, "2024-02-20 09:10:00")])]
+    ):
+        land("lines", [(order, 10, 1, None, None, at) for order, at in lines], schemas.CUSTOMER_ORDERS, number)
+        land("runs", [(order, 1, at, "5 km", "10 mins", None) for order, at in runs], schemas.RUNNER_ORDERS, number)
+        found = jobs.late_orders_stream(spark, str(tmp_path / "lines"), str(tmp_path / "runs"), s)
+        assert list(map(tuple, found.collect())) == [(1, T(2024, 1, 1, 10))]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_two_stream_jobs_match_sql(spark, sf_small, folder):
     data = os.path.join(os.path.dirname(sf_small), folder)
