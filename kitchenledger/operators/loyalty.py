@@ -91,11 +91,12 @@ def purchase_units(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchases compacted to one row per (customer, date, product) with its ``units``,
     then joined to the menu (unknown and NULL products drop out).
 
-    The count is partial in every task, so what is shuffled is one row per
-    distinct purchase rather than one per unit, and the menu lookup runs on
-    the compacted rows.
+    Purchases are dealt out by all three columns before they are counted, and the
+    menu lookup runs on the compacted rows.  Few purchases repeat, so counting them
+    where they are read would hold nearly every row of a file part in memory.
     """
-    units = purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias(UNITS))
+    key = ["customer_id", "order_date", "product_id"]
+    units = purchases.select(*key).repartition(*key).groupBy(*key).agg(F.count(F.lit(1)).alias(UNITS))
     return units.join(menu, "product_id", "inner")
 
 

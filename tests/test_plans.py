@@ -55,6 +55,15 @@ def test_unpartitioned_window_is_detected(spark):
     assert not unpartitioned_windows(split._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("job", [loyalty_jobs.monthly_points_statement_job, loyalty_jobs.first_after_joining_job])
+def test_purchases_are_dealt_out_before_they_are_counted(spark, sf_tiny, job):
+    """Counting them where they are read would keep nearly every row of a file part in memory."""
+    plan = job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString().split("\n")
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "purchases.parquet" in line)
+    before = next(line for line in reversed(plan[:scan]) if "Exchange" in line or "HashAggregate" in line)
+    assert "Exchange hashpartitioning(customer_id" in before
+
+
 @pytest.mark.parametrize("job", [loyalty_jobs.purchase_ledger_job, loyalty_jobs.promotion_week_offsets_job])
 def test_rows_of_one_customer_are_expanded_by_many_tasks(spark, sf_tiny, job):
     setting = "spark.sql.autoBroadcastJoinThreshold"
