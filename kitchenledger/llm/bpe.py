@@ -24,8 +24,6 @@ from kitchenledger.sources.tables import table_path
 
 #: Frequent words kept in the automaton; all others are merged when met.
 LEXICON_WORDS = 100_000
-#: Documents whose words are counted to choose them; the choice affects only the speed.
-LEXICON_DOCUMENTS = 20_000
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 400_000
 WORD_END = "</w>"
@@ -206,23 +204,18 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
-def frequent_words(docs: DataFrame, limit: int, documents: int) -> list[str]:
-    """The most frequent words of about ``documents`` texts, counted by Spark."""
-    part = min(1.0, documents / max(docs.count(), 1))
-    texts = docs.sample(part, seed=1) if part < 1 else docs
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
+def frequent_words(docs: DataFrame, limit: int) -> list[str]:
+    """The most frequent words of all texts, counted by Spark."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
     ordered = words.groupBy("word").count().orderBy(F.desc("count"), "word")
     return [r["word"] for r in ordered.limit(limit).collect()]
 
 
-def encode_documents(
-    docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS, lexicon_documents: int = LEXICON_DOCUMENTS
-) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """``token_ids`` and ``decoded`` of every text, for the tokenizer file text ``tokenizer``.
 
-    The most frequent words of about ``lexicon_documents`` documents are compiled with
-    their ids into an automaton of at most ``lexicon_words`` words, which every task maps into
-    memory; other words are merged pair by pair, with the same result.  ``decoded``
+    The ``lexicon_words`` most frequent words of all documents are compiled with
+    their ids into an automaton, which every task maps into memory; other words are merged pair by pair, with the same result.  ``decoded``
     is made from the ids alone: token texts joined by blanks.  A NULL or empty text
     has no ids and decodes to ''.  The other columns of ``docs`` stay; columns of
     these two names are replaced.
@@ -231,7 +224,7 @@ def encode_documents(
     names = kept.columns
     vocabulary, pattern, normal = Vocabulary(tokenizer), piece_pattern(), normaliser()
     pieces = re.compile(pattern).findall
-    words = {w for word in frequent_words(docs, lexicon_words, lexicon_documents) for w in pieces(normal(word))}
+    words = {w for word in frequent_words(docs, lexicon_words) for w in pieces(normal(word))}
     block = compile_lexicon({w.encode(): vocabulary.merge(w.encode()) for w in words})
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, block, pattern))
 
