@@ -88,14 +88,14 @@ def word_hashes(texts: pa.Array, longest: int | None = None) -> tuple[np.ndarray
     return range_hashes(prefix, first, after), range_hashes(prefix, first, np.minimum(after, first + longest)), places
 
 
-@lru_cache(1)
-def character_classes() -> list[str]:
-    r"""The letters, digits and white space of a tokenizer library, as ranges for a character class.
+@lru_cache(2)
+def character_classes(end: int = 0x110000) -> list[str]:
+    r"""The letters, digits and white space before ``end`` of a tokenizer library, as ranges for a character class.
 
     Libraries follow different versions of Unicode, so ``\p{L}``, ``\p{N}`` and ``\s`` are
     looked up in the tokenizer library itself: it passes on only what a pattern matches.
     """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, end)]))
     single = {bytes([b]): b for b in range(256)}
     classes = []
     for name in (r"\p{L}", r"\p{N}", r"\s"):

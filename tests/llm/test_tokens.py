@@ -34,6 +34,17 @@ def texts() -> list[str | None]:
     return [None, "", " ", "a", "ab" * 30_000, " word" * 20_000, *mixed, *rare]
 
 
+def test_short_pieces_merged_together_equal_those_merged_alone():
+    # made-up words and ranks, in no order that training would give
+    chooser = random.Random(3)
+    words = [bytes(chooser.choices(b"ab \xc3\xa9", k=chooser.randrange(2, 64))) for _ in range(3000)]
+    tokens = list({w[:k] for w in words[:300] for k in (2, 3, 5)})
+    ranks = {bytes([b]): b for b in range(256)} | {t: 300 + i for i, t in enumerate(chooser.sample(tokens, len(tokens)))}
+    words = [w for w in words if w not in ranks]
+    found = byte_bpe.merge_together(words, byte_bpe.Joins(ranks))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [byte_bpe.merge(w, ranks) for w in words]
+
+
 def test_byte_level_ids_equal_the_library(spark, folder):
     ranks = byte_bpe.read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
