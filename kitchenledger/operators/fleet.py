@@ -24,8 +24,8 @@ def hourly_fleet_peak(runs: DataFrame) -> DataFrame:
     A delivery is on the road from ``pickup_time`` for ``duration`` minutes.
 
     Starts and ends are summed per second and added up inside each hour; the number on the
-    road when an hour begins comes from the hourly totals.  So no task sorts more
-    than one hour's 3,600 seconds or the list of hours.
+    road when an hour begins comes from the day's hourly totals.  A delivery that goes on past
+    midnight starts anew there.  So no task has to sort more than one hour's 3,600 seconds or one day's hours.
     """
     known = delivered_runs(runs).where(has_pickup() & (F.col("duration") > 0))
     end = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration"))
@@ -33,7 +33,12 @@ def hourly_fleet_peak(runs: DataFrame) -> DataFrame:
         F.struct(F.col("pickup_time").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("pickup")),
         F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("pickup")),
     )
-    moments = known.select(F.inline(edges)).groupBy("at").agg(F.sum("change").alias("change"), F.sum("pickup").alias("pickups"))
+    first_day = F.to_date("pickup_time")
+    later_days = F.filter(F.sequence(first_day, F.to_date(end)), lambda day: day > first_day)
+    midnights = F.transform(
+        later_days, lambda day: F.struct(day.cast("timestamp_ntz").alias("at"), F.lit(1).alias("change"), F.lit(0).alias("pickup"))
+    )
+    moments = known.select(F.inline(F.concat(edges, midnights))).groupBy("at").agg(F.sum("change").alias("change"), F.sum("pickup").alias("pickups"))
     hours = Window.partitionBy("hour_start").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moments = moments.withColumn("hour_start", F.date_trunc("hour", "at").cast("timestamp_ntz"))
     moments = moments.withColumn("on_road", F.sum("change").over(hours))
@@ -42,7 +47,7 @@ def hourly_fleet_peak(runs: DataFrame) -> DataFrame:
         F.sum("change").alias("change"),
         F.max(F.when(F.col("pickups") > 0, F.col("on_road"))).alias("peak"),
     )
-    earlier = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(F.to_date("hour_start")).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
     return (
         per_hour.withColumn("peak_deliveries", F.col("peak") + carried)

@@ -158,14 +158,15 @@ def _orders_in_the_hour_before(orders: DataFrame) -> DataFrame:
         for at, change, placed in [(F.col("ordered_at"), 1, 1), (leaves, -1, 0)]
     ]
     moments = orders.select(F.inline(F.array(*edges)))
-    moments = moments.groupBy("at").agg(F.sum("change").alias("change"), F.max("placed").alias("placed"))
-    moments = moments.withColumn("hour", F.date_trunc("hour", "at"))
-    earlier = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    hours = moments.groupBy("hour").agg(F.sum("change").alias("change"))
-    carried = hours.select("hour", F.sum("change").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
-    within = moments.select("at", "hour", "placed", F.sum("change").over(earlier).alias("within"))
-    count = F.coalesce("within", F.lit(0)) + F.coalesce("carried", F.lit(0))
-    return within.where("placed = 1").join(carried, "hour").select(F.col("at").alias("ordered_at"), count.alias("orders_last_hour"))
+    moments = moments.groupBy("at").agg(
+        F.sum("change").alias("change"), F.max("placed").alias("placed"), F.count_if(F.col("placed") == 0).alias("leaving")
+    )
+    hour = Window.partitionBy(F.date_trunc("hour", "at"))
+    earlier = hour.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    # Orders that count when a clock hour begins are those that stop counting within it.
+    count = F.sum("leaving").over(hour) + F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    counted = moments.select(F.col("at").alias("ordered_at"), "placed", count.alias("orders_last_hour"))
+    return counted.where("placed = 1 and ordered_at is not null").drop("placed")
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables, used by the tests.

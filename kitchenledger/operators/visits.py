@@ -23,8 +23,9 @@ def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     left to rank has at most one row per pair of menu names.
     """
     # Item 0 stands for the visit itself and lies in every basket.
-    ranked = F.dense_rank().over(Window.orderBy("product_name")).alias("item")
-    items = menu.where(F.col("product_name").isNotNull()).select("product_id", "product_name", ranked)
+    listed = menu.select(F.array_insert(F.array_sort(F.collect_set("product_name")), 1, F.lit(None)).alias("names"))
+    names = listed.select(F.posexplode("names").alias("item", "name")).where("item > 0")
+    items = menu.join(names, F.col("product_name") == F.col("name"))
     bought = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     visits = (
         bought.join(items.select("product_id", "item"), "product_id", "inner")
@@ -40,10 +41,9 @@ def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         """Visits with the item on ``side``, from the pair that it forms with itself."""
         return F.max(F.when(F.col("a") == F.col("b"), F.col("visits_together"))).over(Window.partitionBy(side)).cast("double")
 
-    every = F.max("visits_together").over(Window.partitionBy()).cast("double")
+    every = counts.select(F.max("visits_together").cast("double")).scalar()
     lift = F.col("visits_together") * F.col("_every") / (F.col("_a") * F.col("_b"))
     scored = counts.select("*", alone("a").alias("_a"), alone("b").alias("_b"), every.alias("_every"))
-    names = items.groupBy("item").agg(F.first("product_name").alias("name"))
     return (
         scored.where((F.col("a") > 0) & (F.col("a") < F.col("b")))
         .join(names.select(F.col("item").alias("a"), F.col("name").alias("item_a")), "a")
@@ -92,16 +92,24 @@ def next_visit_curve(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     ended = gaps.groupBy("gap", F.when(F.col("gap").isNull(), F.col("order_date")).alias("away_from")).agg(
         F.count(F.lit(1)).alias("visits")
     )
-    away = F.datediff(F.max("away_from").over(Window.partitionBy()), "away_from")
+    away = F.datediff(ended.select(F.max("away_from")).scalar(), "away_from")
     followed = ended.select(F.coalesce("gap", away).alias("days"), "visits", F.col("gap").isNotNull().alias("back"))
     per_day = followed.groupBy("days").agg(
         F.sum("visits").alias("_all"), F.coalesce(F.sum(F.when(F.col("back"), F.col("visits"))), F.lit(0)).alias("returned")
     )
-    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = per_day.withColumn("at_risk", F.sum("_all").over(longer)).where(F.col("returned") > 0)
-    still_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter)
-    return curve.select(F.col("days").cast("bigint").alias("days"), "at_risk", "returned", (1 - still_away).alias("share_back"))
+    listed = per_day.select(
+        F.sum("_all").alias("visits"), F.array_sort(F.collect_list(F.struct(F.col("days").cast("bigint").alias("days"), "_all", "returned"))).alias("listed")
+    )
+    nothing = F.array().cast("array<struct<days:bigint,at_risk:bigint,returned:bigint,share_back:double>>")
+
+    def follow(so_far, day):
+        """The curve with one more number of days, and what is left for the next."""
+        still_away = so_far["still_away"] * (1 - day["returned"] / so_far["at_risk"])
+        row = F.struct(day["days"].alias("days"), so_far["at_risk"], day["returned"].alias("returned"), (1 - still_away).alias("share_back"))
+        return F.struct((so_far["at_risk"] - day["_all"]).alias("at_risk"), still_away.alias("still_away"), F.array_append(so_far["curve"], row).alias("curve"))
+
+    start = F.struct(F.col("visits").alias("at_risk"), F.lit(1.0).alias("still_away"), nothing.alias("curve"))
+    return listed.select(F.inline(F.aggregate("listed", start, follow)["curve"])).where("returned > 0")
 
 
 def monthly_menu_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -119,9 +127,8 @@ def monthly_menu_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
     # One row per month, with the units of all its items in a map.
     months = sold.groupBy("month").agg(F.map_from_entries(F.collect_list(F.struct("product_id", "units"))).alias("sold"))
-    by_month = Window.orderBy("month")
-    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
-    months = months.withColumn("sold_before", F.when(follows, F.lag("sold").over(by_month)))
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("sold").alias("sold_before"))
+    months = months.join(before, "month", "left")
     listed = menu.select(F.collect_list(F.struct("product_id", "product_name", "price"))).scalar()
     rows = months.select("month", "sold", "sold_before", F.explode(listed).alias("item"))
 
