@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import normalizers
 
+from kitchenledger.llm.steps import saved
 from kitchenledger.llm.words import character_classes, text_slices
 from kitchenledger.sources.tables import table_path
 
@@ -205,10 +206,23 @@ class Encoder(dict):
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The most frequent words of all texts, counted by Spark."""
+    """The most frequent words of all texts, at most ``limit``, counted by Spark.
+
+    Words that are equally frequent are all kept or all left out, so that no more than
+    these words reach the driver, however many tasks have counted them.
+    """
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    ordered = words.groupBy("word").count().orderBy(F.desc("count"), "word")
-    return [r["word"] for r in ordered.limit(limit).collect()]
+    counted = saved(words.groupBy("word").count())
+    least, total = None, 0
+    for count, equal in sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        total += equal
+        if total > limit:
+            break
+        least = count
+    if least is None:
+        return []
+    found = counted.where(F.col("count") >= least).toArrow()
+    return found.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
